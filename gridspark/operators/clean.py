@@ -97,7 +97,8 @@ def resample_hourly(readings: DataFrame) -> DataFrame:
         F.avg("v").alias("demand_mw"), F.count("v").alias("readings")
     )
     w = Window.partitionBy("series_id").orderBy("ts")
-    gap = F.coalesce(hours_between(F.lead("ts").over(w), "ts").cast("int"), F.lit(1))
+    hourly = hourly.withColumn("_nts", F.lead("ts").over(w))
+    gap = F.coalesce(hours_between("_nts", "ts").cast("int"), F.lit(1))
     expanded = hourly.select("series_id", "ts", "demand_mw", "readings", F.explode(F.sequence(F.lit(0), gap - 1)).alias("_k"))
     return expanded.select(
         "series_id",
