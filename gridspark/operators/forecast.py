@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridspark.functions.core import hours_between, trunc_long
+from gridspark.functions.core import hours_between, nan_to_null, trunc_long
 from gridspark.operators.align import PROFILE_DEFAULTS, seasonal_estimate_columns
 from gridspark.operators.windows import chronological_split
 
@@ -105,7 +105,7 @@ def scaler_statistics(df: DataFrame, columns: Sequence[str] = SCALED_COLUMNS, ke
     A zero or undefined deviation is stored as 1 so scaling divides by 1.
     """
     train = df.where(F.col("split") == "train")
-    long = train.select(key, F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("v"))
+    long = train.select(key, F.explode(F.array(*[F.struct(F.lit(c).alias("column"), nan_to_null(F.col(c).cast("double")).alias("v"))
                                                  for c in columns])).alias("_c")).select(key, "_c.column", "_c.v")
     stats = long.groupBy(key, "column").agg(F.avg("v").alias("mean"), F.stddev_pop("v").alias("_sd"))
     sd = F.col("_sd")
@@ -120,7 +120,7 @@ def scale_features(aligned: DataFrame, columns: Sequence[str] = SCALED_COLUMNS,
     wide = stats.groupBy(key).pivot("column", list(columns)).agg(F.first(F.struct("mean", "scale")))
     j = split.join(wide.select(key, *[F.col(c).alias(f"_s_{c}") for c in columns]), key, "left")
     scaled = j.select(key, "ts", "split", *[
-        ((F.col(c) - F.coalesce(F.col(f"_s_{c}.mean"), F.lit(0.0))) / F.coalesce(F.col(f"_s_{c}.scale"), F.lit(1.0))).alias(c)
+        ((nan_to_null(c) - F.coalesce(F.col(f"_s_{c}.mean"), F.lit(0.0))) / F.coalesce(F.col(f"_s_{c}.scale"), F.lit(1.0))).alias(c)
         for c in columns])
     return scaled, stats
 

@@ -108,7 +108,8 @@ SEQUENCE_INPUTS = {
 
 
 def sliding_sequences(aligned: DataFrame, input_length: int = 168, output_length: int = 24, stride: int = 1,
-                      inputs: dict[str, str] | None = None, key: str = "site_id", target: str = "demand_mw") -> DataFrame:
+                      inputs: dict[str, str] | None = None, key: str = "site_id", target: str = "demand_mw",
+                      with_target_end: bool = False) -> DataFrame:
     """Overlapping input windows of L rows and target windows of the next H values.
 
     ``collect_list`` skips nulls, so a window holding a null is shorter than its
@@ -119,8 +120,9 @@ def sliding_sequences(aligned: DataFrame, input_length: int = 168, output_length
     past = base.rowsBetween(1 - input_length, 0)
     future = base.rowsBetween(1, output_length)
     cols = [F.collect_list(nan_to_null(src)).over(past).alias(name) for name, src in inputs.items()]
+    extra = [F.lead("ts", output_length).over(base).alias("target_end")] if with_target_end else []
     seq = aligned.select(key, F.col("ts").alias("origin"), F.row_number().over(base).alias("_t"), *cols,
-                         F.collect_list(nan_to_null(target)).over(future).alias("y"))
+                         F.collect_list(nan_to_null(target)).over(future).alias("y"), *extra)
     keep = (F.col("_t") >= input_length) & (F.size("y") == output_length)
     for name in inputs:
         keep = keep & (F.size(name) == input_length)
