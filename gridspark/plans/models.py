@@ -105,7 +105,18 @@ def hybrid_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     wx = models.score_multiscale(wwin.join(origins, ["site_id", "origin"], "left_semi"), wbetas, INPUT_LENGTH,
                                  OUTPUT_LENGTH, models.WEATHER_POOL_SIZES, x_col="x", keys=["site_id", "measure"])
     wmean = wx.groupBy("site_id", "origin").pivot("measure", models.WEATHER_MEASURES).agg(F.avg("predicted_mw"))
-    j = first.join(wmean, ["site_id", "origin"], "inner").na.drop(subset=models.WEATHER_MEASURES)
+    scalers = stats.groupBy("site_id").pivot("column", models.WEATHER_MEASURES).agg(F.first(F.struct("mean", "scale")))
+    j = first.join(wmean, ["site_id", "origin"], "left").join(
+        scalers.select("site_id", *[F.col(m).alias(f"_s_{m}") for m in models.WEATHER_MEASURES]), "site_id", "left")
+    j = j.join(later.select("site_id", "origin", *[F.col(c).alias(f"_x_{m}") for m, c in
+                                                   zip(models.WEATHER_MEASURES, ("x_temperature", "x_humidity", "x_wind"))]),
+               ["site_id", "origin"])
+    # Mean forecast weather in the site's standardised units: the weather model where it scored the
+    # origin, else persistence (mean of the last 24 input hours).
+    recent = {m: F.aggregate(F.slice(F.col(f"_x_{m}"), INPUT_LENGTH - 23, 24), F.lit(0.0), lambda a, x: a + x) / 24.0
+              for m in models.WEATHER_MEASURES}
+    j = j.withColumns({m: F.coalesce((F.col(m) - F.col(f"_s_{m}.mean")) / F.col(f"_s_{m}.scale"), recent[m])
+                       for m in models.WEATHER_MEASURES})
     feats = ["_p1", *models.WEATHER_MEASURES]
     j = j.withColumn("_p1", (F.col("predicted_mw") - F.col("_mean")) / F.col("_scale")).withColumn(
         "_y", (F.col("actual_mw") - F.col("_mean")) / F.col("_scale")).withColumn("group", F.lit("hybrid"))
