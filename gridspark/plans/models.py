@@ -262,3 +262,24 @@ def published_metrics(spark: SparkSession, data_dir: str, threshold: float = 85.
                  F.unix_micros(F.col("first_logged").cast("timestamp")).alias("priority"),
                  F.when(F.col("best_val_loss").isNotNull(), acc).alias("accuracy"), F.lit(None).cast("double").alias("mape"))
     return runs.published_metrics(r, threshold)
+
+
+def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Aligned weather and demand standardised with each site's training statistics.
+
+    The statistics are stored (long form: site_id, column, mean, scale) for later unscaling.
+    """
+    aligned = align.align_weather_demand(weather(spark, data_dir), demand_hourly(spark, data_dir))
+    scaled, stats = forecast.scale_features(aligned)
+    stats.write.mode("overwrite").parquet(output_path(spark, "models", "scalers"))
+    return scaled.select("site_id", "ts", "split", *forecast.SCALED_COLUMNS)
+
+
+def inverse_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scaled multiscale forecasts of the test origins mapped back to MW with the stored target statistics."""
+    windows, stats = _windows(spark, data_dir)
+    betas = _fit_and_store_multiscale(spark, windows, stats)
+    scaled = _scaled_scores(windows, betas, "test").select(
+        "site_id", "origin", "step", F.col("predicted_mw").alias("scaled_prediction"))
+    stored = store.load_model(spark, model_root(spark), "multiscale")["scalers"]
+    return forecast.inverse_scale(scaled, stored, "scaled_prediction", out="predicted_mw")
