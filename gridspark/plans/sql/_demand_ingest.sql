@@ -1,11 +1,3 @@
-"""DuckDB statements that state what the cleaning jobs return, used as test references.
-
-Each constant is a SELECT over the landed tables registered as views by name.
-"""
-
-# Clean hourly demand: latest arrival per (series, ts), hourly mean, then every
-# hour of the span with linear interpolation between observed hours.
-DEMAND_INGEST_SQL = """
 WITH r AS (
   SELECT series_id, ts, CASE WHEN isnan(demand_mw) THEN NULL ELSE demand_mw END AS v, received_at, reading_id
   FROM demand_readings WHERE ts IS NOT NULL
@@ -32,4 +24,3 @@ SELECT series_id, ts,
        ELSE pv + (nv - pv) * (epoch(ts) - epoch(pt)) / (epoch(nt) - epoch(pt)) END AS demand_mw,
   v IS NULL AS is_filled
 FROM nb
-"""
