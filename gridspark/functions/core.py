@@ -66,3 +66,30 @@ def distinct_by(df: DataFrame, key: str) -> DataFrame:
 def trunc_long(c: str | Column) -> Column:
     """Truncate a double toward zero and return a BIGINT (null stays null)."""
     return F.when(col(c).isNotNull(), F.when(col(c) >= 0, F.floor(col(c))).otherwise(F.ceil(col(c)))).cast("bigint")
+
+
+_SPLITTER = 134217729.0  # 2**27 + 1, splits a double into two 26-bit halves
+
+
+def round_half_even(c: str | Column, digits: int = 0) -> Column:
+    """Round a double to ``digits`` decimals, half to even, on its exact binary value.
+
+    ``bround`` on doubles rounds the shortest decimal text of the value, so a
+    double just above or below a tie is treated as the tie.  Here the scaled
+    value x * 10**digits is computed exactly as p + err (an error-free product
+    from Dekker's split) and rounded half to even; this matches rounding the
+    exact value, as Python's ``round`` does.
+    """
+    x = col(c)
+    factor = float(10 ** digits)
+    p = x * factor
+    t = x * _SPLITTER
+    hi = t - (t - x)
+    lo = x - hi
+    err = (hi * factor - p) + lo * factor
+    r = F.rint(p)
+    tie = F.abs(p - F.floor(p) - 0.5) == 0
+    exact = (F.when(tie & (err > 0), F.floor(p) + 1.0)
+             .when(tie & (err < 0), F.floor(p))
+             .otherwise(r))
+    return F.when(x.isNull(), F.lit(None).cast("double")).when(F.isnan(x) | (F.abs(x) > 1e15), x).otherwise(exact / factor)

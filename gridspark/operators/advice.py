@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridspark.functions.core import hours_between, nan_to_null
+from gridspark.functions.core import hours_between, nan_to_null, round_half_even
 
 # Supply sources in tie-break order.
 SOURCES = ["Solar", "Wind", "Hydro", "Thermal", "Nuclear"]
@@ -62,7 +62,7 @@ def with_best_source(forecast: DataFrame) -> DataFrame:
     best = F.aggregate(items, F.element_at(items, 1),
                        lambda acc, x: F.when(x["score"] > acc["score"], x).otherwise(acc))
     ranked = F.array_sort(F.transform(items, lambda x: F.struct(
-        (-F.bround(x["score"], 0)).alias("neg"), x["idx"].alias("idx"), x["source"].alias("source"))))
+        (-round_half_even(x["score"], 0)).alias("neg"), x["idx"].alias("idx"), x["source"].alias("source"))))
     return forecast.withColumns({
         "best_source": best["source"],
         "best_score": best["score"],
@@ -136,7 +136,7 @@ def peak_alert(summary: DataFrame, as_of) -> DataFrame:
     s = s.withColumn("hours_to_peak", h)
     return s.select(
         "series_id", "model", "peak_ts", "peak_mw", "hours_to_peak",
-        F.bround("hours_to_peak", 1).alias("hours_display"),
+        round_half_even("hours_to_peak", 1).alias("hours_display"),
         F.when(F.col("hours_to_peak") < 2, "Critical").when(F.col("hours_to_peak") < 6, "Warning").otherwise("Info").alias("level"),
     )
 

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridspark.functions.core import nan_to_null
+from gridspark.functions.core import nan_to_null, round_half_even
 from gridspark.functions.weather import weather_condition
 from gridspark.operators.clean import first_observation_per_hour
 
@@ -79,10 +79,10 @@ PROFILE_DEFAULTS = {"base_temp": 25.0, "temp_range": 10.0, "base_humidity": 55.0
 
 def seasonal_estimate_columns(month, base_temp, temp_range, base_humidity, base_wind) -> dict:
     """Temperature, humidity, wind (km/h) and condition from a climate profile and month."""
-    temperature = F.bround(base_temp + temp_range * F.sin((month - 3) * (math.pi / 6.0)), 1)
+    temperature = round_half_even(base_temp + temp_range * F.sin((month - 3) * (math.pi / 6.0)), 1)
     hum = base_humidity + F.when(month.between(5, 8), F.lit(20.0)).otherwise(F.lit(0.0))
-    humidity = F.least(F.lit(100), F.greatest(F.lit(20), F.bround(hum, 0).cast("int")))
-    wind = F.bround(base_wind, 1)
+    humidity = F.least(F.lit(100), F.greatest(F.lit(20), round_half_even(hum, 0).cast("int")))
+    wind = round_half_even(base_wind, 1)
     return {
         "temperature": temperature,
         "humidity": humidity,

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridspark.functions.core import hours_between, nan_to_null, trunc_long
+from gridspark.functions.core import hours_between, nan_to_null, trunc_long, round_half_even
 from gridspark.operators.align import PROFILE_DEFAULTS, seasonal_estimate_columns
 from gridspark.operators.windows import chronological_split
 
@@ -47,7 +47,7 @@ def heuristic_forecast(demand: DataFrame, sites: DataFrame, as_of, days: int = 3
     weekend = F.when(F.weekday("date") >= 5, F.lit(WEEKEND_FACTOR)).otherwise(F.lit(1.0))
     raw = (F.col("b") * weekend + (F.col("temperature") - 25.0) * F.col("temp_coef") / 10.0
            + (F.col("humidity") - 60.0) * F.col("humid_coef") / 10.0 - F.col("wind_speed") * F.col("wind_coef") / 10.0)
-    j = j.withColumn("demand_mw", F.greatest(F.lit(MIN_FORECAST_MW).cast("bigint"), F.bround(raw, 0).cast("bigint")))
+    j = j.withColumn("demand_mw", F.greatest(F.lit(MIN_FORECAST_MW).cast("bigint"), round_half_even(raw, 0).cast("bigint")))
     i = F.col("i")
     band = F.when(i == 0, BANDS[0]).when(i == 1, BANDS[1]).otherwise(BANDS[2])
     conf = F.when(i == 0, CONFIDENCES[0]).when(i == 1, CONFIDENCES[1]).otherwise(CONFIDENCES[2])

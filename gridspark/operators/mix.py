@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridspark.functions.core import nan_to_null
+from gridspark.functions.core import nan_to_null, round_half_even
 from gridspark.functions.mix import (
     EMISSION_FACTORS,
     HYDRO_CAP,
@@ -31,7 +31,7 @@ def weather_energy_mix(weather: DataFrame, water: float = DEFAULT_WATER) -> Data
     total = sum(F.col(f"_{k}") for k in MIX_SOURCES)
     df = df.withColumns({k: F.col(f"_{k}") * 100.0 / total for k in MIX_SOURCES})
     df = df.withColumn("renewable", F.col("solar") + F.col("wind") + F.col("hydro"))
-    return df.select("obs_id", "site_id", "ts", *[F.bround(k, 2).alias(k) for k in MIX_SOURCES + ["renewable"]])
+    return df.select("obs_id", "site_id", "ts", *[round_half_even(k, 2).alias(k) for k in MIX_SOURCES + ["renewable"]])
 
 
 def hourly_mix(weather: DataFrame, water: float = DEFAULT_WATER) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridspark.operators import align, clean, evaluate, features, windows
 from gridspark.plans.common import demand_hourly, latest_weather_time, scalar, table, weather
-from gridspark.session import output_path
+from gridspark.session import cut_lineage, input_dir, output_path
 from gridspark.sources import exports, payloads, readings, tables_io
 
 
@@ -40,14 +40,14 @@ def _incremental_payloads(spark: SparkSession, data_dir: str, out_dir: str, feed
 
 def daily_weather_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily weather payloads merged into the daily weather table, one row per site and day."""
-    out_dir = out_dir or output_path(spark, "tables", "daily_weather")
+    out_dir = out_dir or input_dir(spark, "daily_weather", data_dir)
     return _incremental_payloads(spark, data_dir, out_dir, "daily_weather", payloads.daily_weather_rows,
                                  payloads.daily_weather_quarantine, ["site_id", "ts"])
 
 
 def generation_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Generation payloads merged into the long monthly generation table."""
-    out_dir = out_dir or output_path(spark, "tables", "generation")
+    out_dir = out_dir or input_dir(spark, "generation", data_dir)
     return _incremental_payloads(spark, data_dir, out_dir, "generation", payloads.generation_rows,
                                  payloads.generation_quarantine, ["entity_code", "date", "series"])
 
@@ -117,16 +117,17 @@ def late_reading_upsert(spark: SparkSession, data_dir: str, cutoff=None, out_dir
     if cutoff is None:
         cutoff = scalar(raw.agg(F.percentile_approx(F.unix_micros(F.col("received_at").cast("timestamp")), 0.8)))
         cutoff = spark.range(1).select(F.timestamp_micros(F.lit(cutoff)).cast("timestamp_ntz")).first()[0]
-    out_dir = out_dir or output_path(spark, "tables", "demand_upsert")
+    out_dir = out_dir or input_dir(spark, "demand_upsert", data_dir)
     path = os.path.join(out_dir, "hourly")
     c = F.lit(cutoff).cast("timestamp_ntz")
     before = raw.where(F.col("received_at") < c)
-    if not tables_io.table_exists(spark, path):
-        tables_io.replace_groups(spark, path, clean.clean_hourly_demand(before), "series_id")
+    # The table as it stood at the cutoff: built from the earlier arrivals only.
+    tables_io.write_all_buckets(cut_lineage(clean.clean_hourly_demand(before).withColumn(
+        tables_io.BUCKET, tables_io.bucket_of(["series_id"], 64))), path)
     late = raw.where(F.col("received_at") >= c)
     touched = late.where(F.col("ts").isNotNull()).select("series_id").distinct()
     recomputed = clean.clean_hourly_demand(raw.join(touched, "series_id", "left_semi"))
-    tables_io.replace_groups(spark, path, recomputed, "series_id")
+    tables_io.replace_groups(spark, path, recomputed, "series_id", groups=touched)
     spark.range(1).select(c.alias("cutoff"), F.current_timestamp().alias("processed_at")).write.mode("append").parquet(
         os.path.join(out_dir, "cutoffs"))
     return tables_io.read_table_without_buckets(spark, path)

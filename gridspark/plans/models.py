@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridspark.operators import align, evaluate, forecast, models, runs
 from gridspark.operators.ridge import solve, stack, sufficient_statistics
 from gridspark.plans.common import demand_hourly, latest_reading_date, table, weather, weather_first_per_hour
-from gridspark.session import cut_lineage, output_path
+from gridspark.session import cut_lineage, input_dir, output_path
 from gridspark.sources import exports, store
 
 INPUT_LENGTH = 168
@@ -18,8 +18,9 @@ OUTPUT_LENGTH = 24
 HYBRID_FIRST_STAGE_WEIGHT = float(np.exp(0.7) / (np.exp(0.7) + np.exp(0.3)))
 
 
-def model_root(spark: SparkSession) -> str:
-    return output_path(spark, "models")
+def model_root(spark: SparkSession, data_dir: str) -> str:
+    """Stored models of the data under ``data_dir``."""
+    return input_dir(spark, "models", data_dir)
 
 
 def _windows(spark: SparkSession, data_dir: str):
@@ -28,9 +29,9 @@ def _windows(spark: SparkSession, data_dir: str):
     return cut_lineage(windows), stats
 
 
-def _fit_and_store_multiscale(spark, windows, stats, name="multiscale"):
+def _fit_and_store_multiscale(spark, data_dir, windows, stats, name="multiscale"):
     betas = models.fit_multiscale(windows, INPUT_LENGTH)
-    store.save_model(spark, model_root(spark), name, store.coefficient_frame(name, betas), stats,
+    store.save_model(spark, model_root(spark, data_dir), name, store.coefficient_frame(name, betas), stats,
                      {"kind": "multiscale", "input_length": INPUT_LENGTH, "output_length": OUTPUT_LENGTH,
                       "pool_sizes": models.POOL_SIZES, "target": "correction to the 24-row seasonal naive"})
     return betas
@@ -39,21 +40,21 @@ def _fit_and_store_multiscale(spark, windows, stats, name="multiscale"):
 def multiscale_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Univariate forecaster averaging one ridge predictor per pooling scale; every test origin scored."""
     windows, stats = _windows(spark, data_dir)
-    betas = _fit_and_store_multiscale(spark, windows, stats)
+    betas = _fit_and_store_multiscale(spark, data_dir, windows, stats)
     return models.score_multiscale(windows.where(F.col("split") == "test"), betas, INPUT_LENGTH, OUTPUT_LENGTH)
 
 
 def scale_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pooling scale's own forecast (MW) at every test origin and step."""
     windows, stats = _windows(spark, data_dir)
-    betas = _fit_and_store_multiscale(spark, windows, stats)
+    betas = _fit_and_store_multiscale(spark, data_dir, windows, stats)
     return models.score_multiscale(windows.where(F.col("split") == "test"), betas, INPUT_LENGTH, OUTPUT_LENGTH,
                                    contributions=True)
 
 
-def _fit_and_store_multivariate(spark, windows, stats, name="multivariate"):
+def _fit_and_store_multivariate(spark, data_dir, windows, stats, name="multivariate"):
     beta = models.fit_multivariate(windows, INPUT_LENGTH)
-    store.save_model(spark, model_root(spark), name, store.coefficient_frame(name, {"demand": beta}), stats,
+    store.save_model(spark, model_root(spark, data_dir), name, store.coefficient_frame(name, {"demand": beta}), stats,
                      {"kind": "multivariate", "input_length": INPUT_LENGTH, "output_length": OUTPUT_LENGTH,
                       "weather_pool": models.WEATHER_INPUT_POOL, "target": "correction to the 24-row seasonal naive"})
     return beta
@@ -62,14 +63,14 @@ def _fit_and_store_multivariate(spark, windows, stats, name="multivariate"):
 def multivariate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecaster from demand and weather histories to the next H demand values; test origins scored."""
     windows, stats = _windows(spark, data_dir)
-    beta = _fit_and_store_multivariate(spark, windows, stats)
+    beta = _fit_and_store_multivariate(spark, data_dir, windows, stats)
     return models.score_multivariate(windows.where(F.col("split") == "test"), beta, INPUT_LENGTH, OUTPUT_LENGTH)
 
 
 def driver_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each input variable drives the fitted multivariate forecast."""
     windows, stats = _windows(spark, data_dir)
-    beta = _fit_and_store_multivariate(spark, windows, stats)
+    beta = _fit_and_store_multivariate(spark, data_dir, windows, stats)
     return spark.createDataFrame(models.driver_importance(beta, INPUT_LENGTH), "variable STRING, importance DOUBLE, rank INT")
 
 
@@ -148,7 +149,7 @@ def validation_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation MSE, MAE, RMSE, MAPE and step-averaged R^2 of the multiscale model on scaled values,
     with the Huber loss on its training windows."""
     windows, stats = _windows(spark, data_dir)
-    betas = _fit_and_store_multiscale(spark, windows, stats)
+    betas = _fit_and_store_multiscale(spark, data_dir, windows, stats)
     val = _scaled_scores(windows, betas, "val")
     e = F.col("actual_mw") - F.col("predicted_mw")
     per_step = val.groupBy("step").agg(F.sum(e * e).alias("sse"), (F.var_pop("actual_mw") * F.count(F.lit(1))).alias("sst"))
@@ -170,8 +171,8 @@ def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the reloaded coefficients joined to the stored metadata.
     """
     windows, stats = _windows(spark, data_dir)
-    _fit_and_store_multiscale(spark, windows, stats)
-    loaded = store.load_model(spark, model_root(spark), "multiscale")
+    _fit_and_store_multiscale(spark, data_dir, windows, stats)
+    loaded = store.load_model(spark, model_root(spark, data_dir), "multiscale")
     meta = loaded["metadata"]
     return loaded["coefficients"].withColumns({"input_length": F.lit(meta["input_length"]),
                                                "output_length": F.lit(meta["output_length"])})
@@ -183,13 +184,13 @@ def batch_predict(spark: SparkSession, data_dir: str, mode: str = "all") -> Data
     Sites with no full window fall back to the heuristic forecast of the next
     day, repeated over the hourly steps.
     """
-    root = model_root(spark)
+    root = model_root(spark, data_dir)
     aligned = align.align_weather_demand(weather(spark, data_dir), demand_hourly(spark, data_dir))
     try:
         loaded = store.load_model(spark, root, "multiscale")
     except FileNotFoundError:
         windows, stats = models.prepared_windows(aligned, INPUT_LENGTH, OUTPUT_LENGTH)
-        _fit_and_store_multiscale(spark, cut_lineage(windows), stats)
+        _fit_and_store_multiscale(spark, data_dir, cut_lineage(windows), stats)
         loaded = store.load_model(spark, root, "multiscale")
     betas = store.betas_from(loaded["coefficients"])
     from gridspark.operators.windows import sliding_sequences
@@ -219,8 +220,8 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale, window and split each site; fit the multiscale and multivariate forecasters and their blend;
     score the test split in MW; store the models and the metrics (JSON)."""
     windows, stats = _windows(spark, data_dir)
-    ms_betas = _fit_and_store_multiscale(spark, windows, stats)
-    mv_beta = _fit_and_store_multivariate(spark, windows, stats)
+    ms_betas = _fit_and_store_multiscale(spark, data_dir, windows, stats)
+    mv_beta = _fit_and_store_multivariate(spark, data_dir, windows, stats)
     keys = ["site_id", "origin", "step"]
     scored = {}
     for split in ("val", "test"):
@@ -278,8 +279,8 @@ def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def inverse_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaled multiscale forecasts of the test origins mapped back to MW with the stored target statistics."""
     windows, stats = _windows(spark, data_dir)
-    betas = _fit_and_store_multiscale(spark, windows, stats)
+    betas = _fit_and_store_multiscale(spark, data_dir, windows, stats)
     scaled = _scaled_scores(windows, betas, "test").select(
         "site_id", "origin", "step", F.col("predicted_mw").alias("scaled_prediction"))
-    stored = store.load_model(spark, model_root(spark), "multiscale")["scalers"]
+    stored = store.load_model(spark, model_root(spark, data_dir), "multiscale")["scalers"]
     return forecast.inverse_scale(scaled, stored, "scaled_prediction", out="predicted_mw")

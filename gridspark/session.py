@@ -60,6 +60,18 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_dir(spark), *parts)
 
 
+def input_dir(spark: SparkSession, job: str, *inputs: str) -> str:
+    """A folder for a job's written state, stable per job and input location.
+
+    Incremental jobs keep their tables and processed-input logs here, so runs over
+    different inputs never mix and a rerun over the same input resumes.
+    """
+    import hashlib
+
+    digest = hashlib.sha1("|".join(os.path.abspath(i) for i in inputs).encode()).hexdigest()[:16]
+    return output_path(spark, job, digest)
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder for one run of a job."""
     return output_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Quotes are doubled inside quoted fields, and text is written and read exactly (Spark's
+# CSV writer trims surrounding spaces by default).
 CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "escape": '"',
-               "quote": '"'}
+               "quote": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def export_csv(df: DataFrame, path: str) -> None:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridspark.functions.core import latest_per_key
+from gridspark.functions.core import latest_per_key, round_half_even
 from gridspark.functions.weather import weather_condition
 from gridspark.operators.align import PROFILE_DEFAULTS
 
@@ -143,9 +143,9 @@ def _forecast_parsed(payloads: DataFrame, sites: DataFrame) -> DataFrame:
 def rounded_weather(t, rh, v) -> dict:
     """Label on unrounded values, then T and V to 1 dp, RH to an integer in 0..100 (half to even)."""
     return {
-        "temperature": F.bround(t, 1),
-        "humidity": F.least(F.lit(100), F.greatest(F.lit(0), F.bround(rh, 0).cast("int"))),
-        "wind_speed": F.greatest(F.lit(0.0), F.bround(v, 1)),
+        "temperature": round_half_even(t, 1),
+        "humidity": F.least(F.lit(100), F.greatest(F.lit(0), round_half_even(rh, 0).cast("int"))),
+        "wind_speed": F.greatest(F.lit(0.0), round_half_even(v, 1)),
         "weather_condition": weather_condition(rh, v),
     }
 
