@@ -50,6 +50,22 @@ def hourly_means(points: DataFrame, keys: Sequence[str] = ("series_id",)) -> Dat
     return points.groupBy(*keys, hour_start("ts").alias("ts")).agg(F.avg("demand_mw").alias("demand_mw"))
 
 
+def hourly_latest_means(readings: DataFrame) -> DataFrame:
+    """Hourly mean of the latest value of each reading time, per series.
+
+    Readings are shuffled once, by (series, hour): that layout serves both the
+    latest-arrival pick per reading time and the hourly mean, and it spreads a
+    series with very many readings over as many tasks as it has hours.
+    """
+    r = readings.where(F.col("ts").isNotNull()).select(
+        "series_id", "ts", hour_start("ts").alias("_hour"), nan_to_null("demand_mw").alias("demand_mw"),
+        "received_at", "reading_id").repartition("series_id", "_hour")
+    picked = r.groupBy("series_id", "_hour", "ts").agg(
+        F.max_by(F.col("demand_mw"), F.struct("received_at", "reading_id")).alias("demand_mw"))
+    return picked.where(F.col("demand_mw").isNotNull()).groupBy("series_id", "_hour").agg(
+        F.avg("demand_mw").alias("demand_mw")).withColumnRenamed("_hour", "ts")
+
+
 def fill_hourly_gaps(hourly: DataFrame, keys: Sequence[str] = ("series_id",), value: str = "demand_mw") -> DataFrame:
     """Give every hour between a key's first and last observed hour a row.
 
@@ -83,7 +99,7 @@ def clean_hourly_demand(readings: DataFrame) -> DataFrame:
 
     Columns: series_id, ts (hour start), demand_mw, is_filled.
     """
-    return fill_hourly_gaps(hourly_means(latest_readings(readings)))
+    return fill_hourly_gaps(hourly_latest_means(readings))
 
 
 def resample_hourly(readings: DataFrame) -> DataFrame:
@@ -301,3 +317,25 @@ def enrich_locations(sites: DataFrame) -> DataFrame:
         "site_id", "lat", "lon", valid.alias("is_valid"), offset.alias("utc_offset_hours"),
         F.when(offset.isNotNull(), F.format_string("UTC%+d", offset)).alias("timezone"),
     )
+
+
+def time_range_filter(df: DataFrame, start, end, ts: str = "ts") -> DataFrame:
+    """Rows with start <= ts <= end; on a Parquet scan the bounds become pushed filters."""
+    return df.where(F.col(ts).between(F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")))
+
+
+def select_model_columns(df: DataFrame, target: str = "demand_mw", keys: Sequence[str] = ("site_id", "ts")) -> DataFrame:
+    """Keys, the numeric feature columns and the target; a missing target is an error."""
+    from pyspark.sql.types import NumericType
+
+    if target not in df.columns:
+        raise ValueError(f"target column {target!r} is missing")
+    numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType) and f.name not in (target, *keys)]
+    return df.select(*[k for k in keys if k in df.columns], *numeric, target)
+
+
+def series_head_tail(df: DataFrame, n: int, last: bool = True, keys: Sequence[str] = ("series_id",), ts: str = "ts") -> DataFrame:
+    """The first or last ``n`` rows of each series in time order."""
+    order = F.col(ts).desc() if last else F.col(ts).asc()
+    w = Window.partitionBy(*keys).orderBy(order)
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")

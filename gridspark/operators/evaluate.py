@@ -111,9 +111,12 @@ def peak_weighted_loss(pairs: DataFrame, peak_weight: float = 2.0) -> DataFrame:
         F.count(F.lit(1)).alias("n"), (F.sum(w * e * e) / F.sum(w)).alias("loss"))
 
 
-def model_comparison(pairs: DataFrame) -> DataFrame:
-    """Model x metric table on exactly the hours every model covers, pooled over series."""
-    models = pairs.select("model").distinct()
+def model_comparison(pairs: DataFrame, models: DataFrame | None = None) -> DataFrame:
+    """Model x metric table on exactly the hours every model covers, pooled over series.
+
+    ``models`` lists every model of the forecast table (default: those with pairs).
+    """
+    models = (models if models is not None else pairs).select("model").distinct()
     n_models = models.count()
     common = pairs.groupBy("series_id", "target_ts").agg(F.count_distinct("model").alias("_m")).where(
         F.col("_m") == n_models).drop("_m")

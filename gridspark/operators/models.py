@@ -75,6 +75,12 @@ def _fit_flag(key: str):
     return (F.col("split") == "train") & (first_later.isNull() | (F.col("target_end") < first_later))
 
 
+def _tune_flag(key: str):
+    """Validation origins whose targets end before the first test origin (used to pick the penalty)."""
+    first_test = F.min(F.when(F.col("split") == "test", F.col("origin"))).over(Window.partitionBy(key))
+    return (F.col("split") == "val") & (first_test.isNull() | (F.col("target_end") < first_test))
+
+
 # ---------------------------------------------------------------------------
 # Windows with scaling and origin splits
 # ---------------------------------------------------------------------------
@@ -90,7 +96,7 @@ def prepared_windows(aligned: DataFrame, input_length: int = 168, output_length:
                                                   "wind_speed_10m", "demand_mw"), key="site_id", train=train, val=val)
     seq = sliding_sequences(scaled, input_length, output_length, with_target_end=True)
     seq = chronological_split(seq, ["site_id"], train, val, ts="origin")
-    seq = seq.withColumn("fit", _fit_flag("site_id"))
+    seq = seq.withColumns({"fit": _fit_flag("site_id"), "tune": _tune_flag("site_id")})
     d = stats.where(F.col("column") == "demand_mw").select("site_id", F.col("mean").alias("_mean"),
                                                             F.col("scale").alias("_scale"))
     seq = seq.join(d, "site_id", "left").withColumn("group", F.lit("demand"))
@@ -111,7 +117,7 @@ def seasonal_naive(x: np.ndarray, horizon: int, season: int = SEASON) -> np.ndar
 
 def _fit_stats(windows: DataFrame, design, cols: Sequence[str]):
     fit = sufficient_statistics(windows.where(F.col("fit")).select("group", *cols), design, "group")
-    val = sufficient_statistics(windows.where(F.col("split") == "val").select("group", *cols), design, "group")
+    val = sufficient_statistics(windows.where(F.col("tune")).select("group", *cols), design, "group")
     if not fit:
         raise ValueError("no training windows: every site is too short or too gappy for the window length")
     return fit, val
@@ -250,7 +256,7 @@ def weather_windows(weather_hours: DataFrame, input_length: int = 168, output_le
     seq = sliding_sequences(long, input_length, output_length, inputs={"x": "value"}, key="key", target="value",
                             with_target_end=True)
     seq = chronological_split(seq, ["key"], train, val, ts="origin")
-    seq = seq.withColumn("fit", _fit_flag("key"))
+    seq = seq.withColumns({"fit": _fit_flag("key"), "tune": _tune_flag("key")})
     seq = seq.join(stats, "key", "left")
     measure = F.substring_index("key", "|", -1)
     site = F.expr("substring(key, 1, length(key) - length(substring_index(key, '|', -1)) - 1)")

@@ -50,8 +50,11 @@ def validate_demand(readings: DataFrame) -> DataFrame:
     last value of earlier days is carried in from a small per-day table, so a
     hot series never lands in a single task.
     """
-    r = unique_readings(readings).select("series_id", "ts", "reading_id", F.col("demand_mw").alias("v"),
-                                         F.to_date("ts").alias("_day"))
+    # Copies of a reading share series and time, so they meet in the (series, day) layout the
+    # window needs: one shuffle of the raw readings serves both the dedup and the window.
+    r = (readings.where(F.col("ts").isNotNull())
+         .select("series_id", "ts", "reading_id", nan_to_null("demand_mw").alias("v"), F.to_date("ts").alias("_day"))
+         .repartition("series_id", "_day").dropDuplicates(["series_id", "_day", "reading_id"]))
     order = [F.col("ts"), F.col("reading_id")]
     in_day = Window.partitionBy("series_id", "_day").orderBy(*order)
     running = in_day.rowsBetween(Window.unboundedPreceding, 0)

@@ -416,4 +416,4 @@ def peak_weighted_loss(spark: SparkSession, data_dir: str, peak_weight: float =
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluate.model_comparison(_pairs(spark, data_dir))
+    return evaluate.model_comparison(_pairs(spark, data_dir), table(spark, data_dir, "submitted_forecasts"))

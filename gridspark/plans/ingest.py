@@ -201,3 +201,44 @@ def forecast_table(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     lags = windows.origin_lags(demand_hourly(spark, data_dir), as_of).withColumnRenamed("series_id", "site_id")
     out = feats.join(lags, "site_id", "left")
     return out.na.fill(0)
+
+
+def read_demand_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measured hourly demand exported as CSV, read back as demand series and gap-filled.
+
+    The CSV holds the clean table's measured hours only (interpolated hours left
+    out), so reading it back fills them again from their neighbours.
+    """
+    path = input_dir(spark, "demand_csv", data_dir)
+    measured = demand_hourly(spark, data_dir).where(~F.col("is_filled")).select("series_id", "ts", "demand_mw")
+    exports.export_csv(measured, path)
+    return readings.read_demand_csv(spark, path)
+
+
+def parquet_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean hourly demand saved as a named processed table and loaded back."""
+    from gridspark.sources import roundtrip
+
+    root = input_dir(spark, "processed", data_dir)
+    roundtrip.save_processed(demand_hourly(spark, data_dir), root, "demand_hourly")
+    return roundtrip.load_processed(spark, root, "demand_hourly")
+
+
+def time_range_filter(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Raw readings with start <= ts <= end (default: the last 30 days of readings), pushed to the scan."""
+    raw = table(spark, data_dir, "demand_readings")
+    if start is None or end is None:
+        hi = scalar(raw.agg(F.max("ts")))
+        lo = spark.range(1).select(F.timestamp_add("DAY", F.lit(-30), F.lit(hi).cast("timestamp_ntz"))).first()[0]
+        start, end = start or lo, end or hi
+    return clean.time_range_filter(raw, start, end)
+
+
+def select_model_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numeric model inputs of the full feature matrix, with keys and the demand target."""
+    return clean.select_model_columns(all_features(spark, data_dir))
+
+
+def series_head_tail(spark: SparkSession, data_dir: str, n: int = 720) -> DataFrame:
+    """The last ``n`` hourly rows of each series (the history a forecaster sees)."""
+    return clean.series_head_tail(demand_hourly(spark, data_dir), n)

@@ -100,7 +100,7 @@ def hybrid_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     beta = models.fit_multivariate(windows, INPUT_LENGTH)
     later = windows.where(F.col("split").isin("val", "test"))
     first = models.score_multivariate(later, beta, INPUT_LENGTH, OUTPUT_LENGTH).join(
-        later.select("site_id", "origin", "split", "_mean", "_scale"), ["site_id", "origin"])
+        later.select("site_id", "origin", "split", "tune", "_mean", "_scale"), ["site_id", "origin"])
     wwin, wbetas = _weather_model(spark, data_dir)
     origins = later.select("site_id", "origin").distinct()
     wx = models.score_multiscale(wwin.join(origins, ["site_id", "origin"], "left_semi"), wbetas, INPUT_LENGTH,
@@ -126,7 +126,7 @@ def hybrid_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         x = np.hstack([np.ones((len(part), 1)), part[feats].to_numpy(dtype=float)])
         return x, part[["_y"]].to_numpy(dtype=float)
 
-    fit = sufficient_statistics(j.where(F.col("split") == "val").select("group", *feats, "_y"), design, "group")
+    fit = sufficient_statistics(j.where(F.col("tune")).select("group", *feats, "_y"), design, "group")
     if not fit:
         second = F.col("predicted_mw")
     else:

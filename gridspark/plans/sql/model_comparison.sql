@@ -1,5 +1,5 @@
 WITH pr AS (SELECT * FROM {pairs}),
-nm AS (SELECT count(DISTINCT model) AS k FROM pr),
+nm AS (SELECT count(DISTINCT model) AS k FROM submitted_forecasts),
 common AS (SELECT series_id, target_ts FROM pr GROUP BY 1, 2 HAVING count(DISTINCT model) = (SELECT k FROM nm)),
 kept AS (SELECT pr.* FROM pr JOIN common USING (series_id, target_ts)),
 agg AS (
@@ -16,7 +16,7 @@ agg AS (
 ), full_m AS (
   SELECT d.model, m.mae, m.rmse, m.mape, m.smape, m.mae_pct, m.r2, m.simple_accuracy,
     0.6 * m.simple_accuracy + 0.4 * least(100, greatest(0, 100 * m.r2)) AS accuracy
-  FROM (SELECT DISTINCT model FROM pr) d LEFT JOIN m USING (model)
+  FROM (SELECT DISTINCT model FROM submitted_forecasts) d LEFT JOIN m USING (model)
 )
 SELECT model, metric, coalesce(value, 0) AS value FROM full_m
 UNPIVOT INCLUDE NULLS (value FOR metric IN (mae, rmse, mape, smape, mae_pct, r2, simple_accuracy, accuracy))

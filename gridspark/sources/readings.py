@@ -30,3 +30,21 @@ def write_clean_hourly(spark: SparkSession, data_dir: str, out_dir: str) -> dict
 
 def read_clean_hourly(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(HOURLY_SCHEMA).parquet(path)
+
+
+DEMAND_CSV_SCHEMA = "series_id STRING, ts TIMESTAMP_NTZ, demand_mw DOUBLE"
+
+
+def read_demand_csv(spark: SparkSession, path: str, ts_format: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
+    """Demand series from CSV files with a header (series_id, ts, demand_mw), gaps filled.
+
+    Read with an explicit schema (no inference); rows without a time are dropped,
+    then each series' missing values are filled by time-weighted interpolation.
+    """
+    from gridspark.operators.clean import fill_missing
+
+    df = (spark.read.schema(DEMAND_CSV_SCHEMA).option("header", "true").option("timestampNTZFormat", ts_format)
+          .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
+    df = df.where(F.col("ts").isNotNull()).withColumn("_row", F.monotonically_increasing_id())
+    filled = fill_missing(df, ["demand_mw"], keys=["series_id"], order=["ts", "_row"])
+    return filled.drop("_row", "filled_count")
