@@ -112,17 +112,22 @@ def scaler_statistics(df: DataFrame, columns: Sequence[str] = SCALED_COLUMNS, ke
     return stats.select(key, "column", "mean", F.when(sd.isNull() | (sd == 0), 1.0).otherwise(sd).alias("scale"))
 
 
+def apply_scaling(split: DataFrame, stats: DataFrame, columns: Sequence[str] = SCALED_COLUMNS,
+                  key: str = "site_id") -> DataFrame:
+    """(x - mean) / scale per key and column with stored statistics; nulls (and NaN) stay null."""
+    wide = stats.groupBy(key).pivot("column", list(columns)).agg(F.first(F.struct("mean", "scale")))
+    j = split.join(wide.select(key, *[F.col(c).alias(f"_s_{c}") for c in columns]), key, "left")
+    return j.select(key, "ts", "split", *[
+        ((nan_to_null(c) - F.coalesce(F.col(f"_s_{c}.mean"), F.lit(0.0))) / F.coalesce(F.col(f"_s_{c}.scale"), F.lit(1.0))).alias(c)
+        for c in columns])
+
+
 def scale_features(aligned: DataFrame, columns: Sequence[str] = SCALED_COLUMNS, key: str = "site_id",
                    train: float = 0.7, val: float = 0.15) -> tuple[DataFrame, DataFrame]:
     """Standardise with per-key training statistics; returns (scaled rows, statistics)."""
     split = chronological_split(aligned, [key], train, val)
     stats = scaler_statistics(split, columns, key)
-    wide = stats.groupBy(key).pivot("column", list(columns)).agg(F.first(F.struct("mean", "scale")))
-    j = split.join(wide.select(key, *[F.col(c).alias(f"_s_{c}") for c in columns]), key, "left")
-    scaled = j.select(key, "ts", "split", *[
-        ((nan_to_null(c) - F.coalesce(F.col(f"_s_{c}.mean"), F.lit(0.0))) / F.coalesce(F.col(f"_s_{c}.scale"), F.lit(1.0))).alias(c)
-        for c in columns])
-    return scaled, stats
+    return apply_scaling(split, stats, columns, key), stats
 
 
 def inverse_scale(scaled: DataFrame, stats: DataFrame, value: str, column: str = "demand_mw", key: str = "site_id",

@@ -15,10 +15,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridspark.operators.forecast import scale_features
+from gridspark.operators.forecast import apply_scaling, scaler_statistics
 from gridspark.operators.ridge import select_and_solve, stack, sufficient_statistics
 from gridspark.operators.windows import chronological_split, sliding_sequences
-from gridspark.session import ship_package
+from gridspark.session import cut_lineage, ship_package
 
 POOL_SIZES = [1, 2, 4, 8, 24]
 WEATHER_POOL_SIZES = [1, 2, 4, 8, 24, 168]
@@ -86,15 +86,17 @@ def _tune_flag(key: str):
 # ---------------------------------------------------------------------------
 
 def prepared_windows(aligned: DataFrame, input_length: int = 168, output_length: int = 24, train: float = 0.7,
-                     val: float = 0.15) -> tuple[DataFrame, DataFrame]:
+                     val: float = 0.15, arrays: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Scaled demand/weather windows per site with origin splits and fit flags; and the scaler statistics.
 
-    Columns: site_id, origin, split, fit, x_* (scaled), y (scaled), _mean, _scale (demand), naive (scaled
-    value 24 rows before each target).
+    Columns: site_id, origin, split, fit, tune, x_* (scaled; those in ``arrays``, default all), y (scaled),
+    _mean, _scale (demand statistics).  Windows with a missing value in any input are dropped either way.
     """
-    scaled, stats = scale_features(aligned.select("site_id", "ts", "temperature_2m", "relative_humidity",
-                                                  "wind_speed_10m", "demand_mw"), key="site_id", train=train, val=val)
-    seq = sliding_sequences(scaled, input_length, output_length, with_target_end=True)
+    cols = ["temperature_2m", "relative_humidity", "wind_speed_10m", "demand_mw"]
+    split = cut_lineage(chronological_split(aligned.select("site_id", "ts", *cols), ["site_id"], train, val))
+    stats = cut_lineage(scaler_statistics(split, cols, "site_id"))
+    scaled = apply_scaling(split, stats, cols, "site_id")
+    seq = sliding_sequences(scaled, input_length, output_length, with_target_end=True, arrays=arrays)
     seq = chronological_split(seq, ["site_id"], train, val, ts="origin")
     seq = seq.withColumns({"fit": _fit_flag("site_id"), "tune": _tune_flag("site_id")})
     d = stats.where(F.col("column") == "demand_mw").select("site_id", F.col("mean").alias("_mean"),
@@ -116,8 +118,13 @@ def seasonal_naive(x: np.ndarray, horizon: int, season: int = SEASON) -> np.ndar
 
 
 def _fit_stats(windows: DataFrame, design, cols: Sequence[str]):
-    fit = sufficient_statistics(windows.where(F.col("fit")).select("group", *cols), design, "group")
-    val = sufficient_statistics(windows.where(F.col("tune")).select("group", *cols), design, "group")
+    """Summed statistics of the fit windows and of the tuning windows, in one pass."""
+    role = F.when(F.col("fit"), F.lit("fit")).otherwise(F.lit("tune"))
+    rows = windows.where(F.col("fit") | F.col("tune")).select(
+        F.concat_ws("|", role, F.col("group")).alias("group"), *cols)
+    stats = sufficient_statistics(rows, design, "group")
+    fit = {g.split("|", 1)[1]: v for g, v in stats.items() if g.startswith("fit|")}
+    val = {g.split("|", 1)[1]: v for g, v in stats.items() if g.startswith("tune|")}
     if not fit:
         raise ValueError("no training windows: every site is too short or too gappy for the window length")
     return fit, val

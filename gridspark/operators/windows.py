@@ -53,6 +53,24 @@ def demand_rolling(weather_hours: DataFrame, demand: DataFrame, sizes: Sequence[
     return j.withColumns(cols).select(*weather_hours.columns, *ordered)
 
 
+def aligned_demand_features(aligned: DataFrame, lags: Sequence[int] = DEMAND_LAGS,
+                            sizes: Sequence[int] = DEMAND_ROLLING) -> DataFrame:
+    """Lags and rolling demand statistics on rows that already carry their demand.
+
+    Every aligned row is shared, so this is one window pass without joins; it
+    gives the same columns as ``demand_lags`` and ``demand_rolling``.
+    """
+    base = Window.partitionBy("site_id").orderBy("ts")
+    cols = {f"demand_lag_{n}h": F.lag("demand_mw", n).over(base) for n in lags}
+    for n in sizes:
+        frame = base.rowsBetween(1 - n, 0)
+        full = F.count("demand_mw").over(frame) == n
+        cols[f"demand_rolling_mean_{n}h"] = F.when(full, F.avg("demand_mw").over(frame))
+        if n == 24:
+            cols[f"demand_rolling_std_{n}h"] = F.when(full, F.stddev_samp("demand_mw").over(frame))
+    return aligned.withColumns(cols)
+
+
 def weather_rolling(weather_hours: DataFrame, columns: Sequence[str] = WEATHER_ROLLING_COLUMNS,
                     sizes: Sequence[int] = WEATHER_ROLLING) -> DataFrame:
     """Trailing mean and sample deviation over the last n rows, partial frames included."""
@@ -109,26 +127,53 @@ SEQUENCE_INPUTS = {
 
 def sliding_sequences(aligned: DataFrame, input_length: int = 168, output_length: int = 24, stride: int = 1,
                       inputs: dict[str, str] | None = None, key: str = "site_id", target: str = "demand_mw",
-                      with_target_end: bool = False) -> DataFrame:
+                      with_target_end: bool = False, arrays: Sequence[str] | None = None) -> DataFrame:
     """Overlapping input windows of L rows and target windows of the next H values.
 
-    ``collect_list`` skips nulls, so a window holding a null is shorter than its
-    frame and is dropped by the size check.
+    A window holding a null (or NaN) in any input is dropped.  Inputs not listed in
+    ``arrays`` (default: all) are only checked for completeness with a running
+    count, without building their arrays.  The target's past and future values
+    come from one frame of L + H rows that is sliced in two.
     """
     inputs = inputs or SEQUENCE_INPUTS
+    arrays = list(inputs) if arrays is None else list(arrays)
     base = Window.partitionBy(key).orderBy("ts")
     past = base.rowsBetween(1 - input_length, 0)
+    span = base.rowsBetween(1 - input_length, output_length)
     future = base.rowsBetween(1, output_length)
-    cols = [F.collect_list(nan_to_null(src)).over(past).alias(name) for name, src in inputs.items()]
+    missing = F.lit(float("nan"))
+    cols, checks = [], []
+    for name, src in inputs.items():
+        if src == target and name in arrays:
+            # Past and future of the target from one frame; NaN marks a missing value.
+            cols.append(F.collect_list(F.coalesce(nan_to_null(src), missing)).over(span).alias(f"_{name}_span"))
+        elif name in arrays:
+            cols.append(F.collect_list(nan_to_null(src)).over(past).alias(name))
+            checks.append(F.size(name) == input_length)
+        else:
+            cols.append((F.count(nan_to_null(src)).over(past) == input_length).alias(f"_{name}_full"))
+            checks.append(F.col(f"_{name}_full"))
+    target_in_span = any(src == target and name in arrays for name, src in inputs.items())
+    if not target_in_span:
+        cols.append(F.collect_list(nan_to_null(target)).over(future).alias("y"))
     extra = [F.lead("ts", output_length).over(base).alias("target_end")] if with_target_end else []
-    seq = aligned.select(key, F.col("ts").alias("origin"), F.row_number().over(base).alias("_t"), *cols,
-                         F.collect_list(nan_to_null(target)).over(future).alias("y"), *extra)
-    keep = (F.col("_t") >= input_length) & (F.size("y") == output_length)
-    for name in inputs:
-        keep = keep & (F.size(name) == input_length)
+    seq = aligned.select(key, F.col("ts").alias("origin"), F.row_number().over(base).alias("_t"), *cols, *extra)
+    keep = F.col("_t") >= input_length
+    for name, src in inputs.items():
+        if src == target and name in arrays:
+            span_col = F.col(f"_{name}_span")
+            keep = keep & (F.size(span_col) == input_length + output_length) & ~F.exists(span_col, lambda v: F.isnan(v))
+            seq = seq.withColumns({name: F.slice(span_col, 1, input_length),
+                                   "y": F.slice(span_col, input_length + 1, output_length)})
+    if not target_in_span:
+        keep = keep & (F.size("y") == output_length)
+    for c in checks:
+        keep = keep & c
     if stride > 1:
         keep = keep & (((F.col("_t") - input_length) % stride) == 0)
-    return seq.where(keep).drop("_t")
+    drop = [c for c in seq.columns if c.startswith("_")]
+    return seq.where(keep).drop(*drop).select(key, "origin", *[n for n in inputs if n in arrays], "y",
+                                              *(["target_end"] if with_target_end else []))
 
 
 POOL_SIZES = [1, 2, 4, 8, 24]

@@ -138,14 +138,19 @@ def late_reading_upsert(spark: SparkSession, data_dir: str, cutoff=None, out_dir
 # ---------------------------------------------------------------------------
 
 
-def feature_matrix(weather_hours: DataFrame, demand: DataFrame | None) -> DataFrame:
+def feature_matrix(weather_hours: DataFrame, demand: DataFrame | None, aligned: bool = False) -> DataFrame:
     """Calendar, holiday, cyclical and energy features, then demand lags and rolling
-    statistics when demand is given, then weather rolling and interaction features."""
+    statistics when demand is given, then weather rolling and interaction features.
+
+    With ``aligned`` the rows already carry ``demand_mw`` and no join is needed.
+    """
     df = features.calendar_features(weather_hours)
     df = features.holiday_features(df)
     df = features.cyclical_features(df)
     df = features.energy_features(df)
-    if demand is not None:
+    if aligned:
+        df = windows.aligned_demand_features(df)
+    elif demand is not None:
         df = windows.demand_lags(df, demand)
         df = windows.demand_rolling(df, demand)
     df = windows.weather_rolling(df)
@@ -155,8 +160,7 @@ def feature_matrix(weather_hours: DataFrame, demand: DataFrame | None) -> DataFr
 def all_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full feature matrix on the aligned hourly weather and demand of every site."""
     aligned = align.align_weather_demand(weather(spark, data_dir), demand_hourly(spark, data_dir))
-    demand = aligned.select(F.col("site_id").alias("series_id"), "ts", "demand_mw")
-    return feature_matrix(aligned, demand)
+    return feature_matrix(aligned, None, aligned=True)
 
 
 def training_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -177,7 +181,7 @@ def training_table(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     w = daily.drop("payload_id", "temperature_max", "temperature_min")
     d = demand.select(F.col("series_id").alias("site_id"), "ts", "demand_mw")
     aligned = w.join(d, ["site_id", "ts"], "inner")
-    feats = feature_matrix(aligned, d.withColumnRenamed("site_id", "series_id"))
+    feats = feature_matrix(aligned, None, aligned=True)
     return feats.na.drop()
 
 

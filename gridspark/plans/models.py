@@ -23,12 +23,20 @@ def model_root(spark: SparkSession, data_dir: str) -> str:
     return input_dir(spark, "models", data_dir)
 
 
-def _windows(spark: SparkSession, data_dir: str):
+def _windows(spark: SparkSession, data_dir: str, arrays=None):
+    """Scaled model windows of every site (lineage cut) and the per-site scaler statistics.
+
+    ``arrays`` names the input arrays to build (default all); the univariate
+    models only need the demand history.
+    """
     aligned = align.align_weather_demand(weather(spark, data_dir), demand_hourly(spark, data_dir))
-    windows, stats = models.prepared_windows(aligned, INPUT_LENGTH, OUTPUT_LENGTH)
+    windows, stats = models.prepared_windows(aligned, INPUT_LENGTH, OUTPUT_LENGTH, arrays=arrays)
     return cut_lineage(windows), stats
 
 
+DEMAND_ONLY = ["x_demand"]
+
+
 def _fit_and_store_multiscale(spark, data_dir, windows, stats, name="multiscale"):
     betas = models.fit_multiscale(windows, INPUT_LENGTH)
     store.save_model(spark, model_root(spark, data_dir), name, store.coefficient_frame(name, betas), stats,
@@ -39,14 +47,14 @@ def _fit_and_store_multiscale(spark, data_dir, windows, stats, name="multiscale"
 
 def multiscale_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Univariate forecaster averaging one ridge predictor per pooling scale; every test origin scored."""
-    windows, stats = _windows(spark, data_dir)
+    windows, stats = _windows(spark, data_dir, DEMAND_ONLY)
     betas = _fit_and_store_multiscale(spark, data_dir, windows, stats)
     return models.score_multiscale(windows.where(F.col("split") == "test"), betas, INPUT_LENGTH, OUTPUT_LENGTH)
 
 
 def scale_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pooling scale's own forecast (MW) at every test origin and step."""
-    windows, stats = _windows(spark, data_dir)
+    windows, stats = _windows(spark, data_dir, DEMAND_ONLY)
     betas = _fit_and_store_multiscale(spark, data_dir, windows, stats)
     return models.score_multiscale(windows.where(F.col("split") == "test"), betas, INPUT_LENGTH, OUTPUT_LENGTH,
                                    contributions=True)
@@ -148,7 +156,7 @@ def _scaled_scores(windows, betas, split):
 def validation_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation MSE, MAE, RMSE, MAPE and step-averaged R^2 of the multiscale model on scaled values,
     with the Huber loss on its training windows."""
-    windows, stats = _windows(spark, data_dir)
+    windows, stats = _windows(spark, data_dir, DEMAND_ONLY)
     betas = _fit_and_store_multiscale(spark, data_dir, windows, stats)
     val = _scaled_scores(windows, betas, "val")
     e = F.col("actual_mw") - F.col("predicted_mw")
@@ -170,7 +178,7 @@ def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the reloaded coefficients joined to the stored metadata.
     """
-    windows, stats = _windows(spark, data_dir)
+    windows, stats = _windows(spark, data_dir, DEMAND_ONLY)
     _fit_and_store_multiscale(spark, data_dir, windows, stats)
     loaded = store.load_model(spark, model_root(spark, data_dir), "multiscale")
     meta = loaded["metadata"]
@@ -278,7 +286,7 @@ def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inverse_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaled multiscale forecasts of the test origins mapped back to MW with the stored target statistics."""
-    windows, stats = _windows(spark, data_dir)
+    windows, stats = _windows(spark, data_dir, DEMAND_ONLY)
     betas = _fit_and_store_multiscale(spark, data_dir, windows, stats)
     scaled = _scaled_scores(windows, betas, "test").select(
         "site_id", "origin", "step", F.col("predicted_mw").alias("scaled_prediction"))

@@ -41,18 +41,29 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+_LOCAL_FALLBACK: dict[str, str] = {}
+NAMESPACE_KEY = "spark.gridspark.namespace"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
     Uses ``spark.checkpoint.dir`` when the cluster names one.  Only when it is
-    unset (a local run or a test) a fresh local folder is created and recorded.
+    unset (a local run or a test) a fresh local folder is created, once per
+    application.  A run namespace (``spark.gridspark.namespace``) keeps the
+    state of separate runs apart under the same shared folder.
     """
     current = spark.conf.get(_STATE_KEY, None) or spark.sparkContext.getConf().get(_STATE_KEY, None)
     if not current:
-        current = tempfile.mkdtemp(prefix="gridspark-")
-        spark.conf.set(_STATE_KEY, current)
-    spark.sparkContext.setCheckpointDir(current)
-    return current
+        app = spark.sparkContext.applicationId
+        current = _LOCAL_FALLBACK.get(app)
+        if current is None:
+            current = tempfile.mkdtemp(prefix="gridspark-")
+            _LOCAL_FALLBACK[app] = current
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(current)
+    namespace = spark.conf.get(NAMESPACE_KEY, None)
+    return os.path.join(current, namespace) if namespace else current
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:

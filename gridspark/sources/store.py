@@ -14,16 +14,22 @@ from gridspark.sources.tables_io import table_exists
 COEFFICIENT_SCHEMA = "model STRING, group STRING, scale INT, feature_index INT, step INT, coef DOUBLE"
 
 
-def coefficient_frame(model: str, betas: dict, scale_of=None) -> pd.DataFrame:
+def coefficient_frame(model: str, betas: dict) -> pd.DataFrame:
     """Long-form coefficients from {group: {scale: beta}} or {group: beta}."""
-    rows = []
+    import numpy as np
+
+    parts = []
     for group, value in betas.items():
         items = value.items() if isinstance(value, dict) else [(0, value)]
         for scale, beta in items:
-            for i in range(beta.shape[0]):
-                for s in range(beta.shape[1]):
-                    rows.append((model, group, int(scale), i, s + 1, float(beta[i, s])))
-    return pd.DataFrame(rows, columns=["model", "group", "scale", "feature_index", "step", "coef"])
+            p, q = beta.shape
+            parts.append(pd.DataFrame({
+                "model": model, "group": group, "scale": int(scale),
+                "feature_index": np.repeat(np.arange(p, dtype="int32"), q),
+                "step": np.tile(np.arange(1, q + 1, dtype="int32"), p),
+                "coef": beta.ravel().astype(float),
+            }))
+    return pd.concat(parts, ignore_index=True)
 
 
 def save_model(spark: SparkSession, root: str, name: str, coefficients: pd.DataFrame, scalers: DataFrame,

@@ -1,4 +1,5 @@
 import os
+import tempfile
 
 import pytest
 
@@ -8,6 +9,7 @@ from gridspark.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", shuffle_partitions=8, app="gridspark-tests")
+    session.conf.set("spark.gridspark.namespace", os.path.basename(tempfile.mkdtemp(prefix="tests-")))
     yield session
     session.stop()
 
