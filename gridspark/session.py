@@ -42,6 +42,9 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 _LOCAL_FALLBACK: dict[str, str] = {}
+# Version of the layout of incremental state (tables, logs, checkpoints); a change of layout
+# gets new folders instead of resuming state written in an older layout.
+STATE_VERSION = "v2"
 NAMESPACE_KEY = "spark.gridspark.namespace"
 
 
@@ -80,7 +83,7 @@ def input_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     import hashlib
 
     digest = hashlib.sha1("|".join(os.path.abspath(i) for i in inputs).encode()).hexdigest()[:16]
-    return output_path(spark, job, digest)
+    return output_path(spark, f"{job}-{STATE_VERSION}", digest)
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:

@@ -28,10 +28,22 @@ def latest_forecasts(forecasts: DataFrame) -> DataFrame:
         "series_id", "model", "target_ts", "w.predicted_mw", "w.issued_at", "w.forecast_id")
 
 
+BUCKETS = 64
+
+
+def _with_bucket(df: DataFrame) -> DataFrame:
+    return df.withColumn("_bucket", tables_io.bucket_of(["series_id"], BUCKETS))
+
+
 def metrics_for(spark: SparkSession, forecast_points: str, reading_points: str, series: DataFrame) -> DataFrame:
-    """forecast_metrics of the given series from the stored points."""
+    """forecast_metrics of the given series from the stored points (only their buckets are read)."""
+    touched = _with_bucket(series)
+
     def of(path):
-        return spark.read.parquet(path).join(series, "series_id", "left_semi") if tables_io.table_exists(spark, path) else None
+        if not tables_io.table_exists(spark, path):
+            return None
+        stored = spark.read.parquet(path).join(F.broadcast(touched.select("_bucket").distinct()), "_bucket", "left_semi")
+        return stored.join(touched.select("series_id"), "series_id", "left_semi").drop("_bucket")
 
     f, r = of(forecast_points), of(reading_points)
     if f is None or r is None:
@@ -52,7 +64,8 @@ def run_forecast_accuracy_stream(spark: SparkSession, data_dir: str, root: str |
 
     def sink_for(points_path):
         def sink(batch: DataFrame, batch_id: int) -> None:
-            batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(points_path)
+            _with_bucket(batch.withColumn("batch_id", F.lit(batch_id))).write.mode("append").partitionBy(
+                "_bucket").parquet(points_path)
             touched = batch.select("series_id").distinct()
             m = metrics_for(spark, fpoints, rpoints, touched)
             if m is not None:
