@@ -124,3 +124,17 @@ def model_comparison(pairs: DataFrame, models: DataFrame | None = None) -> DataF
     metrics = forecast_metrics(kept, ["model"])
     long = models.join(metrics, "model", "left").unpivot("model", METRIC_NAMES, "metric", "value")
     return long.withColumn("value", F.coalesce(F.col("value"), F.lit(0.0)))
+
+
+def forecast_bias_by_horizon(forecasts: DataFrame, demand: DataFrame) -> DataFrame:
+    """Mean signed error (actual - forecast) and mean absolute error by whole hours of lead
+    time, over every issue (not only the latest), per series and model."""
+    from gridspark.functions.core import hours_between
+
+    f = forecasts.where(F.col("predicted_mw").isNotNull()).select(
+        "series_id", "model", "target_ts", "predicted_mw",
+        F.floor(hours_between("target_ts", "issued_at")).cast("int").alias("lead_hours"))
+    j = f.join(observed_hours(demand), ["series_id", "target_ts"], "inner")
+    e = F.col("y") - F.col("predicted_mw")
+    return j.groupBy("series_id", "model", "lead_hours").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(e).alias("bias_mw"), F.avg(F.abs(e)).alias("mae_mw"))

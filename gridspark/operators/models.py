@@ -26,7 +26,6 @@ SEASON = 24
 # Standardised inputs are clipped to +-CLIP so spikes in landed readings (zeros, tenfold values)
 # neither dominate the squared-error fit nor get copied into forecasts.
 CLIP = 4.0
-WEATHER_INPUT_POOL = 8
 VARIABLES = {"demand": "x_demand", "temperature_2m": "x_temperature", "relative_humidity": "x_humidity",
              "wind_speed_10m": "x_wind"}
 SCALED_INPUTS = {"x_demand": "demand_mw", "x_temperature": "temperature_2m", "x_humidity": "relative_humidity",
@@ -53,19 +52,28 @@ def scale_blocks(length: int, pools: Sequence[int]) -> dict[int, np.ndarray]:
     return out
 
 
+RECENT_HOURS = 24
+DAY = 24
+
+
 def multivariate_design(pdf: pd.DataFrame, length: int) -> np.ndarray:
-    """[1, demand history, block means of each weather history]."""
-    parts = [np.ones((len(pdf), 1)), np.clip(stack(pdf["x_demand"], length), -CLIP, CLIP)]
+    """[1, the last 24 demand values, daily means of demand, daily means of each weather history].
+
+    A compact design (53 columns for a week of history) keeps the fit stable on
+    the few hundred complete windows a site yields.
+    """
+    demand = np.clip(stack(pdf["x_demand"], length), -CLIP, CLIP)
+    parts = [np.ones((len(pdf), 1)), demand[:, length - RECENT_HOURS:], _pool(demand, DAY)]
     for c in ("x_temperature", "x_humidity", "x_wind"):
-        parts.append(_pool(np.clip(stack(pdf[c], length), -CLIP, CLIP), WEATHER_INPUT_POOL))
+        parts.append(_pool(np.clip(stack(pdf[c], length), -CLIP, CLIP), DAY))
     return np.hstack(parts)
 
 
 def multivariate_feature_variables(length: int) -> list[str]:
     """The input variable of each multivariate design column after the intercept."""
-    names = ["demand"] * length
+    names = ["demand"] * (RECENT_HOURS + length // DAY)
     for v in ("temperature_2m", "relative_humidity", "wind_speed_10m"):
-        names += [v] * (length // WEATHER_INPUT_POOL)
+        names += [v] * (length // DAY)
     return names
 
 

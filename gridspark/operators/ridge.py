@@ -85,10 +85,13 @@ LAMBDA_GRID = [0.1, 1.0, 10.0, 100.0, 1_000.0, 10_000.0, 100_000.0]
 
 
 def select_and_solve(fit: tuple, val: tuple | None, idx: np.ndarray | None = None,
-                     grid=LAMBDA_GRID) -> tuple[np.ndarray, float]:
-    """Ridge coefficients with the penalty that minimises validation squared error.
+                     grid=LAMBDA_GRID, tolerance: float = 0.01) -> tuple[np.ndarray, float]:
+    """Ridge coefficients with the penalty chosen on validation statistics.
 
-    Without validation statistics the middle of the grid is used.
+    Takes the largest penalty whose validation squared error is within
+    ``tolerance`` of the best one, preferring the simpler model when the data
+    cannot tell them apart.  Without validation statistics the middle of the grid
+    is used.
     """
     xtx, xty = fit[1], fit[2]
     if idx is not None:
@@ -96,13 +99,12 @@ def select_and_solve(fit: tuple, val: tuple | None, idx: np.ndarray | None = Non
     if val is None:
         lam = grid[len(grid) // 2]
         return solve(xtx, xty, lam), lam
-    best = None
-    for lam in grid:
-        beta = solve(xtx, xty, lam)
-        err = sse(val, beta, idx)
-        if best is None or err < best[0]:
-            best = (err, lam, beta)
-    return best[2], best[1]
+    scored = [(lam, solve(xtx, xty, lam)) for lam in grid]
+    errors = [sse(val, beta, idx) for lam, beta in scored]
+    best = min(errors)
+    lam, beta = max(((lam, beta) for (lam, beta), err in zip(scored, errors) if err <= best + tolerance * abs(best)),
+                    key=lambda t: t[0])
+    return beta, lam
 
 
 def solve(xtx: np.ndarray, xty: np.ndarray, lam: float, penalise_first: bool = False) -> np.ndarray:

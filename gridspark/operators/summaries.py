@@ -123,3 +123,38 @@ def demand_timeline(demand: DataFrame, forecasts: DataFrame, weather: DataFrame)
     temp = weather_hours(weather).select(F.col("site_id").alias("series_id"), "ts",
                                          nan_to_null("temperature_2m").alias("temperature_2m"))
     return hist.unionByName(fc).join(temp, ["series_id", "ts"], "left")
+
+
+def load_duration_curve(demand: DataFrame) -> DataFrame:
+    """Hourly demand of each series and month in descending order, with exceedance.
+
+    ``rank`` 1 is the month's peak hour; ``exceedance_pct`` is the share of the
+    month's hours at or above that demand.  The window holds one series-month
+    (at most 744 rows).
+    """
+    from pyspark.sql import Window
+
+    d = demand.withColumn("month", F.date_format("ts", "yyyy-MM"))
+    w = Window.partitionBy("series_id", "month")
+    # Values equal to a micro-MW count as ties and are ordered by time.
+    ordered = w.orderBy(F.round("demand_mw", 6).desc(), F.col("ts").asc())
+    d = d.withColumns({"rank": F.row_number().over(ordered), "_n": F.count(F.lit(1)).over(w)})
+    return d.select("series_id", "month", "rank", "ts", "demand_mw",
+                    (100.0 * F.col("rank") / F.col("_n")).alias("exceedance_pct"))
+
+
+COOLING_BASE = 21.0
+HEATING_BASE = 18.0
+
+
+def weather_sensitivity(aligned: DataFrame) -> DataFrame:
+    """Per site, the least-squares slope of hourly demand on temperature above the cooling
+    base (21 C) and below the heating base (18 C), with the hours behind each slope."""
+    t = nan_to_null("temperature_2m")
+    hot, cold = t > COOLING_BASE, t < HEATING_BASE
+    return aligned.groupBy("site_id").agg(
+        F.regr_slope(F.when(hot, F.col("demand_mw")), F.when(hot, t)).alias("cooling_slope_mw_per_c"),
+        F.count_if(hot & F.col("demand_mw").isNotNull()).alias("cooling_hours"),
+        F.regr_slope(F.when(cold, F.col("demand_mw")), F.when(cold, t)).alias("heating_slope_mw_per_c"),
+        F.count_if(cold & F.col("demand_mw").isNotNull()).alias("heating_hours"),
+    )

@@ -417,3 +417,23 @@ def peak_weighted_loss(spark: SparkSession, data_dir: str, peak_weight: float =
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.model_comparison(_pairs(spark, data_dir), table(spark, data_dir, "submitted_forecasts"))
+
+
+# ---------------------------------------------------------------------------
+# Further summaries
+# ---------------------------------------------------------------------------
+
+
+def load_duration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load-duration curve of each series and month from the clean hourly demand."""
+    return summaries.load_duration_curve(demand_hourly(spark, data_dir))
+
+
+def forecast_bias_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bias and absolute error of submitted forecasts by lead time."""
+    return evaluate.forecast_bias_by_horizon(table(spark, data_dir, "submitted_forecasts"), demand_hourly(spark, data_dir))
+
+
+def weather_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand response to temperature per site, on the aligned hourly weather and demand."""
+    return summaries.weather_sensitivity(align.align_weather_demand(weather(spark, data_dir), demand_hourly(spark, data_dir)))

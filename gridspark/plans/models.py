@@ -64,7 +64,7 @@ def _fit_and_store_multivariate(spark, data_dir, windows, stats, name="multivari
     beta = models.fit_multivariate(windows, INPUT_LENGTH)
     store.save_model(spark, model_root(spark, data_dir), name, store.coefficient_frame(name, {"demand": beta}), stats,
                      {"kind": "multivariate", "input_length": INPUT_LENGTH, "output_length": OUTPUT_LENGTH,
-                      "weather_pool": models.WEATHER_INPUT_POOL, "target": "correction to the 24-row seasonal naive"})
+                      "weather_pool": models.DAY, "recent_hours": models.RECENT_HOURS, "target": "correction to the 24-row seasonal naive"})
     return beta
 
 

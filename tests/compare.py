@@ -75,7 +75,7 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, keys: list[st
     am = {key(r): r for r in a}
     em = {key(r): r for r in e}
     assert len(am) == len(a), "duplicate keys in result"
-    assert len(em) == len(e), "duplicate keys in reference"
+    assert len(em) == len(e), "duplicate keys in the reference statement"
     only_a = set(am) - set(em)
     only_e = set(em) - set(am)
     assert not only_a and not only_e, f"{len(only_a)} extra and {len(only_e)} missing keys, e.g. {list(only_a)[:2]} {list(only_e)[:2]}"

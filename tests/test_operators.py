@@ -1,4 +1,4 @@
-"""Hand-derived cases for the operators, on small rows built here (odd values included)."""
+"""Hand-derived cases for the operators, on small rows made up for the tests (odd values included)."""
 
 import datetime as dt
 import math
