@@ -19,6 +19,7 @@ from gridspark.functions.core import latest_per_key
 from gridspark.operators.evaluate import forecast_metrics
 from gridspark.sources import tables_io
 from gridspark.streaming.hourly_demand import hourly_from_points, latest_points
+from gridspark.session import cut_lineage
 from gridspark.streaming.sources import read_stream, state_dir, use_rocksdb_state
 
 
@@ -64,6 +65,8 @@ def run_forecast_accuracy_stream(spark: SparkSession, data_dir: str, root: str |
 
     def sink_for(points_path):
         def sink(batch: DataFrame, batch_id: int) -> None:
+            # The micro-batch is used twice: materialise it once in the shared checkpoint folder.
+            batch = cut_lineage(batch)
             _with_bucket(batch.withColumn("batch_id", F.lit(batch_id))).write.mode("append").partitionBy(
                 "_bucket").parquet(points_path)
             touched = batch.select("series_id").distinct()
