@@ -58,11 +58,6 @@ def first_arrival(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return latest_per_key(df, keys, order, smallest=True)
 
 
-def distinct_by(df: DataFrame, key: str) -> DataFrame:
-    """Rows that are equal in ``key`` are copies: keep one of each."""
-    return df.dropDuplicates([key])
-
-
 def trunc_long(c: str | Column) -> Column:
     """Truncate a double toward zero and return a BIGINT (null stays null)."""
     return F.when(col(c).isNotNull(), F.when(col(c) >= 0, F.floor(col(c))).otherwise(F.ceil(col(c)))).cast("bigint")

@@ -30,26 +30,6 @@ def null_ts_readings(readings: DataFrame) -> DataFrame:
     return readings.where(F.col("ts").isNull())
 
 
-def latest_readings(readings: DataFrame) -> DataFrame:
-    """One value per (series_id, ts): the latest arrival, ties to the larger reading_id.
-
-    Exact resends share a ``reading_id`` and are identical, so the same pick also
-    counts them once.  A null (or NaN) latest value removes the point.
-    """
-    r = readings.where(F.col("ts").isNotNull()).select(
-        "series_id", "ts", nan_to_null("demand_mw").alias("demand_mw"), "received_at", "reading_id"
-    )
-    picked = r.groupBy("series_id", "ts").agg(
-        F.max_by(F.col("demand_mw"), F.struct("received_at", "reading_id")).alias("demand_mw")
-    )
-    return picked.where(F.col("demand_mw").isNotNull())
-
-
-def hourly_means(points: DataFrame, keys: Sequence[str] = ("series_id",)) -> DataFrame:
-    """Mean value per key and left-closed hour."""
-    return points.groupBy(*keys, hour_start("ts").alias("ts")).agg(F.avg("demand_mw").alias("demand_mw"))
-
-
 def hourly_latest_means(readings: DataFrame) -> DataFrame:
     """Hourly mean of the latest value of each reading time, per series.
 

@@ -281,12 +281,8 @@ def grid_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.grid_constraints(weather_energy_mix(spark, data_dir))
 
 
-def _hourly_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mix.weather_energy_mix(weather_first_per_hour(spark, data_dir))
-
-
 def generation_mw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mix.generation_mw(demand_hourly(spark, data_dir), _hourly_mix(spark, data_dir))
+    return mix.generation_mw(demand_hourly(spark, data_dir), mix.hourly_mix(weather(spark, data_dir)))
 
 
 def explain_mix(spark: SparkSession, data_dir: str, water: float = mix.DEFAULT_WATER) -> DataFrame:
@@ -353,12 +349,12 @@ def forecast_savings(spark: SparkSession, data_dir: str, customer_type: str = "r
 
 
 def carbon_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return economics.carbon_impact(demand_hourly(spark, data_dir), _hourly_mix(spark, data_dir))
+    return economics.carbon_impact(demand_hourly(spark, data_dir), mix.hourly_mix(weather(spark, data_dir)))
 
 
 def renewable_benefit(spark: SparkSession, data_dir: str) -> DataFrame:
     d = demand_hourly(spark, data_dir).select("series_id", "ts", "demand_mw")
-    m = _hourly_mix(spark, data_dir).select(F.col("site_id").alias("series_id"), "ts", "solar", "wind", "hydro")
+    m = mix.hourly_mix(weather(spark, data_dir)).select(F.col("site_id").alias("series_id"), "ts", "solar", "wind", "hydro")
     return economics.renewable_benefit(d.join(m, ["series_id", "ts"], "inner"))
 
 

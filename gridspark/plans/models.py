@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspark.operators import align, evaluate, forecast, models, runs
-from gridspark.operators.ridge import solve, stack, sufficient_statistics
+from gridspark.operators.ridge import solve, sufficient_statistics
 from gridspark.plans.common import demand_hourly, latest_reading_date, table, weather, weather_first_per_hour
 from gridspark.session import cut_lineage, input_dir, output_path
 from gridspark.sources import exports, store

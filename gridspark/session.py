@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -86,11 +85,6 @@ def input_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     return output_path(spark, f"{job}-{STATE_VERSION}", digest)
 
 
-def fresh_path(spark: SparkSession, name: str) -> str:
-    """A new, unused path under the shared folder for one run of a job."""
-    return output_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder (survives executor loss)."""
     shared_dir(df.sparkSession)
