@@ -59,8 +59,10 @@ def first_arrival(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
 
 
 def trunc_long(c: str | Column) -> Column:
-    """Truncate a double toward zero and return a BIGINT (null stays null)."""
-    return F.when(col(c).isNotNull(), F.when(col(c) >= 0, F.floor(col(c))).otherwise(F.ceil(col(c)))).cast("bigint")
+    """Truncate a double toward zero and return a BIGINT (null, NaN and infinities give null)."""
+    x = col(c)
+    finite = x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+    return F.when(finite, F.when(x >= 0, F.floor(x)).otherwise(F.ceil(x))).cast("bigint")
 
 
 _SPLITTER = 134217729.0  # 2**27 + 1, splits a double into two 26-bit halves

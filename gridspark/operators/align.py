@@ -93,7 +93,7 @@ def seasonal_estimate_columns(month, base_temp, temp_range, base_humidity, base_
 
 def seasonal_weather_estimate(sites: DataFrame, start, end) -> DataFrame:
     """Daily weather per site over start..end estimated from its profile and the month."""
-    days = sites.select("site_id", *[F.coalesce(F.col(k), F.lit(v)).alias(k) for k, v in PROFILE_DEFAULTS.items()],
+    days = sites.select("site_id", *[F.coalesce(nan_to_null(k), F.lit(v)).alias(k) for k, v in PROFILE_DEFAULTS.items()],
                         F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("date"))
     cols = seasonal_estimate_columns(F.month("date"), F.col("base_temp"), F.col("temp_range"),
                                      F.col("base_humidity"), F.col("base_wind"))

@@ -290,7 +290,8 @@ def disaggregate_monthly(monthly: DataFrame, shape: Sequence[float] | None = Non
 # ---------------------------------------------------------------------------
 
 def enrich_locations(sites: DataFrame) -> DataFrame:
-    """Coordinate validity and the nominal UTC offset from longitude."""
+    """Coordinate validity and the nominal UTC offset from longitude (NaN counts as missing)."""
+    sites = sites.withColumns({"lat": nan_to_null("lat"), "lon": nan_to_null("lon")})
     valid = F.coalesce(F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180), F.lit(False))
     offset = F.bround(F.col("lon") / 15.0, 0).cast("int")
     return sites.select(

@@ -35,9 +35,10 @@ def heuristic_forecast(demand: DataFrame, sites: DataFrame, as_of, days: int = 3
     not statistical intervals.
     """
     b = recent_mean(demand, as_of)
-    prof = sites.where(F.col("temp_coef").isNotNull() & F.col("humid_coef").isNotNull() & F.col("wind_coef").isNotNull())
-    prof = prof.select(F.col("site_id").alias("series_id"), "temp_coef", "humid_coef", "wind_coef",
-                       *[F.coalesce(F.col(k), F.lit(v)).alias(k) for k, v in PROFILE_DEFAULTS.items()])
+    prof = sites.select("site_id", *[nan_to_null(c).alias(c) for c in ("temp_coef", "humid_coef", "wind_coef")],
+                        *[F.coalesce(nan_to_null(k), F.lit(v)).alias(k) for k, v in PROFILE_DEFAULTS.items()])
+    prof = prof.where(F.col("temp_coef").isNotNull() & F.col("humid_coef").isNotNull() & F.col("wind_coef").isNotNull())
+    prof = prof.withColumnRenamed("site_id", "series_id")
     j = b.join(prof, "series_id", "inner")
     j = j.select("*", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("i"))
     j = j.withColumn("date", F.date_add(F.lit(as_of).cast("date"), F.col("i") + 1))

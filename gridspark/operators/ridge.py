@@ -83,6 +83,7 @@ def sse(stats: tuple, beta: np.ndarray, idx: np.ndarray | None = None) -> float:
 LAMBDA_GRID = [0.1, 1.0, 10.0, 100.0, 1_000.0, 10_000.0, 100_000.0]
 
 
+
 def select_and_solve(fit: tuple, val: tuple | None, idx: np.ndarray | None = None,
                      grid=LAMBDA_GRID, tolerance: float = 0.01) -> tuple[np.ndarray, float]:
     """Ridge coefficients with the penalty chosen on validation statistics.

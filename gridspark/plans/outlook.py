@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridspark.operators import advice, align, evaluate, forecast, mix, runs, summaries
+from gridspark.functions.core import nan_to_null
 from gridspark.plans.common import demand_hourly, latest_reading_date, scalar, table, weather
 from gridspark.session import output_path
 from gridspark.sources import payloads
@@ -77,7 +78,7 @@ def horizon_weather(spark: SparkSession, data_dir: str, as_of=None, days: int =
     fcr = fc.select("payload_id", "day_index", *[F.col(c).alias(f"_f_{c}") for c in
                                                    ("temperature", "humidity", "wind_speed", "weather_condition")])
     j = grid.join(fcr, ["payload_id", "day_index"], "left")
-    prof = sites.select("site_id", *[F.coalesce(F.col(k), F.lit(v)).alias(f"_{k}") for k, v in align.PROFILE_DEFAULTS.items()])
+    prof = sites.select("site_id", *[F.coalesce(nan_to_null(k), F.lit(v)).alias(f"_{k}") for k, v in align.PROFILE_DEFAULTS.items()])
     j = j.join(prof, "site_id", "left")
     est = align.seasonal_estimate_columns(F.month("date"), F.col("_base_temp"), F.col("_temp_range"),
                                           F.col("_base_humidity"), F.col("_base_wind"))

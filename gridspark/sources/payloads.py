@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridspark.functions.core import latest_per_key, round_half_even
+from gridspark.functions.core import latest_per_key, nan_to_null, round_half_even
 from gridspark.functions.weather import weather_condition
 from gridspark.operators.align import PROFILE_DEFAULTS
 
@@ -126,7 +126,7 @@ def generation_ingest(payloads: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def _profile(sites: DataFrame) -> DataFrame:
-    return sites.select("site_id", *[F.coalesce(F.col(k), F.lit(v)).alias(f"_{k}") for k, v in PROFILE_DEFAULTS.items()
+    return sites.select("site_id", *[F.coalesce(nan_to_null(k), F.lit(v)).alias(f"_{k}") for k, v in PROFILE_DEFAULTS.items()
                                      if k != "temp_range"])
 
 
@@ -180,7 +180,8 @@ def weather_forecast_ingest(payloads: DataFrame, sites: DataFrame) -> DataFrame:
     v = at("wind_speed_10m_max", "_base_wind")
     cols = rounded_weather(t, rh, v)
     days = with_days.select("payload_id", "site_id", k.cast("int").alias("day_index"),
-                            F.to_date("_time").alias("date"), *[c.alias(n) for n, c in cols.items()])
+                            F.try_to_timestamp("_time", F.lit("yyyy-MM-dd")).cast("date").alias("date"),
+                            *[c.alias(n) for n, c in cols.items()])
     no_days = p.where(F.coalesce(F.size(times), F.lit(0)) == 0).select("payload_id", "request_start")
     current = current_weather_ingest(payloads, sites).join(no_days, "payload_id")
     repeated = current.select("payload_id", "site_id", F.explode(F.sequence(F.lit(0), F.lit(6))).alias("day_index"),

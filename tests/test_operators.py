@@ -254,3 +254,18 @@ def test_round_half_even_matches_python(spark):
         got = [r[0] for r in df.select(round_half_even("x", d)).collect()]
         assert got == [round(v, d) for v in vals]
     assert math.isnan(spark.range(1).select(round_half_even(F.lit(float("nan")), 2)).first()[0])
+
+
+def test_nan_profile_values_count_as_missing(spark):
+    nan = float("nan")
+    s = spark.createDataFrame([("a", nan, nan)], "site_id STRING, lat DOUBLE, lon DOUBLE")
+    r = clean.enrich_locations(s).first()
+    assert (r["is_valid"], r["utc_offset_hours"], r["timezone"]) == (False, None, None)
+    demand = spark.createDataFrame([(sid, dt.datetime(2024, 3, 4, k), 5000.0) for sid in ("A", "B") for k in range(8)],
+                                   "series_id STRING, ts TIMESTAMP_NTZ, demand_mw DOUBLE")
+    sites = spark.createDataFrame([("A", nan, 10.0, 20.0, 30.0, 5.0, 70.0, 10.0), ("B", 100.0, 10.0, 20.0, nan, nan, nan, nan)],
+                                  "site_id STRING, temp_coef DOUBLE, humid_coef DOUBLE, wind_coef DOUBLE, base_temp DOUBLE, "
+                                  "temp_range DOUBLE, base_humidity DOUBLE, base_wind DOUBLE")
+    out = forecast.heuristic_forecast(demand, sites, dt.date(2024, 3, 4), 2).collect()
+    assert {r["series_id"] for r in out} == {"B"}
+    assert out[0]["temperature"] == 25.0 and out[0]["humidity"] == 55 and out[0]["wind_speed"] == 10.0
