@@ -159,17 +159,18 @@ def validation_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     betas = _fit_and_store_multiscale(spark, data_dir, windows, stats)
     val = _scaled_scores(windows, betas, "val")
     e = F.col("actual_mw") - F.col("predicted_mw")
+    model = F.lit("multiscale").alias("model")
     per_step = val.groupBy("step").agg(F.sum(e * e).alias("sse"), (F.var_pop("actual_mw") * F.count(F.lit(1))).alias("sst"))
-    r2 = per_step.select(F.avg(F.when(F.col("sst") > 0, 1 - F.col("sse") / F.col("sst"))).alias("r2"))
-    overall = val.agg(F.count(F.lit(1)).alias("n"), F.avg(e * e).alias("mse"), F.avg(F.abs(e)).alias("mae"),
-                      F.sqrt(F.avg(e * e)).alias("rmse"),
-                      (100 * F.avg(F.abs(e) / F.greatest(F.abs("actual_mw"), F.lit(evaluate.EPS_Y)))).alias("mape"))
+    r2 = per_step.groupBy(model).agg(F.avg(F.when(F.col("sst") > 0, 1 - F.col("sse") / F.col("sst"))).alias("r2"))
+    overall = val.groupBy(model).agg(F.count(F.lit(1)).alias("n"), F.avg(e * e).alias("mse"), F.avg(F.abs(e)).alias("mae"),
+                                     F.sqrt(F.avg(e * e)).alias("rmse"),
+                                     (100 * F.avg(F.abs(e) / F.greatest(F.abs("actual_mw"), F.lit(evaluate.EPS_Y)))).alias("mape"))
     train = windows.where(F.col("fit")).withColumns({"_mean": F.lit(0.0), "_scale": F.lit(1.0)})
     tr = models.score_multiscale(train, betas, INPUT_LENGTH, OUTPUT_LENGTH)
     te = F.abs(F.col("actual_mw") - F.col("predicted_mw"))
-    huber = tr.agg(F.avg(F.when(te <= 1, 0.5 * te * te).otherwise(te - 0.5)).alias("train_huber"))
-    return overall.crossJoin(r2).crossJoin(huber).select(F.lit("multiscale").alias("model"), "n", "mse", "mae", "rmse",
-                                                          "mape", "r2", "train_huber")
+    huber = tr.groupBy(model).agg(F.avg(F.when(te <= 1, 0.5 * te * te).otherwise(te - 0.5)).alias("train_huber"))
+    return overall.join(r2, "model", "left").join(huber, "model", "left").select(
+        "model", "n", "mse", "mae", "rmse", "mape", "r2", "train_huber")
 
 
 def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
