@@ -34,3 +34,35 @@ def test_mix_shares_total_one_hundred(spark, obs, water):
         assert abs(total - 100.0) <= 0.021
         assert abs(r["renewable"] - (r["solar"] + r["wind"] + r["hydro"])) <= 0.021
         assert min(r["solar"], r["wind"], r["hydro"], r["thermal"]) >= 0
+
+
+WEATHER_DDL = ("obs_id BIGINT, site_id STRING, ts TIMESTAMP_NTZ, temperature_2m DOUBLE, relative_humidity DOUBLE, "
+               "wind_speed_10m DOUBLE, wind_speed_50m DOUBLE, solar_radiation DOUBLE, cloud_cover DOUBLE, "
+               "precipitation DOUBLE, surface_pressure DOUBLE")
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 200), st.one_of(st.none(), st.floats(-50, 50))), min_size=1, max_size=25))
+def test_fill_missing_is_idempotent(spark, points):
+    rows = [(i, "S", dt.datetime(2024, 1, 1) + dt.timedelta(hours=h), v, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0)
+            for i, (h, v) in enumerate(points)]
+    w = spark.createDataFrame(rows, WEATHER_DDL)
+    once = clean.fill_missing(w).drop("filled_count")
+    twice = clean.fill_missing(once).drop("filled_count")
+    a = sorted(map(tuple, once.collect()))
+    b = sorted(map(tuple, twice.collect()))
+    assert a == b
+
+
+@SETTINGS
+@given(st.dictionaries(st.sampled_from(["A", "B", "C"]), st.integers(1, 120), min_size=1))
+def test_splits_are_ordered_disjoint_and_complete(spark, sizes):
+    from gridspark.operators import windows
+
+    rows = [(k, dt.datetime(2024, 1, 1) + dt.timedelta(hours=h)) for k, n in sizes.items() for h in range(n)]
+    out = windows.chronological_split(spark.createDataFrame(rows, "series_id STRING, ts TIMESTAMP_NTZ")).toPandas()
+    assert len(out) == len(rows)
+    order = {"train": 0, "val": 1, "test": 2}
+    for _, g in out.sort_values("ts").groupby("series_id"):
+        ranks = [order[s] for s in g["split"]]
+        assert ranks == sorted(ranks)
