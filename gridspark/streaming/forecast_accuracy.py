@@ -30,6 +30,8 @@ def latest_forecasts(forecasts: DataFrame) -> DataFrame:
 
 
 BUCKETS = 64
+METRICS_SCHEMA = ("series_id STRING, model STRING, n BIGINT, mae DOUBLE, rmse DOUBLE, mape DOUBLE, smape DOUBLE, "
+                  "mae_pct DOUBLE, r2 DOUBLE, simple_accuracy DOUBLE, accuracy DOUBLE")
 
 
 def _with_bucket(df: DataFrame) -> DataFrame:
@@ -67,6 +69,8 @@ def run_forecast_accuracy_stream(spark: SparkSession, data_dir: str, root: str |
         def sink(batch: DataFrame, batch_id: int) -> None:
             # The micro-batch is used twice: materialise it once in the shared checkpoint folder.
             batch = cut_lineage(batch)
+            if batch.isEmpty():
+                return
             _with_bucket(batch.withColumn("batch_id", F.lit(batch_id))).write.mode("append").partitionBy(
                 "_bucket").parquet(points_path)
             touched = batch.select("series_id").distinct()
@@ -90,4 +94,4 @@ def run_forecast_accuracy_stream(spark: SparkSession, data_dir: str, root: str |
 def forecast_accuracy_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (series, model) forecast metrics after both streams have fully arrived."""
     path = run_forecast_accuracy_stream(spark, data_dir)
-    return tables_io.read_table_without_buckets(spark, path)
+    return tables_io.read_table_without_buckets(spark, path, METRICS_SCHEMA)
