@@ -133,8 +133,6 @@ def _fit_stats(windows: DataFrame, design, cols: Sequence[str]):
     stats = sufficient_statistics(rows, design, "group")
     fit = {g.split("|", 1)[1]: v for g, v in stats.items() if g.startswith("fit|")}
     val = {g.split("|", 1)[1]: v for g, v in stats.items() if g.startswith("tune|")}
-    if not fit:
-        raise ValueError("no training windows: every site is too short or too gappy for the window length")
     return fit, val
 
 
@@ -155,6 +153,11 @@ def fit_multiscale(windows: DataFrame, input_length: int = 168, pools: Sequence[
     return {g: {k: select_and_solve(st, val.get(g), idx)[0] for k, idx in blocks.items()} for g, st in fit.items()}
 
 
+def _zero_scales(input_length: int, output_length: int, pools: Sequence[int]) -> dict[int, np.ndarray]:
+    """No learned correction: every scale forecasts the seasonal-naive values."""
+    return {k: np.zeros((len(idx), output_length)) for k, idx in scale_blocks(input_length, pools).items()}
+
+
 def _unscale(v, pdf):
     return v * pdf["_scale"].to_numpy()[:, None] + pdf["_mean"].to_numpy()[:, None]
 
@@ -172,7 +175,8 @@ def score_multiscale(windows: DataFrame, betas: dict[str, dict[int, np.ndarray]]
                 continue
             out = []
             for g, part in pdf.groupby("group", sort=False):
-                b = betas[g]
+                # A group without training windows keeps the seasonal-naive forecast.
+                b = betas.get(g) or _zero_scales(input_length, output_length, pools)
                 x = np.clip(stack(part[x_col], input_length), -CLIP, CLIP)
                 xd = multiscale_design(x, pools)
                 naive = seasonal_naive(x, output_length)
@@ -203,14 +207,19 @@ def score_multiscale(windows: DataFrame, betas: dict[str, dict[int, np.ndarray]]
 # Multivariate forecaster
 # ---------------------------------------------------------------------------
 
-def fit_multivariate(windows: DataFrame, input_length: int = 168) -> np.ndarray:
-    """One ridge map from demand and weather histories to the correction of the seasonal-naive forecast."""
+def fit_multivariate(windows: DataFrame, input_length: int = 168, output_length: int = 24) -> np.ndarray:
+    """One ridge map from demand and weather histories to the correction of the seasonal-naive forecast.
+
+    Without training windows the correction is zero (the seasonal-naive forecast).
+    """
     def design(part):
         y = stack(part["y"], len(part["y"].iloc[0]))
         naive = seasonal_naive(np.clip(stack(part["x_demand"], input_length), -CLIP, CLIP), y.shape[1])
         return multivariate_design(part, input_length), np.clip(y - naive, -CLIP, CLIP)
 
     fit, val = _fit_stats(windows, design, [*SCALED_INPUTS, "y"])
+    if not fit:
+        return np.zeros((1 + len(multivariate_feature_variables(input_length)), output_length))
     (g, st), = fit.items()
     return select_and_solve(st, val.get(g))[0]
 
@@ -240,8 +249,8 @@ def driver_importance(beta: np.ndarray, input_length: int = 168) -> pd.DataFrame
     mass = {v: 0.0 for v in VARIABLES}
     for i, v in enumerate(names, start=1):
         mass[v] += float(np.abs(beta[i]).sum())
-    total = sum(mass.values()) or 1.0
-    rows = [{"variable": v, "importance": m / total} for v, m in mass.items()]
+    total = sum(mass.values())
+    rows = [{"variable": v, "importance": m / total if total > 0 else 1.0 / len(mass)} for v, m in mass.items()]
     order = sorted(range(len(rows)), key=lambda i: (-rows[i]["importance"], i))
     for r, i in enumerate(order, start=1):
         rows[i]["rank"] = r

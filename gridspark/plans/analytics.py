@@ -219,11 +219,11 @@ def seasonal_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The per-site quality table, written to ``out_dir`` (default: the shared folder) and read back."""
-    from gridspark.session import output_path
+    from gridspark.session import input_dir
 
     readings = table(spark, data_dir, "demand_readings")
     report = quality.quality_report(weather(spark, data_dir), readings, demand_hourly(spark, data_dir))
-    path = out_dir or output_path(spark, "tables", "quality_report")
+    path = out_dir or input_dir(spark, "quality_report", data_dir)
     report.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

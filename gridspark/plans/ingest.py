@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from gridspark.operators import align, clean, evaluate, features, windows
 from gridspark.plans.common import demand_hourly, latest_weather_time, scalar, table, weather
-from gridspark.session import cut_lineage, input_dir, output_path
+from gridspark.session import cut_lineage, input_dir
 from gridspark.sources import exports, payloads, readings, tables_io
 
 
 def demand_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the clean hourly demand table (and the null-ts quarantine); return it read back."""
-    out_dir = out_dir or output_path(spark, "tables", "demand")
+    out_dir = out_dir or input_dir(spark, "demand", data_dir)
     paths = readings.write_clean_hourly(spark, data_dir, out_dir)
     return readings.read_clean_hourly(spark, paths["hourly"])
 
@@ -62,7 +62,7 @@ def weather_forecast_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_hourly_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean hourly demand as CSV with a header; returns the folder read back."""
-    path = out_dir or output_path(spark, "exports", "hourly_csv")
+    path = out_dir or input_dir(spark, "export_hourly_csv", data_dir)
     exports.export_csv(demand_hourly(spark, data_dir), path)
     return exports.read_csv(spark, path, readings.HOURLY_SCHEMA)
 
@@ -73,7 +73,7 @@ METRICS_SCHEMA = ("series_id STRING, model STRING, n BIGINT, mae DOUBLE, rmse DO
 
 def export_metrics_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Forecast metrics as JSON lines; returns the folder read back."""
-    path = out_dir or output_path(spark, "exports", "metrics_json")
+    path = out_dir or input_dir(spark, "export_metrics_json", data_dir)
     pairs = evaluate.forecast_pairs(table(spark, data_dir, "submitted_forecasts"), demand_hourly(spark, data_dir))
     exports.export_json(evaluate.forecast_metrics(pairs), path)
     return exports.read_json(spark, path, METRICS_SCHEMA)
@@ -99,7 +99,7 @@ def regional_hourly_dataset(spark: SparkSession, data_dir: str, start=None, end=
         "entity_code", "ts", "temperature_2m", "relative_humidity", "wind_speed_10m")
     out = hourly.join(wx, ["entity_code", "ts"], "inner").na.drop()
     out = out.dropDuplicates(["entity_code", "ts"])
-    path = out_dir or output_path(spark, "tables", "regional_hourly")
+    path = out_dir or input_dir(spark, "regional_hourly", data_dir)
     out.write.mode("overwrite").parquet(path)
     result = spark.read.parquet(path)
     if result.limit(1).count() == 0:
@@ -176,7 +176,7 @@ def training_table(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     demand = demand_hourly(spark, data_dir)
     raw = table(spark, data_dir, "demand_readings")
     report = quality.quality_report(table(spark, data_dir, "site_weather"), raw, demand)
-    path = out_dir or output_path(spark, "tables", "training_quality")
+    path = out_dir or input_dir(spark, "training_quality", data_dir)
     report.write.mode("overwrite").parquet(path)
     w = daily.drop("payload_id", "temperature_max", "temperature_min")
     d = demand.select(F.col("series_id").alias("site_id"), "ts", "demand_mw")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from gridspark.operators import align, evaluate, forecast, models, runs
 from gridspark.operators.ridge import solve, sufficient_statistics
 from gridspark.plans.common import demand_hourly, latest_reading_date, table, weather, weather_first_per_hour
-from gridspark.session import cut_lineage, input_dir, output_path
+from gridspark.session import cut_lineage, input_dir
 from gridspark.sources import exports, store
 
 INPUT_LENGTH = 168
@@ -248,7 +250,7 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(F.lit("ensemble").alias("model"), F.col("blend").alias("p")))).alias("m"))
     pairs = long.select(F.col("site_id").alias("series_id"), "m.model", F.col("actual_mw").alias("y"), F.col("m.p").alias("p"))
     metrics = evaluate.forecast_metrics(pairs).withColumn("ensemble_weight", F.lit(weight))
-    path = output_path(spark, "models", "metrics_json")
+    path = os.path.join(model_root(spark, data_dir), "metrics_json")
     exports.export_json(metrics, path)
     return spark.read.json(path, schema=metrics.schema)
 
@@ -280,7 +282,7 @@ def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     aligned = align.align_weather_demand(weather(spark, data_dir), demand_hourly(spark, data_dir))
     scaled, stats = forecast.scale_features(aligned)
-    stats.write.mode("overwrite").parquet(output_path(spark, "models", "scalers"))
+    stats.write.mode("overwrite").parquet(os.path.join(model_root(spark, data_dir), "scalers"))
     return scaled.select("site_id", "ts", "split", *forecast.SCALED_COLUMNS)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridspark.operators import advice, align, evaluate, forecast, mix, runs, summaries
 from gridspark.functions.core import nan_to_null
 from gridspark.plans.common import demand_hourly, latest_reading_date, scalar, table, weather
-from gridspark.session import output_path
+from gridspark.session import input_dir
 from gridspark.sources import payloads
 
 
@@ -48,7 +48,7 @@ def seven_day_outlook(spark: SparkSession, data_dir: str, as_of=None, out_dir: s
     as_of = as_of or latest_reading_date(spark, data_dir)
     fc = forecast.heuristic_forecast(demand_hourly(spark, data_dir), table(spark, data_dir, "grid_sites"), as_of, 7)
     out = advice.with_best_source(fc).drop("ranking")
-    path = out_dir or output_path(spark, "tables", "seven_day_outlook")
+    path = out_dir or input_dir(spark, "seven_day_outlook", data_dir)
     (out.withColumn("as_of", F.lit(as_of).cast("date")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(path))
     written = spark.read.parquet(path).where(F.col("as_of") == F.lit(as_of).cast("date")).drop("as_of")

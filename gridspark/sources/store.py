@@ -29,6 +29,10 @@ def coefficient_frame(model: str, betas: dict) -> pd.DataFrame:
                 "step": np.tile(np.arange(1, q + 1, dtype="int32"), p),
                 "coef": beta.ravel().astype(float),
             }))
+    if not parts:
+        return pd.DataFrame({"model": pd.Series(dtype=str), "group": pd.Series(dtype=str), "scale": pd.Series(dtype="int32"),
+                             "feature_index": pd.Series(dtype="int32"), "step": pd.Series(dtype="int32"),
+                             "coef": pd.Series(dtype=float)})
     return pd.concat(parts, ignore_index=True)
 
 
