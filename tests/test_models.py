@@ -56,8 +56,8 @@ def test_multiscale_beats_seasonal_naive_and_is_finite(spark, aligned):
     assert np.isfinite(scored.predicted_mw).all()
     mape = 100 * np.mean(np.abs(scored.actual_mw - scored.predicted_mw) / np.abs(scored.actual_mw))
     raw = test.select("x_demand", "y", "_mean", "_scale").toPandas()
-    raw["x_demand"] = [np.asarray(x) * s + m for x, s, m in zip(raw.x_demand, raw._scale, raw._mean)]
-    raw["y"] = [np.asarray(y) * s + m for y, s, m in zip(raw.y, raw._scale, raw._mean)]
+    raw["x_demand"] = [np.asarray(x) * s + m for x, s, m in zip(raw.x_demand, raw["_scale"], raw["_mean"])]
+    raw["y"] = [np.asarray(y) * s + m for y, s, m in zip(raw.y, raw["_scale"], raw["_mean"])]
     assert mape < _naive_mape(raw)
 
 
@@ -110,3 +110,17 @@ def test_sufficient_statistics_match_numpy(spark):
     assert np.allclose(xtx, x.T @ x) and np.allclose(xty, x.T @ y) and math.isclose(yty, float((y * y).sum()))
     beta, lam = select_and_solve((n, xtx, xty, yty), None, grid=[1e-9])
     assert np.allclose(beta, np.linalg.lstsq(x, y, rcond=None)[0], atol=1e-6)
+
+
+def test_without_training_windows_the_forecast_is_seasonal_naive(spark):
+    short = spark.createDataFrame(_series("A", 3)[:200], SCHEMA)
+    windows, _ = models.prepared_windows(short)
+    assert windows.where(F.col("fit")).count() == 0
+    betas = models.fit_multiscale(windows)
+    test = windows.where(F.col("split") == "test")
+    scored = models.score_multiscale(test, betas).toPandas()
+    raw = test.select("origin", "x_demand", F.col("_mean").alias("mu"), F.col("_scale").alias("sc")).toPandas()
+    for r in raw.itertuples():
+        x = np.asarray(r.x_demand) * r.sc + r.mu
+        got = scored[scored.origin == r.origin].sort_values("step").predicted_mw.to_numpy()
+        assert np.allclose(got, x[-24:])
