@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridspark.llm.arrow import map_rows
-from gridspark.llm.tokens import WordEncoder
+from gridspark.llm.tokens import word_encoder
 from gridspark.session import cut_lineage
 
 SALTS = 64
@@ -144,7 +144,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, with
     """
 
     def cut(batches: Iterator[dict]) -> Iterator[tuple]:
-        encoder, end = WordEncoder(tokenizer), np.uint32(end_id).tobytes()
+        encoder, end = word_encoder(tokenizer), np.uint32(end_id).tobytes()
         for batch in batches:
             for doc_id, encoded in zip(batch["doc_id"], encoder.encode(batch["text"]), strict=True):
                 ids = encoded + end

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspark.llm import decontamination, language, lm_scores, packing, quality, secrets, simhash, token_shards, url_rules
+from gridspark.llm import decontamination, language, lm_scores, packing, quality, repeats, secrets, simhash, token_shards, url_rules
 from gridspark.llm.tokens import read_tokenizer
 from gridspark.session import output_path
 
@@ -60,6 +60,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicates(_table(spark, data_dir, "documents"), words_per_shingle=4, distance=4)
 
 
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every passage of 200 bytes or more that occurs again in any document; report per document."""
+    return repeats.remove_repeats(_table(spark, data_dir, "documents"), with_text=False)
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the secrets in all documents."""
     return secrets.find_secrets(_table(spark, data_dir, "documents"))

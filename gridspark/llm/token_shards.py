@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridspark.llm.arrow import map_rows
-from gridspark.llm.tokens import WordEncoder
+from gridspark.llm.tokens import word_encoder
 
 MAGIC = b"GTOKENS1"
 HEADER = "<8sQQ"
@@ -54,7 +54,7 @@ def train_dictionary(docs: DataFrame, tokenizer: str, end_id: int) -> bytes:
     """
     short = docs.where(F.length("text").between(1, DICTIONARY_TEXT)).select("text", F.xxhash64("text").alias("pick"))
     sample = [r.text for r in short.orderBy("pick", "text").limit(DICTIONARY_DOCUMENTS).collect()]
-    encoder = WordEncoder(tokenizer)
+    encoder = word_encoder(tokenizer)
     width = 2 if max(encoder.vocabulary_size - 1, end_id) < 2**16 else 4
     arrays = [_narrow(ids, end_id, width) for ids in encoder.encode(sample)]
     try:
@@ -81,7 +81,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Dat
     _open(path)[0].create_dir(f"{_open(path)[1]}/shards", recursive=True)
 
     def write(batches: Iterator[dict]) -> Iterator[tuple]:
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         width = 2 if max(encoder.vocabulary_size - 1, end_id) < 2**16 else 4
         compressor = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary)) if dictionary else zstandard.ZstdCompressor(level=3)
         name = f"{path}/shards/{uuid.uuid4().hex}.tok"

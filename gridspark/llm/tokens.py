@@ -1,11 +1,13 @@
-"""Fast exact encoding with BPE tokenizer files: each distinct word is encoded once per task."""
+"""Fast exact encoding with BPE tokenizer files: each distinct word is encoded once per worker."""
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterable
+from functools import lru_cache
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 300_000
 # A token may start with white space but never holds a character followed by white space, so a text
 # can be cut before every run of white space.  The cut only uses these four characters ...
 _WORD = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
@@ -23,6 +25,8 @@ class WordEncoder:
 
     def __init__(self, definition: str) -> None:
         """``definition``: the content of a tokenizer file (see ``read_tokenizer``)."""
+        # Spark runs a task per core, so the library's own threads only cost memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
@@ -55,6 +59,12 @@ class WordEncoder:
             yield b"".join(map(known.__getitem__, words))
 
 
+@lru_cache(maxsize=2)
+def word_encoder(definition: str) -> WordEncoder:
+    """The encoder of this process; later tasks of a worker find the words of earlier ones."""
+    return WordEncoder(definition)
+
+
 def read_tokenizer(path: str) -> str:
     """The content of a tokenizer file, which tasks receive with their code."""
     with open(path, encoding="utf-8") as file:
