@@ -3,7 +3,7 @@
 Two fingerprints within ``distance`` bits agree, up to one bit, in at least one of
 ``distance // 2 + 1`` segments.  So every fingerprint is indexed under each of its segments with
 each single bit left out, an equality join finds all pairs that share such a signature, and the join
-itself checks the exact distance.  No pair within the distance is missed.
+itself checks the exact distance.  No pair within the distance is missed, and each is found once.
 """
 
 from __future__ import annotations
@@ -55,21 +55,43 @@ def fingerprints(docs: DataFrame, words_per_shingle: int = 4) -> DataFrame:
     return map_rows(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text")), run, "doc_id long, fingerprint long")
 
 
+def _segments(distance: int) -> list[tuple[int, int]]:
+    """First bit and end of each segment."""
+    count = distance // 2 + 1
+    return [(64 * k // count, 64 * (k + 1) // count) for k in range(count)]
+
+
+def _mask(start: int, end: int, without: int | None = None) -> Column:
+    """The bits from ``start`` up to ``end`` as a long."""
+    bits = (1 << end) - (1 << start) - (0 if without is None else 1 << without)
+    return F.lit(bits - (1 << 64 if bits >> 63 else 0)).cast("long")
+
+
 def _signatures(distance: int) -> Column:
     """For each of the 64 bits: the bit's segment without that bit."""
-    segments = distance // 2 + 1
-    edges = [64 * k // segments for k in range(segments + 1)]
-    masks = [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:], strict=False) for _ in range(a, b)]
-    signed = [(m & ~(1 << bit)) - (1 << 64 if (m & ~(1 << bit)) >> 63 else 0) for bit, m in enumerate(masks)]
-    return F.array(*[F.col("fingerprint").bitwiseAND(F.lit(m).cast("long")) for m in signed])
+    return F.array(*[F.col("fingerprint").bitwiseAND(_mask(a, b, bit)) for a, b in _segments(distance) for bit in range(a, b)])
+
+
+def _first_match(bit: Column, differing: Column, distance: int) -> Column:
+    """Whether a pair shares no signature of a lower bit than this one, so that it is found once.
+
+    Earlier segments must differ in two bits or more; in its own segment the pair differs in just
+    this bit, or nowhere and this is the segment's first bit.
+    """
+    found = F.lit(True)
+    for a, b in _segments(distance):
+        here = differing.bitwiseAND(_mask(a, b))
+        found &= F.when(bit >= b, F.bit_count(here) > 1).when(bit > a, here != 0).otherwise(True)
+    return found
 
 
 def links(prints: DataFrame, distance: int = 4) -> DataFrame:
     """All pairs (a < b) of different fingerprints that differ in at most ``distance`` bits."""
     variants = prints.select("fingerprint").distinct().select("fingerprint", F.posexplode(_signatures(distance)).alias("bit", "rest"))
     a, b = (variants.withColumnRenamed("fingerprint", x) for x in "ab")
-    near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)
-    return a.join(b.withColumnsRenamed({"bit": "bit_b", "rest": "rest_b"}), (F.col("bit") == F.col("bit_b")) & (F.col("rest") == F.col("rest_b")) & near).select("a", "b").distinct()
+    differing = F.col("a").bitwiseXOR(F.col("b"))
+    near = (F.col("a") < F.col("b")) & (F.bit_count(differing) <= distance) & _first_match(F.col("bit"), differing, distance)
+    return a.join(b.withColumnsRenamed({"bit": "bit_b", "rest": "rest_b"}), (F.col("bit") == F.col("bit_b")) & (F.col("rest") == F.col("rest_b")) & near).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, words_per_shingle: int = 4, distance: int = 4) -> DataFrame:
