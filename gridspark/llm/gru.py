@@ -53,9 +53,12 @@ class Gru:
         scores -= scores.max(-1, keepdims=True)
         return scores - np.log(np.exp(scores).sum(-1, keepdims=True))
 
-    def train(self, stream: np.ndarray, rate: float) -> None:
-        """One pass of truncated backpropagation through time over a stream of whole documents."""
-        lanes = min(LANES, max(1, len(stream) // WINDOW))
+    def train(self, stream: np.ndarray, rate: float, lanes: int = LANES) -> None:
+        """One pass of truncated backpropagation through time over a stream of whole documents.
+
+        The stream is read in ``lanes`` side by side, fewer if it is short.
+        """
+        lanes = min(lanes, max(1, len(stream) // (32 * WINDOW)))
         steps = len(stream) // lanes
         # What is left over after an even split goes to a lane of its own.
         parts = [stream[: lanes * steps].reshape(lanes, steps).T]

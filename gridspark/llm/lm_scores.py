@@ -130,9 +130,9 @@ def train_network(training: DataFrame, vocabulary: Vocabulary) -> Gru:
     short = training.where(F.length("text").between(1, START_LENGTH)).select("text", F.xxhash64("text").alias("pick"))
     sample = [bytes(r.text) for r in short.orderBy("pick", "text").limit(START_DOCUMENTS).collect()]
     network = Gru(CLASSES, OWN_CLASS)
-    for rate in (0.01, 0.01, 0.005):
+    for rate in (0.01, 0.01, 0.005, 0.002):
         for stream in _streams(iter(sample), vocabulary):
-            network.train(stream, rate)
+            network.train(stream, rate, lanes=64)
     shared, start = spark.sparkContext.broadcast(vocabulary), network.weights
 
     def train(batches: Iterator[dict]) -> Iterator[tuple]:
