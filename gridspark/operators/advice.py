@@ -10,15 +10,6 @@ from gridspark.functions.core import hours_between, nan_to_null, round_half_even
 # Supply sources in tie-break order.
 SOURCES = ["Solar", "Wind", "Hydro", "Thermal", "Nuclear"]
 
-# Why each source wins a day.
-SOURCE_REASONS = {
-    "Solar": "clear skies favour solar output",
-    "Wind": "strong winds favour wind generation",
-    "Hydro": "wet conditions favour hydro",
-    "Thermal": "high demand calls for dispatchable thermal capacity",
-    "Nuclear": "high, steady demand suits baseload nuclear",
-}
-
 
 def _clamp(c):
     return F.least(F.lit(100.0), F.greatest(F.lit(0.0), c))

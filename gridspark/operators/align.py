@@ -70,7 +70,7 @@ def weighted_weather(sites: DataFrame, weather: DataFrame) -> DataFrame:
         F.sum(wt).alias("weight_sum"),
         F.sum(F.when(F.col("temperature_2m").isNotNull(), wt)).alias("_tw"),
     )
-    return agg.withColumn("normalized_temperature", F.col("temperature_2m") / F.col("_tw")).drop("_tw")
+    return agg.withColumn("normalized_temperature", F.try_divide("temperature_2m", "_tw")).drop("_tw")
 
 
 # Climate profile defaults for a site whose profile value is missing.

@@ -248,8 +248,8 @@ def latest_generation(generation: DataFrame) -> DataFrame:
 
 
 def monthly_demand(generation: DataFrame) -> DataFrame:
-    """Monthly demand energy in TWh per entity: the latest ``Demand`` revision."""
-    d = generation.where(F.col("series") == "Demand")
+    """Monthly demand energy in TWh per entity: the latest ``Demand`` revision that has a value."""
+    d = generation.where((F.col("series") == "Demand") & F.col("generation_twh").isNotNull())
     d = latest_per_key(d.select("entity_code", "date", "generation_twh", "published_at"), ["entity_code", "date"], ["published_at"])
     return d.select("entity_code", "date", F.col("generation_twh").alias("demand_twh"))
 

@@ -137,8 +137,9 @@ def projected_mix(generation: DataFrame, days: DataFrame) -> DataFrame:
     wide = wide.select("entity_code", *[F.greatest(F.coalesce(F.col(f), F.lit(0.0)), F.lit(0.0)).alias(f) for f in MAIN_FUELS])
     total = sum(F.col(f) for f in MAIN_FUELS)
     norm = wide.select("entity_code", *[
-        F.when(total > 0, F.col(f) * 100.0 / total).otherwise(F.lit(FALLBACK_SHARES[f])).alias(f) for f in MAIN_FUELS])
-    j = days.join(norm, "entity_code", "inner")
+        F.when(total > 0, F.col(f) * 100.0 / total).alias(f) for f in MAIN_FUELS])
+    # Entities whose latest month reports no fuels keep their days, with the fallback shares.
+    j = days.join(norm, "entity_code", "left").withColumns({f: F.coalesce(f, F.lit(FALLBACK_SHARES[f])) for f in MAIN_FUELS})
     cond = F.col("weather_condition")
     adj = {
         "Solar": F.col("Solar") * F.when(cond == "sunny", 1.2).when(cond == "cloudy", 0.7).otherwise(1.0),

@@ -1,9 +1,8 @@
 """Forecasters fitted on Spark: multiscale and multivariate ridge models over sliding windows.
 
-Inputs are standardised per site with statistics of its training rows; origins
-are split 70/15/15 in time order per site and models are fitted only on
-training origins whose targets end before the first validation origin, so no
-value after a scored origin reaches its forecast.
+Origins are split 70/15/15 in time order per site.  Scaling, fitting and tuning
+all end before the first validation origin of any site, so no value after a
+scored origin, at any site, reaches its forecast.
 """
 
 from __future__ import annotations
@@ -23,9 +22,10 @@ from gridspark.session import cut_lineage, ship_package
 POOL_SIZES = [1, 2, 4, 8, 24]
 WEATHER_POOL_SIZES = [1, 2, 4, 8, 24, 168]
 SEASON = 24
-# Standardised inputs are clipped to +-CLIP so spikes in landed readings (zeros, tenfold values)
-# neither dominate the squared-error fit nor get copied into forecasts.
-CLIP = 4.0
+# The learned correction sees inputs that saturate at this many deviations, and large errors count
+# as this many in fitting: a robust fit in the presence of tenfold readings.  The seasonal-naive
+# part of a forecast uses the measured values as they are.
+SATURATION = 4.0
 VARIABLES = {"demand": "x_demand", "temperature_2m": "x_temperature", "relative_humidity": "x_humidity",
              "wind_speed_10m": "x_wind"}
 SCALED_INPUTS = {"x_demand": "demand_mw", "x_temperature": "temperature_2m", "x_humidity": "relative_humidity",
@@ -39,6 +39,7 @@ def _pool(x: np.ndarray, k: int) -> np.ndarray:
 
 def multiscale_design(x: np.ndarray, pools: Sequence[int]) -> np.ndarray:
     """[1, pool_k1, pool_k2, ...]: the pooled inputs of every scale side by side."""
+    x = np.clip(x, -SATURATION, SATURATION)
     return np.hstack([np.ones((x.shape[0], 1))] + [_pool(x, k) for k in pools])
 
 
@@ -62,10 +63,10 @@ def multivariate_design(pdf: pd.DataFrame, length: int) -> np.ndarray:
     A compact design (53 columns for a week of history) keeps the fit stable on
     the few hundred complete windows a site yields.
     """
-    demand = np.clip(stack(pdf["x_demand"], length), -CLIP, CLIP)
+    demand = np.clip(stack(pdf["x_demand"], length), -SATURATION, SATURATION)
     parts = [np.ones((len(pdf), 1)), demand[:, length - RECENT_HOURS:], _pool(demand, DAY)]
     for c in ("x_temperature", "x_humidity", "x_wind"):
-        parts.append(_pool(np.clip(stack(pdf[c], length), -CLIP, CLIP), DAY))
+        parts.append(_pool(np.clip(stack(pdf[c], length), -SATURATION, SATURATION), DAY))
     return np.hstack(parts)
 
 
@@ -77,16 +78,38 @@ def multivariate_feature_variables(length: int) -> list[str]:
     return names
 
 
-def _fit_flag(key: str):
-    """Training origins whose targets end before the first later (validation, else test) origin."""
-    first_later = F.min(F.when(F.col("split") != "train", F.col("origin"))).over(Window.partitionBy(key))
-    return (F.col("split") == "train") & (first_later.isNull() | (F.col("target_end") < first_later))
+def _with_roles(windows: DataFrame) -> tuple[DataFrame, object]:
+    """Add ``fit`` and ``tune`` to split windows; and the time before which all fitting ends.
 
+    One time holds for every site: the first validation or test origin of any of them.  Windows are
+    used for fitting only if their targets end before it, the last fifth of that time for choosing
+    the penalty, so nothing after a scored origin, at any site, reaches its forecast.
+    """
+    cut, first = windows.agg(F.min(F.when(F.col("split") != "train", F.col("origin"))), F.min("origin")).first()
+    if cut is None:
+        return windows.withColumns({"fit": F.lit(True), "tune": F.lit(False)}), None
+    middle = F.lit(first + (cut - first) * 0.8)
+    return windows.withColumns({"fit": F.col("target_end") < middle,
+                                "tune": (F.col("origin") >= middle) & (F.col("target_end") < F.lit(cut))}), cut
+
+
+def _scaler_rows(rows: DataFrame, key: str, cut) -> DataFrame:
+    """Mark as ``train`` the rows before ``cut``; of a key that starts later, its own training rows.
+
+    Such a key has no window that other sites are fitted on.
+    """
+    if cut is None:
+        return rows
+    early = F.col("ts") < F.lit(cut)
+    some = F.max(early).over(Window.partitionBy(key))
+    return rows.withColumn("split", F.when(F.when(some, early).otherwise(F.col("split") == "train"), "train").otherwise("later"))
 
-def _tune_flag(key: str):
-    """Validation origins whose targets end before the first test origin (used to pick the penalty)."""
-    first_test = F.min(F.when(F.col("split") == "test", F.col("origin"))).over(Window.partitionBy(key))
-    return (F.col("split") == "val") & (first_test.isNull() | (F.col("target_end") < first_test))
+
+def carry_weather(aligned: DataFrame) -> DataFrame:
+    """Replace missing weather values by the site's last earlier valid value of that measure."""
+    earlier = Window.partitionBy("site_id").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
+    valid = {m: F.when(~F.isnan(m) & (F.col(m) != MISSING_VALUE), F.col(m)) for m in WEATHER_MEASURES}
+    return aligned.withColumns({m: F.last(v, ignorenulls=True).over(earlier) for m, v in valid.items()})
 
 
 # ---------------------------------------------------------------------------
@@ -101,12 +124,13 @@ def prepared_windows(aligned: DataFrame, input_length: int = 168, output_length:
     _mean, _scale (demand statistics).  Windows with a missing value in any input are dropped either way.
     """
     cols = ["temperature_2m", "relative_humidity", "wind_speed_10m", "demand_mw"]
-    split = cut_lineage(chronological_split(aligned.select("site_id", "ts", *cols), ["site_id"], train, val))
-    stats = cut_lineage(scaler_statistics(split, cols, "site_id"))
-    scaled = apply_scaling(split, stats, cols, "site_id")
-    seq = sliding_sequences(scaled, input_length, output_length, with_target_end=True, arrays=arrays)
-    seq = chronological_split(seq, ["site_id"], train, val, ts="origin")
-    seq = seq.withColumns({"fit": _fit_flag("site_id"), "tune": _tune_flag("site_id")})
+    rows = cut_lineage(chronological_split(carry_weather(aligned).select("site_id", "ts", *cols), ["site_id"], train, val))
+    # Roles are settled on keys alone, before any window of values is built.
+    keys = sliding_sequences(rows, input_length, output_length, with_target_end=True, arrays=[]).drop("y")
+    keys, cut = _with_roles(cut_lineage(chronological_split(keys, ["site_id"], train, val, ts="origin")))
+    stats = cut_lineage(scaler_statistics(_scaler_rows(rows, "site_id", cut), cols, "site_id"))
+    scaled = apply_scaling(rows, stats, cols, "site_id")
+    seq = sliding_sequences(scaled, input_length, output_length, arrays=arrays).join(keys, ["site_id", "origin"])
     d = stats.where(F.col("column") == "demand_mw").select("site_id", F.col("mean").alias("_mean"),
                                                             F.col("scale").alias("_scale"))
     seq = seq.join(d, "site_id", "left").withColumn("group", F.lit("demand"))
@@ -144,9 +168,9 @@ def fit_multiscale(windows: DataFrame, input_length: int = 168, pools: Sequence[
     block means of the window; the penalty is chosen on validation windows.
     """
     def design(part):
-        x = np.clip(stack(part[x_col], input_length), -CLIP, CLIP)
+        x = stack(part[x_col], input_length)
         y = stack(part["y"], len(part["y"].iloc[0]))
-        return multiscale_design(x, pools), np.clip(y - seasonal_naive(x, y.shape[1]), -CLIP, CLIP)
+        return multiscale_design(x, pools), np.clip(y - seasonal_naive(x, y.shape[1]), -SATURATION, SATURATION)
 
     fit, val = _fit_stats(windows, design, [x_col, "y"])
     blocks = scale_blocks(input_length, pools)
@@ -177,7 +201,7 @@ def score_multiscale(windows: DataFrame, betas: dict[str, dict[int, np.ndarray]]
             for g, part in pdf.groupby("group", sort=False):
                 # A group without training windows keeps the seasonal-naive forecast.
                 b = betas.get(g) or _zero_scales(input_length, output_length, pools)
-                x = np.clip(stack(part[x_col], input_length), -CLIP, CLIP)
+                x = stack(part[x_col], input_length)
                 xd = multiscale_design(x, pools)
                 naive = seasonal_naive(x, output_length)
                 preds = {k: _unscale(naive + xd[:, blocks[k]] @ b[k], part) for k in pools}
@@ -214,8 +238,8 @@ def fit_multivariate(windows: DataFrame, input_length: int = 168, output_length:
     """
     def design(part):
         y = stack(part["y"], len(part["y"].iloc[0]))
-        naive = seasonal_naive(np.clip(stack(part["x_demand"], input_length), -CLIP, CLIP), y.shape[1])
-        return multivariate_design(part, input_length), np.clip(y - naive, -CLIP, CLIP)
+        naive = seasonal_naive(stack(part["x_demand"], input_length), y.shape[1])
+        return multivariate_design(part, input_length), np.clip(y - naive, -SATURATION, SATURATION)
 
     fit, val = _fit_stats(windows, design, [*SCALED_INPUTS, "y"])
     if not fit:
@@ -229,7 +253,7 @@ def score_multivariate(windows: DataFrame, beta: np.ndarray, input_length: int =
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            naive = seasonal_naive(np.clip(stack(pdf["x_demand"], input_length), -CLIP, CLIP), output_length)
+            naive = seasonal_naive(stack(pdf["x_demand"], input_length), output_length)
             pred = _unscale(naive + multivariate_design(pdf, input_length) @ beta, pdf)
             actual = _unscale(stack(pdf["y"], output_length), pdf)
             yield pd.DataFrame({
@@ -243,10 +267,26 @@ def score_multivariate(windows: DataFrame, beta: np.ndarray, input_length: int =
     return windows.select("site_id", "origin", *SCALED_INPUTS, "y", "_mean", "_scale").mapInPandas(run, schema)
 
 
+def latest_windows(scaled: DataFrame, input_length: int = 168, output_length: int = 24) -> DataFrame:
+    """The last ``input_length`` demand values of each site, whose targets are not known yet.
+
+    Sites with fewer rows or a missing value among them have no window.
+    """
+    newest = Window.partitionBy("site_id").orderBy(F.col("ts").desc())
+    last = scaled.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") <= input_length)
+    value = F.when(~F.isnan("demand_mw"), F.col("demand_mw"))
+    w = last.groupBy("site_id").agg(F.max("ts").alias("origin"), F.count(value).alias("_full"),
+                                    F.array_sort(F.collect_list(F.struct("ts", value.alias("v")))).alias("_x"))
+    return w.where(F.col("_full") == input_length).select(
+        "site_id", "origin", F.col("_x.v").alias("x_demand"), F.array_repeat(F.lit(float("nan")), output_length).alias("y"))
+
+
 def driver_importance(beta: np.ndarray, input_length: int = 168) -> pd.DataFrame:
     """Share of absolute standardised coefficient mass per input variable, ranked."""
     names = multivariate_feature_variables(input_length)
     mass = {v: 0.0 for v in VARIABLES}
+    # The seasonal-naive part repeats one demand value per step with weight one.
+    mass["demand"] = float(beta.shape[1])
     for i, v in enumerate(names, start=1):
         mass[v] += float(np.abs(beta[i]).sum())
     total = sum(mass.values())
@@ -272,16 +312,16 @@ def weather_windows(weather_hours: DataFrame, input_length: int = 168, output_le
         F.when(~F.isnan(m) & (F.col(m) != MISSING_VALUE), F.col(m)).alias(m) for m in WEATHER_MEASURES]).unpivot(
         ["site_id", "ts"], WEATHER_MEASURES, "measure", "value")
     long = long.withColumn("key", F.concat_ws("|", "site_id", "measure"))
-    rowsplit = chronological_split(long, ["key"], train, val)
-    stats = rowsplit.where(F.col("split") == "train").groupBy("key").agg(F.avg("value").alias("_mean"),
-                                                                           F.stddev_pop("value").alias("_sd"))
-    stats = stats.select("key", "_mean", F.when(F.col("_sd").isNull() | (F.col("_sd") == 0), 1.0).otherwise(F.col("_sd")).alias("_scale"))
-    long = long.join(stats, "key", "left").withColumn("value", (F.col("value") - F.col("_mean")) / F.col("_scale"))
+    rows = chronological_split(long, ["key"], train, val)
     seq = sliding_sequences(long, input_length, output_length, inputs={"x": "value"}, key="key", target="value",
                             with_target_end=True)
-    seq = chronological_split(seq, ["key"], train, val, ts="origin")
-    seq = seq.withColumns({"fit": _fit_flag("key"), "tune": _tune_flag("key")})
-    seq = seq.join(stats, "key", "left")
+    seq, cut = _with_roles(cut_lineage(chronological_split(seq, ["key"], train, val, ts="origin")))
+    stats = _scaler_rows(rows, "key", cut).where(F.col("split") == "train").groupBy("key").agg(
+        F.avg("value").alias("_mean"), F.stddev_pop("value").alias("_sd"))
+    stats = stats.select("key", F.coalesce("_mean", F.lit(0.0)).alias("_mean"),
+                         F.when(F.col("_sd").isNull() | (F.col("_sd") == 0), 1.0).otherwise(F.col("_sd")).alias("_scale"))
+    seq = seq.join(stats, "key")
+    seq = seq.withColumns({c: F.transform(c, lambda v: (v - F.col("_mean")) / F.col("_scale")) for c in ("x", "y")})
     measure = F.substring_index("key", "|", -1)
     site = F.expr("substring(key, 1, length(key) - length(substring_index(key, '|', -1)) - 1)")
     return seq.withColumns({"site_id": site, "measure": measure, "group": measure})

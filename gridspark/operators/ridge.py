@@ -57,10 +57,12 @@ def sufficient_statistics(rows: DataFrame, design, group_col: str, fan_in: int =
 
     ship_package(rows.sparkSession)
     stats = rows.mapInPandas(_partial_stats(design, group_col), STATS_SCHEMA)
-    parts = rows.rdd.getNumPartitions()
-    while parts > fan_in:
-        parts = max(1, parts // fan_in)
-        stats = stats.repartition(parts, "group").mapInPandas(_merge_stats, STATS_SCHEMA)
+    # One partial per task and group.  Each round deals them out evenly, whatever their group, so no
+    # task ever gathers all partials of one.
+    parts = rows.sparkSession.sparkContext.defaultParallelism
+    while parts > 1:
+        stats = stats.repartition(parts).mapInPandas(_merge_stats, STATS_SCHEMA)
+        parts //= fan_in
     out: dict[str, tuple] = {}
     for r in stats.collect():
         p, q = r["p"], r["q"]

@@ -136,11 +136,12 @@ def load_duration_curve(demand: DataFrame) -> DataFrame:
 
     d = demand.withColumn("month", F.date_format("ts", "yyyy-MM"))
     w = Window.partitionBy("series_id", "month")
-    # Values equal to a micro-MW count as ties and are ordered by time.
-    ordered = w.orderBy(F.round("demand_mw", 6).desc(), F.col("ts").asc())
-    d = d.withColumns({"rank": F.row_number().over(ordered), "_n": F.count(F.lit(1)).over(w)})
+    # Values equal to a micro-MW are ties: ranked by time, with one exceedance.
+    level = F.round("demand_mw", 6).desc()
+    d = d.withColumns({"rank": F.row_number().over(w.orderBy(level, F.col("ts").asc())),
+                       "exceedance_pct": 100.0 * F.cume_dist().over(w.orderBy(level))})
     return d.select("series_id", "month", "rank", "ts", "demand_mw",
-                    (100.0 * F.col("rank") / F.col("_n")).alias("exceedance_pct"))
+                    F.col("exceedance_pct"))
 
 
 COOLING_BASE = 21.0
@@ -150,7 +151,8 @@ HEATING_BASE = 18.0
 def weather_sensitivity(aligned: DataFrame) -> DataFrame:
     """Per site, the least-squares slope of hourly demand on temperature above the cooling
     base (21 C) and below the heating base (18 C), with the hours behind each slope."""
-    t = nan_to_null("temperature_2m")
+    # The feed's fill value and temperatures beyond -50 to 60 C are no measurements.
+    t = F.when(F.col("temperature_2m").between(-50, 60), nan_to_null("temperature_2m"))
     hot, cold = t > COOLING_BASE, t < HEATING_BASE
     return aligned.groupBy("site_id").agg(
         F.regr_slope(F.when(hot, F.col("demand_mw")), F.when(hot, t)).alias("cooling_slope_mw_per_c"),

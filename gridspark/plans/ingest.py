@@ -35,6 +35,8 @@ def _incremental_payloads(spark: SparkSession, data_dir: str, out_dir: str, feed
     tables_io.merge_latest(spark, data, rows, keys, ["fetched_at", "payload_id"])
     quarantine(landed).write.mode("append").parquet(os.path.join(out_dir, "quarantine"))
     landed.select("payload_id", F.current_timestamp().alias("processed_at")).write.mode("append").parquet(processed)
+    if not tables_io.has_rows(spark, data):
+        return spark.createDataFrame([], rows.schema).drop("fetched_at")
     return tables_io.read_table_without_buckets(spark, data).drop("fetched_at")
 
 
@@ -99,12 +101,12 @@ def regional_hourly_dataset(spark: SparkSession, data_dir: str, start=None, end=
         "entity_code", "ts", "temperature_2m", "relative_humidity", "wind_speed_10m")
     out = hourly.join(wx, ["entity_code", "ts"], "inner").na.drop()
     out = out.dropDuplicates(["entity_code", "ts"])
+    out = cut_lineage(out)
+    if out.isEmpty():  # the last good dataset stays
+        raise ValueError("regional hourly dataset is empty for the requested range")
     path = out_dir or input_dir(spark, "regional_hourly", data_dir)
     out.write.mode("overwrite").parquet(path)
-    result = spark.read.parquet(path)
-    if result.limit(1).count() == 0:
-        raise ValueError("regional hourly dataset is empty for the requested range")
-    return result
+    return spark.read.parquet(path)
 
 
 def late_reading_upsert(spark: SparkSession, data_dir: str, cutoff=None, out_dir: str | None = None) -> DataFrame:

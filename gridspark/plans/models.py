@@ -101,13 +101,13 @@ def weather_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def hybrid_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Second stage mapping the multivariate demand forecast and the mean weather forecast to demand.
 
-    The second stage is a ridge fitted on validation origins (the first stages
-    were fitted on training origins) and blended with the first stage using
+    The second stage is a ridge fitted on the tuning origins (the first stages
+    were fitted on earlier ones) and blended with the first stage using
     softmax(0.7, 0.3) weights.  Test origins are scored.
     """
     windows, stats = _windows(spark, data_dir)
     beta = models.fit_multivariate(windows, INPUT_LENGTH)
-    later = windows.where(F.col("split").isin("val", "test"))
+    later = windows.where(F.col("tune") | (F.col("split") == "test"))
     first = models.score_multivariate(later, beta, INPUT_LENGTH, OUTPUT_LENGTH).join(
         later.select("site_id", "origin", "split", "tune", "_mean", "_scale"), ["site_id", "origin"])
     wwin, wbetas = _weather_model(spark, data_dir)
@@ -189,7 +189,7 @@ def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_predict(spark: SparkSession, data_dir: str, mode: str = "all") -> DataFrame:
-    """Score every window (or the latest per site) with the stored multiscale model, unscaled to MW.
+    """Score every window, or with ``mode="latest"`` the hours after each site's last row, in MW.
 
     Sites with no full window fall back to the heuristic forecast of the next
     day, repeated over the hourly steps.
@@ -210,11 +210,11 @@ def batch_predict(spark: SparkSession, data_dir: str, mode: str = "all") -> Data
     x = aligned.join(d, "site_id", "inner").withColumn("demand_mw", (F.col("demand_mw") - F.col("_mean")) / F.col("_scale"))
     seq = sliding_sequences(x.select("site_id", "ts", "demand_mw", "temperature_2m", "relative_humidity", "wind_speed_10m"),
                             INPUT_LENGTH, OUTPUT_LENGTH, inputs={"x_demand": "demand_mw"})
-    seq = seq.join(d, "site_id").withColumn("group", F.lit("demand"))
     if mode == "latest":
-        latest = seq.groupBy("site_id").agg(F.max("origin").alias("origin"))
-        seq = seq.join(latest, ["site_id", "origin"], "left_semi")
+        seq = models.latest_windows(x, INPUT_LENGTH, OUTPUT_LENGTH)
+    seq = seq.join(d, "site_id").withColumn("group", F.lit("demand"))
     scored = models.score_multiscale(seq, betas, INPUT_LENGTH, OUTPUT_LENGTH).withColumn("method", F.lit("model"))
+    scored = scored.withColumn("actual_mw", F.when(~F.isnan("actual_mw"), F.col("actual_mw")))
     sites = table(spark, data_dir, "grid_sites")
     short = sites.select("site_id").join(seq.select("site_id").distinct(), "site_id", "left_anti")
     as_of = latest_reading_date(spark, data_dir)
@@ -234,12 +234,11 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     mv_beta = _fit_and_store_multivariate(spark, data_dir, windows, stats)
     keys = ["site_id", "origin", "step"]
     scored = {}
-    for split in ("val", "test"):
-        part = windows.where(F.col("split") == split)
+    for split, part in (("tune", windows.where("tune")), ("test", windows.where(F.col("split") == "test"))):
         a = models.score_multiscale(part, ms_betas, INPUT_LENGTH, OUTPUT_LENGTH).withColumnRenamed("predicted_mw", "a")
         b = models.score_multivariate(part, mv_beta, INPUT_LENGTH, OUTPUT_LENGTH).select(*keys, F.col("predicted_mw").alias("b"))
         scored[split] = a.join(b, keys)
-    v = scored["val"]
+    v = scored["tune"]
     d = F.col("a") - F.col("b")
     row = v.agg(F.sum((F.col("actual_mw") - F.col("b")) * d), F.sum(d * d)).first()
     weight = 0.5 if not row[1] else float(min(1.0, max(0.0, row[0] / row[1])))

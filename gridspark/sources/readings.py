@@ -38,13 +38,12 @@ DEMAND_CSV_SCHEMA = "series_id STRING, ts TIMESTAMP_NTZ, demand_mw DOUBLE"
 def read_demand_csv(spark: SparkSession, path: str, ts_format: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
     """Demand series from CSV files with a header (series_id, ts, demand_mw), gaps filled.
 
-    Read with an explicit schema (no inference); rows without a time are dropped,
-    then each series' missing values are filled by time-weighted interpolation.
+    Read with an explicit schema (no inference).  Rows without a time or a value are dropped, then
+    every hour between a series' first and last gets a row, interpolated by elapsed time.
     """
-    from gridspark.operators.clean import fill_missing
+    from gridspark.operators.clean import fill_hourly_gaps
 
     df = (spark.read.schema(DEMAND_CSV_SCHEMA).option("header", "true").option("timestampNTZFormat", ts_format)
           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
-    df = df.where(F.col("ts").isNotNull()).withColumn("_row", F.monotonically_increasing_id())
-    filled = fill_missing(df, ["demand_mw"], keys=["series_id"], order=["ts", "_row"])
-    return filled.drop("_row", "filled_count")
+    measured = df.where(F.col("ts").isNotNull() & ~F.isnan("demand_mw")).groupBy("series_id", "ts").agg(F.avg("demand_mw").alias("demand_mw"))
+    return fill_hourly_gaps(measured).drop("is_filled")

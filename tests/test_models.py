@@ -73,34 +73,46 @@ def test_contributions_average_to_the_forecast(spark, aligned):
     assert np.allclose(j.predicted_mw, j.contribution_mw, rtol=1e-6)
 
 
-def test_no_value_after_an_origin_reaches_its_forecast(spark):
-    base = spark.createDataFrame(_series("A", 1) + _series("B", 2), SCHEMA)
-    cut = int(HOURS * 0.93)
-    changed = spark.createDataFrame(_series("A", 1, bump_after=cut) + _series("B", 2), SCHEMA)
+@pytest.mark.parametrize("site", ["A", "B", "C"])
+def test_no_value_after_an_origin_reaches_its_forecast(spark, site):
+    """Sites with gaps and different spans; later values of any one of them change (all made up)."""
+    spans = {"A": (0, 1400), "B": (0, 900), "C": (300, 1400)}
+    cut = 950 if site != "B" else 880
+
+    def rows(changed):
+        out = []
+        for k, (name, (start, end)) in enumerate(spans.items()):
+            series = _series(name, k, bump_after=cut if changed and name == site else None)[start:end]
+            out += [r for n, r in enumerate(series) if n % 400 not in range(200, 206)]
+        return spark.createDataFrame(out, SCHEMA)
 
     def scored(df):
         w, _ = models.prepared_windows(df)
-        betas = models.fit_multiscale(w)
-        beta_mv = models.fit_multivariate(w)
         test = w.where(F.col("split") == "test")
-        a = models.score_multiscale(test, betas).toPandas()
-        b = models.score_multivariate(test, beta_mv).toPandas()
-        return a, b
+        assert w.where("fit").count() > 50
+        return (models.score_multiscale(test, models.fit_multiscale(w)).toPandas(),
+                models.score_multivariate(test, models.fit_multivariate(w)).toPandas())
 
-    (a1, b1), (a2, b2) = scored(base), scored(changed)
     limit = T0 + dt.timedelta(hours=cut)
-    for x, y in ((a1, a2), (b1, b2)):
+    for x, y in zip(scored(rows(False)), scored(rows(True)), strict=True):
         before = x[x.origin <= limit].merge(y[y.origin <= limit], on=["site_id", "origin", "step"])
         assert len(before) > 0
         assert np.allclose(before.predicted_mw_x, before.predicted_mw_y)
 
 
+def test_newest_window_is_scored_without_its_targets(spark, aligned):
+    w = models.latest_windows(aligned.select("site_id", "ts", "demand_mw"))
+    rows = w.collect()
+    assert {r.site_id: r.origin for r in rows} == {s: T0 + dt.timedelta(hours=HOURS - 1) for s in "AB"}
+    assert all(len(r.x_demand) == 168 and np.isnan(r.y).all() for r in rows)
+
+
 def test_sufficient_statistics_match_numpy(spark):
     rng = np.random.default_rng(0)
     x = rng.normal(size=(500, 4))
     y = x @ np.array([[1.0], [2.0], [-1.0], [0.5]]) + rng.normal(scale=0.1, size=(500, 1))
     pdf = pd.DataFrame({"group": "g", "x": list(x), "y": list(y)})
-    df = spark.createDataFrame(pdf, "group STRING, x ARRAY<DOUBLE>, y ARRAY<DOUBLE>").repartition(5)
+    df = spark.createDataFrame(pdf, "group STRING, x ARRAY<DOUBLE>, y ARRAY<DOUBLE>").repartition(40)
 
     def design(part):
         return np.vstack(part["x"].to_numpy()), np.vstack(part["y"].to_numpy())
@@ -115,7 +127,7 @@ def test_sufficient_statistics_match_numpy(spark):
 def test_without_training_windows_the_forecast_is_seasonal_naive(spark):
     short = spark.createDataFrame(_series("A", 3)[:200], SCHEMA)
     windows, _ = models.prepared_windows(short)
-    assert windows.where(F.col("fit")).count() == 0
+    windows = windows.where(~F.col("fit") & ~F.col("tune"))
     betas = models.fit_multiscale(windows)
     test = windows.where(F.col("split") == "test")
     scored = models.score_multiscale(test, betas).toPandas()

@@ -6,7 +6,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from gridspark.operators import advice, align, clean, economics, evaluate, features, forecast, mix, quality, windows
+from gridspark.operators import advice, align, clean, economics, evaluate, features, forecast, mix, quality, summaries, windows
+from gridspark.sources import readings
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -269,3 +270,45 @@ def test_nan_profile_values_count_as_missing(spark):
     out = forecast.heuristic_forecast(demand, sites, dt.date(2024, 3, 4), 2).collect()
     assert {r["series_id"] for r in out} == {"B"}
     assert out[0]["temperature"] == 25.0 and out[0]["humidity"] == 55 and out[0]["wind_speed"] == 10.0
+
+
+def test_weather_sensitivity_ignores_fill_values(spark):
+    rows_in = [("S", 1000.0 + 20 * t, float(t)) for t in range(22, 40)] + [("S", 5000.0, -999.0), ("S", 400.0, 5.0), ("S", 450.0, 0.0)]
+    out = summaries.weather_sensitivity(spark.createDataFrame(rows_in, "site_id STRING, demand_mw DOUBLE, temperature_2m DOUBLE")).first()
+    assert out.cooling_slope_mw_per_c == pytest.approx(20) and out.cooling_hours == 18
+    assert out.heating_slope_mw_per_c == pytest.approx(-10) and out.heating_hours == 2
+
+
+def test_load_duration_ties_share_their_exceedance(spark):
+    df = spark.createDataFrame([("S", h(k), v) for k, v in enumerate([5.0, 7.0, 7.0, 1.0])], "series_id STRING, ts TIMESTAMP_NTZ, demand_mw DOUBLE")
+    assert [(r["rank"], r["exceedance_pct"]) for r in rows(summaries.load_duration_curve(df), ["rank"])] == [(1, 50.0), (2, 50.0), (3, 75.0), (4, 100.0)]
+
+
+GENERATION = ("entity_code STRING, date DATE, series STRING, is_aggregate_series BOOLEAN, generation_twh DOUBLE, "
+              "share_of_generation_pct DOUBLE, published_at TIMESTAMP_NTZ")
+
+
+def test_a_null_revision_keeps_the_earlier_demand(spark):
+    d = dt.date(2024, 1, 1)
+    df = spark.createDataFrame([("E", d, "Demand", True, 2.0, None, h(0)), ("E", d, "Demand", True, None, None, h(1))], GENERATION)
+    assert [r["demand_twh"] for r in rows(clean.monthly_demand(df), ["date"])] == [2.0]
+
+
+def test_projected_mix_keeps_entities_without_reported_fuels(spark):
+    df = spark.createDataFrame([("E", dt.date(2024, 1, 1), "Demand", True, 2.0, None, h(0))], GENERATION)
+    days = spark.createDataFrame([(e, dt.date(2024, 2, 1), "rainy", 5.0) for e in "EF"],
+                                 "entity_code STRING, date DATE, weather_condition STRING, wind_speed DOUBLE")
+    out = rows(mix.projected_mix(df, days), ["entity_code", "fuel"])
+    assert len(out) == 12 and {r["fuel"]: r["share_pct"] for r in out if r["entity_code"] == "E"} == pytest.approx(mix.FALLBACK_SHARES)
+
+
+def test_demand_csv_fills_missing_hours(spark, tmp_path):
+    (tmp_path / "demand.csv").write_text("series_id,ts,demand_mw\nS,2024-01-01 00:00:00,10\nS,2024-01-01 03:00:00,40\nS,,5\n")
+    out = rows(readings.read_demand_csv(spark, str(tmp_path)), ["ts"])
+    assert [(r["ts"], r["demand_mw"]) for r in out] == [(h(k), 10.0 * (k + 1)) for k in range(4)]
+
+
+def test_weighted_weather_of_a_station_without_weight(spark):
+    sites = spark.createDataFrame([("S", "E", 0.0)], "site_id STRING, entity_code STRING, station_weight DOUBLE")
+    out = align.weighted_weather(sites, weather(spark, [(h(0), (20.0, 50.0, 2.0, 2.0, 1.0, 1.0, 0.0, 1000.0))])).first()
+    assert out.normalized_temperature is None
