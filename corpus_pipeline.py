@@ -35,9 +35,11 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     """
     groups = cut_lineage(simhash.near_duplicates(docs, words_per_shingle=4, distance=4))
     kept = _without(docs, groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))))
-    repeated = groups.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_again"))
-    single = kept.join(repeated, kept["doc_id"] == F.col("_again"), "left_anti")
-    return single.union(kept.join(repeated, kept["doc_id"] == F.col("_again"), "left_semi").dropDuplicates(["doc_id"]))
+    repeated = cut_lineage(groups.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_again")))
+    if repeated.isEmpty():
+        return kept
+    again = kept["doc_id"].eqNullSafe(F.col("_again"))
+    return kept.join(repeated, again, "left_anti").union(kept.join(repeated, again, "left_semi").dropDuplicates(["doc_id"]))
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
