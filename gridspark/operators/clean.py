@@ -247,9 +247,12 @@ def latest_generation(generation: DataFrame) -> DataFrame:
     return latest_per_key(generation, ["entity_code", "date", "series"], ["published_at"])
 
 
-def monthly_demand(generation: DataFrame) -> DataFrame:
-    """Monthly demand energy in TWh per entity: the latest ``Demand`` revision that has a value."""
-    d = generation.where((F.col("series") == "Demand") & F.col("generation_twh").isNotNull())
+def monthly_demand(generation: DataFrame, with_value: bool = False) -> DataFrame:
+    """Monthly demand energy in TWh per entity: the latest ``Demand`` revision.
+
+    ``with_value`` takes the latest revision that has a value, so a later null one hides nothing.
+    """
+    d = generation.where((F.col("series") == "Demand") & (F.col("generation_twh").isNotNull() | F.lit(not with_value)))
     d = latest_per_key(d.select("entity_code", "date", "generation_twh", "published_at"), ["entity_code", "date"], ["published_at"])
     return d.select("entity_code", "date", F.col("generation_twh").alias("demand_twh"))
 

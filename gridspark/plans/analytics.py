@@ -77,7 +77,7 @@ def default_weather_fill(spark: SparkSession, data_dir: str, start=None, end=Non
 
 def disaggregate_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly demand energy spread over the hours of each month with a daily load shape."""
-    return clean.disaggregate_monthly(clean.monthly_demand(table(spark, data_dir, "generation_monthly")))
+    return clean.disaggregate_monthly(clean.monthly_demand(table(spark, data_dir, "generation_monthly"), with_value=True))
 
 
 def enrich_locations(spark: SparkSession, data_dir: str) -> DataFrame:

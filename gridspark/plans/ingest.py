@@ -94,7 +94,7 @@ def regional_hourly_dataset(spark: SparkSession, data_dir: str, start=None, end=
         row = spark.range(1).select(F.timestamp_add("DAY", F.lit(-days), end_ts), end_ts).first()
         start, end = start or row[0], end or row[1]
     lo, hi = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
-    monthly = clean.monthly_demand(table(spark, data_dir, "generation_monthly"))
+    monthly = clean.monthly_demand(table(spark, data_dir, "generation_monthly"), with_value=True)
     monthly = monthly.where(F.col("date").cast("timestamp_ntz").between(lo, hi))
     hourly = clean.disaggregate_monthly(monthly).where(F.col("ts").between(lo, hi))
     wx = align.weighted_weather(table(spark, data_dir, "grid_sites"), weather(spark, data_dir)).select(

@@ -291,7 +291,7 @@ GENERATION = ("entity_code STRING, date DATE, series STRING, is_aggregate_series
 def test_a_null_revision_keeps_the_earlier_demand(spark):
     d = dt.date(2024, 1, 1)
     df = spark.createDataFrame([("E", d, "Demand", True, 2.0, None, h(0)), ("E", d, "Demand", True, None, None, h(1))], GENERATION)
-    assert [r["demand_twh"] for r in rows(clean.monthly_demand(df), ["date"])] == [2.0]
+    assert [r["demand_twh"] for r in rows(clean.monthly_demand(df, with_value=True), ["date"])] == [2.0]
 
 
 def test_projected_mix_keeps_entities_without_reported_fuels(spark):
