@@ -44,13 +44,15 @@ def _labels(host: Column) -> Column:
 
 def _sweep(events: DataFrame) -> DataFrame:
     """The innermost rule open at each point: ``host``, ``path``, ``rule`` of the points inside one."""
-    ranged = cut_lineage(events.repartitionByRange("key").withColumn("range", F.spark_partition_id()))
+    # Many hosts share a key such as ``com./``; the host spreads them over several ranges.
+    ranged = cut_lineage(events.repartitionByRange("key", "kind", "host").withColumn("range", F.spark_partition_id()))
     earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     height = ranged.groupBy("range").agg(F.sum("step").alias("steps")).select("range", F.coalesce(F.sum("steps").over(earlier), F.lit(0)).alias("below"))
     here = Window.partitionBy("range").orderBy("key", "kind").rowsBetween(Window.unboundedPreceding, 0)
     stacked = ranged.withColumn("height", F.sum("step").over(here)).join(height, "range").withColumn("height", F.col("height") + F.col("below")).where(F.col("kind") != CLOSE)
     # What each range leaves at each height of the stack; one row per range and height.
-    last = stacked.groupBy("range", "height").agg(F.max_by("rule", "key").alias("left"))
+    opened = F.when(F.col("kind") == OPEN, F.col("key"))
+    last = stacked.groupBy("range", "height").agg(F.max_by("rule", opened).alias("left"))
     before = Window.partitionBy("height").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     carried = last.select("range", "height", F.last("left", ignorenulls=True).over(before).alias("carried"))
     slot = Window.partitionBy("range", "height").orderBy("key", "kind").rowsBetween(Window.unboundedPreceding, 0)
