@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from gridspark.functions.core import latest_per_key
 from gridspark.operators import align, clean, evaluate, features, windows
 from gridspark.plans.common import demand_hourly, latest_weather_time, scalar, table, weather
 from gridspark.session import cut_lineage, input_dir
@@ -21,23 +21,18 @@ def demand_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def _incremental_payloads(spark: SparkSession, data_dir: str, out_dir: str, feed: str, parse, quarantine, keys):
-    """Process only payloads not seen before, merging their rows into the table at ``out_dir``.
+    """Append the rows and the quarantine of payloads not seen before; return the merged table.
 
-    The processed-id log is appended after the merge, so a stop in between only
-    causes an idempotent re-merge of the same payloads.
+    Of several payloads for one key the latest fetch wins.  The batch counts once its log of
+    payloads is complete, so a stopped run neither loses nor repeats any.
     """
-    landed = table(spark, data_dir, "landed_payloads").where(F.col("feed") == feed)
-    processed = os.path.join(out_dir, "processed")
-    data = os.path.join(out_dir, "data")
-    if tables_io.table_exists(spark, processed):
-        landed = landed.join(spark.read.parquet(processed), "payload_id", "left_anti")
+    seen = tables_io.read_batches(spark, out_dir, tables_io.LOG, StructType().add("payload_id", "long"))
+    landed = table(spark, data_dir, "landed_payloads").where(F.col("feed") == feed).join(seen, "payload_id", "left_anti")
     rows = parse(landed)
-    tables_io.merge_latest(spark, data, rows, keys, ["fetched_at", "payload_id"])
-    quarantine(landed).write.mode("append").parquet(os.path.join(out_dir, "quarantine"))
-    landed.select("payload_id", F.current_timestamp().alias("processed_at")).write.mode("append").parquet(processed)
-    if not tables_io.has_rows(spark, data):
-        return spark.createDataFrame([], rows.schema).drop("fetched_at")
-    return tables_io.read_table_without_buckets(spark, data).drop("fetched_at")
+    if not landed.isEmpty():
+        tables_io.append_batch(spark, out_dir, {"rows": rows, "quarantine": quarantine(landed)}, landed.select("payload_id"))
+    merged = tables_io.read_batches(spark, out_dir, "rows", rows.schema).drop("batch")
+    return latest_per_key(merged, keys, ["fetched_at", "payload_id"]).drop("fetched_at")
 
 
 def daily_weather_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -110,29 +105,38 @@ def regional_hourly_dataset(spark: SparkSession, data_dir: str, start=None, end=
 
 
 def late_reading_upsert(spark: SparkSession, data_dir: str, cutoff=None, out_dir: str | None = None) -> DataFrame:
-    """Build the hourly table from readings before ``cutoff``, then merge the later ones.
+    """Merge readings that arrived since the last run into the written hourly table.
 
-    Only series with new readings are recomputed (from all their readings) and
-    rewritten; the processed cutoff is recorded.  Rerunning gives the same table.
+    The first run builds the table from the readings received before ``cutoff`` (default: the first
+    four fifths).  Every run then recomputes just the series with later arrivals and appends them as
+    a batch; a series counts as its newest batch has it.  Each batch logs its series and the arrival
+    time it covers, so a stopped run is simply done again and a rerun without arrivals writes nothing.
     """
     raw = table(spark, data_dir, "demand_readings")
-    if cutoff is None:
-        cutoff = scalar(raw.agg(F.percentile_approx(F.unix_micros(F.col("received_at").cast("timestamp")), 0.8)))
-        cutoff = spark.range(1).select(F.timestamp_micros(F.lit(cutoff)).cast("timestamp_ntz")).first()[0]
     out_dir = out_dir or input_dir(spark, "demand_upsert", data_dir)
-    path = os.path.join(out_dir, "hourly")
-    c = F.lit(cutoff).cast("timestamp_ntz")
-    before = raw.where(F.col("received_at") < c)
-    # The table as it stood at the cutoff: built from the earlier arrivals only.
-    tables_io.write_all_buckets(cut_lineage(clean.clean_hourly_demand(before).withColumn(
-        tables_io.BUCKET, tables_io.bucket_of(["series_id"], 64))), path)
-    late = raw.where(F.col("received_at") >= c)
-    touched = late.where(F.col("ts").isNotNull()).select("series_id").distinct()
-    recomputed = clean.clean_hourly_demand(raw.join(touched, "series_id", "left_semi"))
-    tables_io.replace_groups(spark, path, recomputed, "series_id", groups=touched)
-    spark.range(1).select(c.alias("cutoff"), F.current_timestamp().alias("processed_at")).write.mode("append").parquet(
-        os.path.join(out_dir, "cutoffs"))
-    return tables_io.read_table_without_buckets(spark, path)
+    log_schema = StructType().add("series_id", "string").add("received_before", "timestamp_ntz")
+
+    def append(readings: DataFrame, series: DataFrame, before) -> None:
+        log = series.select("series_id", F.lit(before).cast("timestamp_ntz").alias("received_before"))
+        tables_io.append_batch(spark, out_dir, {"hourly": clean.clean_hourly_demand(readings)}, log)
+
+    if not tables_io.batches(spark, out_dir):
+        if cutoff is None:
+            micros = scalar(raw.agg(F.percentile_approx(F.unix_micros(F.col("received_at").cast("timestamp")), 0.8)))
+            cutoff = spark.range(1).select(F.timestamp_micros(F.lit(micros)).cast("timestamp_ntz")).first()[0]
+        early = raw.where(F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz"))
+        append(early, early.select("series_id").distinct(), cutoff)
+    covered = scalar(tables_io.read_batches(spark, out_dir, tables_io.LOG, log_schema).agg(F.max("received_before")))
+    # Readings without an arrival time can't be told from new ones, so their series are always redone.
+    late = raw.where(F.coalesce(F.col("received_at") >= F.lit(covered).cast("timestamp_ntz"), F.lit(True)))
+    touched = cut_lineage(late.select("series_id").distinct())
+    if not touched.isEmpty():
+        newest = scalar(raw.agg(F.max("received_at") + F.expr("INTERVAL 0.000001 SECOND")))
+        append(raw.join(touched, "series_id", "left_semi"), touched, newest)
+    log = tables_io.read_batches(spark, out_dir, tables_io.LOG, log_schema)
+    newest_batch = log.groupBy("series_id").agg(F.max("batch").alias("batch"))
+    hourly = tables_io.read_batches(spark, out_dir, "hourly", clean.clean_hourly_demand(raw).schema)
+    return hourly.join(newest_batch, ["series_id", "batch"], "left_semi").drop("batch")
 
 
 # ---------------------------------------------------------------------------

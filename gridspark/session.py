@@ -43,7 +43,7 @@ def prepare(spark: SparkSession) -> SparkSession:
 _LOCAL_FALLBACK: dict[str, str] = {}
 # Version of the layout of incremental state (tables, logs, checkpoints); a change of layout
 # gets new folders instead of resuming state written in an older layout.
-STATE_VERSION = "v4"
+STATE_VERSION = "v5"
 NAMESPACE_KEY = "spark.gridspark.namespace"
 
 
@@ -73,6 +73,15 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_dir(spark), *parts)
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and, if it is relative, the folder it starts from.
+
+    One location has one such form, whatever the working folder is.
+    """
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(place).toString()
+
+
 def input_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A folder for a job's written state, stable per job and input location.
 
@@ -81,7 +90,7 @@ def input_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """
     import hashlib
 
-    digest = hashlib.sha1("|".join(os.path.abspath(i) for i in inputs).encode()).hexdigest()[:16]
+    digest = hashlib.sha1("|".join(full_path(spark, i) for i in inputs).encode()).hexdigest()[:16]
     return output_path(spark, f"{job}-{STATE_VERSION}", digest)
 
 
