@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridspark.functions.core import add_hours, hour_start, hours_between, nan_to_null
 from gridspark.functions.mix import EMISSION_FACTORS, GRID_AVERAGE_FACTOR, MIX_SOURCES
 
 # Base price per kWh by customer type; other types pay the residential price.
@@ -29,17 +30,19 @@ def base_price(customer_type) -> F.Column:
     return expr
 
 
+def hourly_price(base, hour, off_peak: bool = False) -> F.Column:
+    """The time-of-use price of an hour of day; nights are cheaper with ``off_peak``."""
+    price = F.when(hour.between(7, 10) | hour.between(18, 21), base * PEAK_FACTOR)
+    if off_peak:
+        price = price.when((hour >= 22) | (hour <= 6), base * OFF_PEAK_FACTOR)
+    return price.otherwise(base)
+
+
 def time_of_use_price(usage: DataFrame, accounts: DataFrame, off_peak: bool = False) -> DataFrame:
     """Price and cost of each hourly reading under its account's time-of-use tariff."""
     u = usage.dropDuplicates(["usage_id"])
     j = u.join(accounts.select("account_id", "customer_type"), "account_id", "inner")
-    hour = F.hour("ts")
-    base = base_price(F.col("customer_type"))
-    price = F.when(hour.between(7, 10) | hour.between(18, 21), base * PEAK_FACTOR)
-    if off_peak:
-        price = price.when((hour >= 22) | (hour <= 6), base * OFF_PEAK_FACTOR)
-    price = price.otherwise(base)
-    j = j.withColumn("price_per_kwh", price)
+    j = j.withColumn("price_per_kwh", hourly_price(base_price(F.col("customer_type")), F.hour("ts"), off_peak))
     return j.select("usage_id", "account_id", "ts", "kwh", "price_per_kwh", (F.col("kwh") * F.col("price_per_kwh")).alias("cost"))
 
 
@@ -109,3 +112,25 @@ def tariff_savings(usage: DataFrame) -> DataFrame:
     daily = u.groupBy("account_id", F.to_date("ts").alias("d")).agg(F.coalesce(F.sum("kwh"), F.lit(0.0)).alias("total"))
     out = daily.groupBy("account_id").agg(F.count(F.lit(1)).alias("days"), F.avg("total").alias("mean_daily_kwh"))
     return out.withColumn("annual_saving", F.col("mean_daily_kwh") * 365.0 * FIXED_RATE_SAVING)
+
+
+def customer_bills(usage: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Monthly bill of every account under the time-of-use and the flat tariff.
+
+    Hours without a metered value between an account's first and last row are estimated: the mean
+    of its metered hours at that hour of day, else of all.  Exported energy is credited.
+    """
+    rows = usage.dropDuplicates(["usage_id"]).groupBy("account_id", hour_start("ts").alias("ts")).agg(F.sum(nan_to_null("kwh")).alias("metered"))
+    following = F.lead("ts").over(Window.partitionBy("account_id").orderBy("ts"))
+    gap = F.coalesce(hours_between(following, "ts").cast("int"), F.lit(1))
+    hours = rows.withColumn("gap", gap).withColumn("k", F.explode(F.sequence(F.lit(0), F.col("gap") - 1)))
+    hours = hours.select("account_id", add_hours("ts", "k").alias("ts"), F.when(F.col("k") == 0, F.col("metered")).alias("metered"))
+    hours = hours.withColumn("hour", F.hour("ts"))
+    usual = F.coalesce(*[F.avg("metered").over(Window.partitionBy(*keys)) for keys in (["account_id", "hour"], ["account_id"])])
+    hours = hours.withColumn("kwh", F.coalesce("metered", usual)).where(F.col("kwh").isNotNull())
+    base = base_price(F.col("customer_type"))
+    bills = hours.join(accounts.select("account_id", "customer_type"), "account_id").groupBy("account_id", F.trunc("ts", "month").alias("month")).agg(
+        F.count("*").alias("hours"), F.count_if(F.col("metered").isNull()).alias("estimated_hours"), F.sum("kwh").alias("kwh"),
+        F.sum(F.col("kwh") * hourly_price(base, F.col("hour"), off_peak=True)).alias("time_of_use_cost"), F.sum(F.col("kwh") * base).alias("flat_cost"))
+    cheaper = F.col("flat_cost") - F.col("time_of_use_cost") >= 0.005
+    return bills.withColumn("cheaper_tariff", F.when(cheaper, "time_of_use").otherwise("flat"))

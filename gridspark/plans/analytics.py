@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspark.operators import advice, align, clean, economics, evaluate, features, mix, quality, summaries, windows
+from gridspark.operators import advice, align, clean, economics, evaluate, features, feeds, load, mix, quality, summaries, windows
 from gridspark.plans.common import (
     demand_hourly,
     latest_reading_time,
@@ -21,6 +21,7 @@ from gridspark.plans.common import (
     weather_first_per_hour,
     weather_one_per_obs,
 )
+from gridspark.sources import payloads
 
 # ---------------------------------------------------------------------------
 # Cleaning
@@ -433,3 +434,34 @@ def forecast_bias_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand response to temperature per site, on the aligned hourly weather and demand."""
     return summaries.weather_sensitivity(align.align_weather_demand(weather(spark, data_dir), demand_hourly(spark, data_dir)))
+
+
+def coincident_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's draw in the system's monthly peak hour, to share out capacity cost."""
+    return load.coincident_peaks(demand_hourly(spark, data_dir))
+
+
+def holiday_load_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far demand on holidays and in the festival season departs from matching hours."""
+    return load.holiday_load_effect(demand_hourly(spark, data_dir))
+
+
+def issue_time_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The demand history that each submitted forecast could see, against what it became."""
+    return load.issue_time_history(table(spark, data_dir, "submitted_forecasts"), table(spark, data_dir, "demand_readings"))
+
+
+def customer_bills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly customer bills with missing meter hours estimated, under both tariffs."""
+    return economics.customer_bills(table(spark, data_dir, "account_usage"), table(spark, data_dir, "accounts"))
+
+
+def payload_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch lag and repeated fetches of the landed feeds."""
+    return feeds.payload_freshness(table(spark, data_dir, "landed_payloads"))
+
+
+def weather_backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily weather requests to send again so that no site lacks a day."""
+    landed = table(spark, data_dir, "landed_payloads")
+    return feeds.weather_backfill_plan(landed, payloads.daily_weather_ingest(landed))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridspark.functions.core import latest_per_key
-from gridspark.operators import align, clean, evaluate, features, windows
+from gridspark.operators import align, clean, day_ahead, evaluate, features, quality, windows
 from gridspark.plans.common import demand_hourly, latest_weather_time, scalar, table, weather
 from gridspark.session import cut_lineage, input_dir
 from gridspark.sources import exports, payloads, readings, tables_io
@@ -170,47 +170,27 @@ def all_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Training rows from daily weather payloads and hourly demand.
+    """Hourly training rows from daily weather payloads and clean demand.
 
-    Daily weather is spread onto its hours (only the midnight hour carries the
-    day's values, as in the daily feed) and joined to demand; quality checks are
-    written beside the table; rows with any null are dropped.
+    Quality checks are written beside the table; rows with any null are dropped.  The features have
+    the names and meaning of those in ``forecast_table``.
     """
-    from gridspark.operators import quality
+    landed, demand = table(spark, data_dir, "landed_payloads"), demand_hourly(spark, data_dir)
+    report = quality.quality_report(table(spark, data_dir, "site_weather"), table(spark, data_dir, "demand_readings"), demand)
+    report.write.mode("overwrite").parquet(out_dir or input_dir(spark, "training_quality", data_dir))
+    return day_ahead.measured_features(demand, table(spark, data_dir, "grid_sites"), payloads.daily_weather_ingest(landed))
 
-    daily = payloads.daily_weather_ingest(table(spark, data_dir, "landed_payloads"))
-    demand = demand_hourly(spark, data_dir)
-    raw = table(spark, data_dir, "demand_readings")
-    report = quality.quality_report(table(spark, data_dir, "site_weather"), raw, demand)
-    path = out_dir or input_dir(spark, "training_quality", data_dir)
-    report.write.mode("overwrite").parquet(path)
-    w = daily.drop("payload_id", "temperature_max", "temperature_min")
-    d = demand.select(F.col("series_id").alias("site_id"), "ts", "demand_mw")
-    aligned = w.join(d, ["site_id", "ts"], "inner")
-    feats = feature_matrix(aligned, None, aligned=True)
-    return feats.na.drop()
 
+def day_ahead_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly features per site for training day-ahead models and for scoring the next 24 hours."""
+    landed, sites = table(spark, data_dir, "landed_payloads"), table(spark, data_dir, "grid_sites")
+    forecasts = payloads.weather_forecast_ingest(landed, sites).join(landed.select("payload_id", "fetched_at"), "payload_id")
+    return day_ahead.day_ahead_features(demand_hourly(spark, data_dir), sites, forecasts)
 
-def forecast_table(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Future feature rows from the latest weather forecast per site, with origin demand lags.
 
-    Forecast days become rows at midnight; features that need demand history take
-    the origin lags of the site; remaining nulls become 0.
-    """
-    landed = table(spark, data_dir, "landed_payloads")
-    sites = table(spark, data_dir, "grid_sites")
-    fc = payloads.weather_forecast_ingest(landed, sites)
-    fetched = landed.select("payload_id", "fetched_at")
-    latest = fc.join(fetched, "payload_id").groupBy("site_id").agg(F.max_by("payload_id", F.struct("fetched_at", "payload_id")).alias("payload_id"))
-    days = fc.join(latest, ["site_id", "payload_id"], "inner")
-    hours = days.select("site_id", F.col("date").cast("timestamp_ntz").alias("ts"),
-                        F.col("temperature").alias("temperature_2m"), F.col("humidity").cast("double").alias("relative_humidity"),
-                        (F.col("wind_speed") / 3.6).alias("wind_speed_10m"))
-    feats = feature_matrix(hours, None)
-    as_of = as_of or scalar(table(spark, data_dir, "demand_readings").agg(F.max("ts")))
-    lags = windows.origin_lags(demand_hourly(spark, data_dir), as_of).withColumnRenamed("series_id", "site_id")
-    out = feats.join(lags, "site_id", "left")
-    return out.na.fill(0)
+def forecast_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next 24 hours of every site, ready to score with a model fitted on ``training_table``."""
+    return day_ahead_features(spark, data_dir).where("row_use = 'score'").drop("row_use", "demand_mw", "is_filled")
 
 
 def read_demand_csv(spark: SparkSession, data_dir: str) -> DataFrame:
