@@ -50,13 +50,14 @@ NAMESPACE_KEY = "spark.gridspark.namespace"
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
-    Uses ``spark.checkpoint.dir`` when the cluster names one.  Only when it is
-    unset (a local run or a test) a fresh local folder is created, once per
-    application.  A run namespace (``spark.gridspark.namespace``) keeps the
+    Uses ``spark.checkpoint.dir``, which a cluster has to name.  A local run
+    without it gets a fresh local folder, once per application.  A run namespace (``spark.gridspark.namespace``) keeps the
     state of separate runs apart under the same shared folder.
     """
     current = spark.conf.get(_STATE_KEY, None) or spark.sparkContext.getConf().get(_STATE_KEY, None)
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {_STATE_KEY} to a folder that the driver and all executors share")
         app = spark.sparkContext.applicationId
         current = _LOCAL_FALLBACK.get(app)
         if current is None:
