@@ -4,13 +4,19 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable
 from functools import lru_cache
 
 CACHED_WORDS = 300_000
 # A token may start with white space but never holds a character followed by white space, so a text
-# can be cut before every run of white space.  The cut only uses these four characters ...
-_WORD = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
+# can be cut before every run of white space.  Nor does a token hold a letter or digit with a sign
+# after it, so the signs that end a word are cut off too: "word", "word," and "word." share an entry.
+# The cut only uses these four characters ...
+_WORD = re.compile(
+    r"[ \t\n\r]*[^ \t\n\r]*[0-9A-Za-zÀ-ÖØ-öø-ÿ](?=[!-/:-@\[-`{-~]*(?:[ \t\n\r]|\Z))"
+    r"|[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+"
+)
 # ... and texts with any other white space or control separator are encoded in one piece.
 _OTHER_SPACE = re.compile(r"[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u3000\ufeff]")
 
@@ -31,31 +37,31 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
+        # Words met lately, and those met before them: rare words fade out, common ones stay.
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     @property
     def vocabulary_size(self) -> int:
         return self._tokenizer.get_vocab_size()
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        import numpy as np
-
-        return [np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: Iterable[str]) -> Iterable[bytes]:
         """The ids of each text, in order."""
-        known = self._known
         for text in texts:
             if _OTHER_SPACE.search(text):
                 yield self._encode([text])[0]
                 continue
+            if len(self._known) > CACHED_WORDS:
+                self._known, self._older = {}, self._known
+            known, older = self._known, self._older
             words = _WORD.findall(text)
-            new = list(set(words).difference(known))
-            if new:
-                if len(known) + len(new) > CACHED_WORDS:
-                    known.clear()
-                    new = list(set(words))
-                known.update(zip(new, self._encode(new), strict=True))
+            missing = set(words).difference(known)
+            new = list(missing.difference(older))
+            known.update((word, older[word]) for word in missing.difference(new))
+            known.update(zip(new, self._encode(new), strict=True))
             yield b"".join(map(known.__getitem__, words))
 
 
