@@ -53,7 +53,9 @@ def train_dictionary(docs: DataFrame, tokenizer: str, end_id: int) -> bytes:
     by hash.  With too little text to train on, the dictionary is the raw sample itself.
     """
     short = docs.where(F.length("text").between(1, DICTIONARY_TEXT)).select("text", F.xxhash64("text").alias("pick"))
-    sample = [r.text for r in short.orderBy("pick", "text").limit(DICTIONARY_DOCUMENTS).collect()]
+    # The hashes alone settle where the sample ends, so that no partition sends texts outside it.
+    last = short.select("pick").orderBy("pick").limit(DICTIONARY_DOCUMENTS).agg(F.max("pick")).first()[0]
+    sample = [r.text for r in short.where(F.col("pick") <= F.lit(last)).orderBy("pick", "text").limit(DICTIONARY_DOCUMENTS).collect()]
     encoder = word_encoder(tokenizer)
     width = 2 if max(encoder.vocabulary_size - 1, end_id) < 2**16 else 4
     arrays = [_narrow(ids, end_id, width) for ids in encoder.encode(sample)]
