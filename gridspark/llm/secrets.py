@@ -1,6 +1,7 @@
 """Secrets in texts: a pattern finds candidates, a random forest removes the false positives.
 
-Candidates are long unbroken runs of key-like characters.  The forest judges each by its length,
+Candidates are long unbroken runs of key-like characters, and whatever is assigned to a name such as
+``password``, short values and punctuation included.  The forest judges each by its length,
 the changes between kinds of characters, how much of it dictionary words cover, the words before it
 and the path of the document.  All steps are DataFrame expressions and Spark's own forest.
 """
@@ -16,18 +17,34 @@ from pyspark.sql import functions as F
 
 from gridspark.session import cut_lineage
 
-SECRET = "[A-Za-z0-9+/_=-]{16,}"
-# Up to two words before the candidate, the signs between, and the candidate; starts at a word.
-_FINDING = rf"(?<![A-Za-z0-9+/_=-])(?:[A-Za-z_-]{{1,15}}[^A-Za-z0-9]{{1,4}}){{0,2}}{SECRET}"
-NAMED = "(?i)(token|secret|passw|api.?key|access.?key|private.?key|auth|credential)"
-DIGEST = "(?i)(sha1|sha256|md5|checksum|digest|commit|revision|uuid|etag)"
+KEY = r"\w+/\-"
+NAMED = "(?i:token(?!i)|secret(?!ar)|passw|passphrase|pwd|api.?key|access.?key|private.?key|auth(?!or(?!i))|credential)"
+DIGEST = "(?i:sha1|sha256|md5|checksum|digest|commit|revision|uuid|etag)"
+
+
+def _name(words: str) -> str:
+    """A name with one of the words in it that is given a value."""
+    return rf"[{KEY}.]{{1,64}}+(?=[\"'`]?\s{{0,3}}[=:])(?<=(?:{words})[{KEY}.]{{0,40}})"
+
+
+# After a name such as ``password``: a quoted text, or all up to a space, the next name or closing signs.
+_QUOTED = "|".join(rf"(?<={q})(?=[^{q}\n]{{4}})[^{q}\\\n]*+(?:\\.[^{q}\\\n]*+){{0,99}}" for q in "\"'`")
+_INNER = r"[^\s\"'`.,;&<)}\]]*+"
+_END = r"[.,;&<)}\]]*+(?:[\s\"'`]|$)|</|[,;&][\w.-]+[\"'`]?\s?[=:]"
+_VALUE = rf"{_QUOTED}|(?<![\"'`])(?=[^\s\"'`]{{4}}){_INNER}(?:(?!{_END})[.,;&<)}}\]]{_INNER}){{0,99}}"
+_ASSIGNED = rf"((?:[{KEY}]{{1,15}}+[^{KEY}=:]{{1,6}}+)?{_name(NAMED)}[\"'`]?\s{{0,3}}(?:=>|:=|[=:])\s{{0,3}}(?:(?i:bearer|basic)\s+)?[\"'`]?+)(?![A-Za-z]+[^{KEY}]{{1,6}}[{KEY}]{{16}})({_VALUE})"
+# Anywhere else: a run of 16 key-like characters or more that is no name itself, after up to two words.
+_ANY_NAME = _name(f"{NAMED}|{DIGEST}")
+_RUN = rf"((?:(?:[{KEY}]{{1,15}}+|{_ANY_NAME})[^{KEY}]{{1,6}}+){{0,2}})(?=[{KEY}]{{16}})(?!{_ANY_NAME})([{KEY}]++(?:={{1,2}}(?![\"'`]?[{KEY}]))?)"
+# Groups 1 and 3 hold the text before a candidate, 2 and 4 the candidate.
+_FINDING = rf"(?<![{KEY}])(?:{_ASSIGNED}|{_RUN})"
 SAMPLE_PATH = "(?i)(test|example|sample|fixture|mock|doc)"
 MASK = "[secret]"
 # The forest is fitted on at most this many labelled findings of each kind, picked by hash.
 TRAINING_ROWS = 20_000
 FEATURES = [
     "length", "changes", "digits", "capitals", "covered", "longest_letters", "named", "digest_named", "assigned", "quoted",
-    "sample_path", "path_depth",
+    "signs", "sample_path", "path_depth",
 ]
 
 
@@ -50,8 +67,8 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     Columns: ``doc_id``, ``path``, ``secret`` and ``before``.  Null and empty texts have none.
     """
     found = docs.select("doc_id", F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"), F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(_FINDING), 0))).alias("match"))
-    secret = F.regexp_extract("match", f"{SECRET}$", 0)
-    return found.select("doc_id", "path", secret.alias("secret"), F.expr("left(match, length(match) - length(regexp_extract(match, '" + SECRET + "$', 0)))").alias("before"))
+    before, secret = (F.concat(*[F.regexp_extract("match", _FINDING, k) for k in groups]) for groups in ((1, 3), (2, 4)))
+    return found.select("doc_id", "path", secret.alias("secret"), before.alias("before")).where("secret != ''")
 
 
 def describe(candidates: DataFrame, words: DataFrame) -> DataFrame:
@@ -64,6 +81,7 @@ def describe(candidates: DataFrame, words: DataFrame) -> DataFrame:
         "changes": F.length(_runs(F.col("secret"))) - 1,
         "digits": F.length(F.regexp_replace("secret", "[^0-9]", "")) / size,
         "capitals": F.length(F.regexp_replace("secret", "[^A-Z]", "")) / size,
+        "signs": F.length(F.regexp_replace("secret", "[A-Za-z0-9]", "")) / size,
         "covered": F.coalesce("letters", F.lit(0)) / size,
         "longest_letters": F.array_max(F.transform(F.split("secret", "[^A-Za-z]+"), F.length)) / size,
         "named": F.col("before").rlike(NAMED),
@@ -80,13 +98,16 @@ def label_findings(findings: DataFrame) -> DataFrame:
     """Label (``is_secret``) the findings that are clear by themselves, and leave out the others.
 
     A secret is assigned to a name such as ``token`` and mixes letters and digits.  Plain words,
-    digests by name and values with hardly any different characters are none.  These labels stand in
+    digests by name and values with hardly any different characters are none.  Unquoted values with
+    brackets may be code and stay open, as do values without digits but with punctuation.  These labels stand in
     for reviewed findings where a team has none yet.
     """
-    few = F.size(F.array_distinct(F.split("secret", ""))) < 8
+    few = F.size(F.array_distinct(F.split("secret", ""))) < F.least(F.lit(8.0), F.col("length") / 2)
+    code = (F.col("quoted") == 0) & F.col("secret").rlike(r"[(\[{$]")
+    plain = (F.col("digits") == 0) & ~F.col("secret").rlike(r"[^\w+/=\-]")
     mixed = (F.col("digits") > 0.1) & (F.col("digits") < 1) & ~few
-    yes = (F.col("named") == 1) & (F.col("assigned") == 1) & mixed
-    no = few | (F.col("digits") == 0) | ((F.col("digest_named") == 1) & (F.col("named") == 0))
+    yes = (F.col("named") == 1) & (F.col("assigned") == 1) & mixed & ~code
+    no = few | plain | ((F.col("digest_named") == 1) & (F.col("named") == 0))
     return findings.withColumn("is_secret", F.when(yes, True).when(no, False)).where("is_secret is not null")
 
 
@@ -127,10 +148,19 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, path: str =
 
 
 def mask_secrets(docs: DataFrame, secrets: DataFrame) -> DataFrame:
-    """``docs`` with every secret found in a document replaced in its text by ``[secret]``."""
+    """``docs`` with every secret found in a document replaced in its text by ``[secret]``.
+
+    Secrets of fewer than 16 characters are left alone inside longer words and numbers.
+    """
     # The longest first, so that a secret inside another leaves nothing behind.
     longest = F.reverse(F.array_sort(F.collect_set(F.struct(F.length("secret").alias("n"), "secret"))))
     found = secrets.groupBy(F.col("doc_id").alias("_doc")).agg(longest.alias("_found"))
-    masked = F.aggregate(F.coalesce("_found", F.array().cast(found.schema["_found"].dataType)), F.col("text"), lambda text, x: F.replace(text, x["secret"], F.lit(MASK)))
+
+    def mask(text: Column, x: Column) -> Column:
+        literal = F.replace(x["secret"], F.lit(r"\E"), F.lit(r"\E\\E\Q"))
+        alone = F.concat(F.lit(r"(?<![A-Za-z0-9])\Q"), literal, F.lit(r"\E(?![A-Za-z0-9])"))
+        return F.when(x["n"] < 16, F.regexp_replace(text, alone, F.lit(MASK))).otherwise(F.replace(text, x["secret"], F.lit(MASK)))
+
+    masked = F.aggregate(F.coalesce("_found", F.array().cast(found.schema["_found"].dataType)), F.col("text"), mask)
     joined = docs.join(found, docs["doc_id"].eqNullSafe(F.col("_doc")), "left")
     return joined.select(*[masked.alias("text") if c == "text" else docs[c] for c in docs.columns])

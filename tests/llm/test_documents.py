@@ -172,6 +172,25 @@ def test_secrets_are_found_and_masked(spark):
     assert secrets.find_secrets(docs.limit(0)).count() == 0
 
 
+def test_secrets_keep_their_names(spark):
+    """All keys and passwords here are made up for the test."""
+    draw = random.Random(12)
+    key = lambda n=40: "".join(draw.choice("0123456789abcdef") for _ in range(n))
+    hidden = [(f"{words(draw, 1)} {name}", value) for _ in range(12) for name, value in (
+        ("API_KEY=", key()), ("export AWS_SECRET_ACCESS_KEY=", key()), ("password = ", f"{key(4)}!{key(3)}"), ('db_password: "', f"x7 {key(5)}&b"))]
+    texts = [f"{words(draw, 9)}\n{before}{value}" + '"' * before.endswith('"') + f" {words(draw, 9)}" for before, value in hidden]
+    texts += [f"{words(draw, 9)} {name}{key()} {words(draw, 5)}" for _ in range(20) for name in ("commit ", "sha256=", "checksum: ")]
+    docs = documents(spark, texts)
+    candidates = {(r.doc_id, r.secret): r.before for r in secrets.find_candidates(docs).collect()}
+    assert all(re.search("API_KEY=|ACCESS_KEY=|password", candidates[k, value]) for k, (_, value) in enumerate(hidden))
+    found = secrets.find_secrets(docs)
+    assert {(r.doc_id, r.secret) for r in found.collect()} == {(k, value) for k, (_, value) in enumerate(hidden)}
+    rows = {r.doc_id: r.text for r in secrets.mask_secrets(docs, found).collect()}
+    assert all(rows[k] == texts[k].replace(value, secrets.MASK) for k, (_, value) in enumerate(hidden))
+    short = spark.createDataFrame([(0, "", "ab1\\Ec", "", 1.0)], "doc_id long, path string, secret string, before string, probability double")
+    assert secrets.mask_secrets(documents(spark, ["pwd=ab1\\Ec, xab1\\Ecd"]), short).first().text == "pwd=[secret], xab1\\Ecd"
+
+
 def test_network_learns_and_keeps_state_over_windows():
     draw = np.random.default_rng(9)
     docs = [np.append(draw.integers(0, 5, 90) + 5 * (k % 2), 10) for k in range(2000)]
