@@ -16,41 +16,63 @@ from gridspark.llm import decontamination, language, packing, queries, secrets,
 from gridspark.session import cut_lineage, output_path
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not in ``dropped``."""
-    gone = dropped.select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs["doc_id"].eqNullSafe(F.col("_gone")), "left_anti")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a hash of the whole row as ``doc_id``, and the id itself in ``_id``.
+
+    Ids can be null or shared by different texts; the hash tells such rows apart.  Only equal rows
+    share it.  With n rows, the chance that any two different ones do is about n^2 / 2^65.
+    """
+    # The hash passes over nulls, so it also covers where they are.
+    key = F.xxhash64(*docs.columns, *[F.col(c).isNull() for c in docs.columns])
+    return docs.withColumns({"_id": F.col("doc_id"), "doc_id": key})
+
+
+def _with_ids(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Keyed rows with the columns of ``docs`` and their own ids again."""
+    return rows.select(*[F.col("_id").alias(c) if c == "doc_id" else F.col(c) for c in docs.columns])
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The keyed rows whose key is not in ``dropped``."""
+    return rows.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those in which no language makes up half of the text."""
-    judged = language.predict(docs, language.learn(docs))
-    return _without(docs, judged.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < 0.5)))
+    rows = _keyed(docs)
+    judged = language.predict(rows, language.learn(docs))
+    return _with_ids(_without(rows, judged.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < 0.5))), docs)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates.
 
-    A document that comes in several rows keeps one of them.
+    Null ids come last.  Of equal rows one stays.
     """
-    groups = cut_lineage(simhash.near_duplicates(docs, words_per_shingle=4, distance=4))
-    kept = _without(docs, groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))))
-    repeated = cut_lineage(groups.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_again")))
-    if repeated.isEmpty():
-        return kept
-    again = kept["doc_id"].eqNullSafe(F.col("_again"))
-    return kept.join(repeated, again, "left_anti").union(kept.join(repeated, again, "left_semi").dropDuplicates(["doc_id"]))
+    rows = _keyed(docs)
+    groups = cut_lineage(simhash.near_duplicates(rows, words_per_shingle=4, distance=4))
+    others = groups.where("doc_id != component_id").select("doc_id", "component_id").distinct()
+    members = others.union(others.select("component_id", "component_id").distinct())
+    first = F.min(F.struct(F.col("_id").isNull().alias("last"), "_id", "doc_id"))["doc_id"]
+    stay = members.join(rows.select("doc_id", "_id").distinct(), "doc_id").groupBy("component_id").agg(first.alias("doc_id"))
+    kept = _without(rows, cut_lineage(members.join(stay.select("doc_id"), "doc_id", "left_anti")))
+    repeated = cut_lineage(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    return _with_ids(kept, docs)
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return _without(docs, decontamination.contained_items(docs, benchmark))
+    rows = _keyed(docs)
+    return _with_ids(_without(rows, decontamination.contained_items(rows, benchmark)), docs)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask secrets in the texts; every document stays."""
-    masked = secrets.mask_secrets(docs, secrets.find_secrets(docs))
+    rows = _keyed(docs)
+    masked = _with_ids(secrets.mask_secrets(rows, secrets.find_secrets(rows)), docs)
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else masked
 
 
