@@ -38,9 +38,16 @@ def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those in which no language makes up half of the text."""
+    """Drop documents without letters and those in which no language makes up half of the text.
+
+    Languages are learnt from the labelled documents.  Without any label no language can be told, and
+    all documents with letters stay.
+    """
+    model = language.learn(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     rows = _keyed(docs)
-    judged = language.predict(rows, language.learn(docs))
+    judged = language.predict(rows, model)
     return _with_ids(_without(rows, judged.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < 0.5))), docs)
 
 

@@ -26,3 +26,9 @@ def test_rows_are_dropped_one_by_one(spark, tmp_path):
         docs = kept.localCheckpoint()
     order = lambda pairs: sorted(pairs, key=str)
     assert order((r.doc_id, r.text) for r in docs.collect()) == order([*unique, (5, copied), (None, again)])
+
+
+def test_unlabelled_documents_with_letters_stay(spark, tmp_path):
+    texts = ["some words", "Ünï", "語", "12 34", "", None]
+    docs = spark.createDataFrame([(k, t, None, None, None) for k, t in enumerate(texts)], DOCS)
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, str(tmp_path)).collect()) == [0, 1, 2]
