@@ -5,10 +5,10 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspark.llm import decontamination, language, lm_scores, packing, quality, repeats, secrets, simhash, token_shards, url_rules
+from gridspark.llm import decontamination, filter_audit, language, lm_scores, manifest, packing, quality, repeats, secrets, simhash, token_automaton, token_shards, url_rules
 from gridspark.llm.tokens import read_tokenizer
 from gridspark.session import output_path
 
@@ -83,3 +83,28 @@ def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge all documents by length and repetition."""
     return quality.judge(_table(spark, data_dir, "documents"))
+
+
+def lowered_ascii(column: str) -> Column:
+    """A text column with A-Z as lower case and every other character as it is."""
+    return F.translate(column, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prove every document against the manifest of the dataset, after every third one lost its capitals."""
+    hit = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    text = F.when(hit, lowered_ascii("text")).otherwise(F.col("text"))
+    return manifest.prove_documents(_table(spark, data_dir, "documents"), text)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count what five document filters remove per source, in every order of the filters."""
+    return filter_audit.audit_filters(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode all documents with the token automaton, decode the ids again, and report both as digests."""
+    definition = tokenizer("word_bpe_49k.json", tokenizer_dir)
+    decoded = token_automaton.decode_documents(token_automaton.encode_documents(_table(spark, data_dir, "documents"), definition), definition)
+    return decoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
