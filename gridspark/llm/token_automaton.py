@@ -23,7 +23,7 @@ KEPT_WORDS = 200_000
 # Texts are cut before white space, where normalisers and word patterns never look across ...
 _PIECE = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
 # ... but for texts with unusual white space, which stay whole.
-_UNUSUAL_SPACE = re.compile(r"[^\S \t\n\r]|[᠎​﻿]")
+_UNUSUAL_SPACE = re.compile(r"[^\S \t\n\r]|[\u180e\u200b\ufeff]")
 
 
 class TokenAutomaton:
