@@ -10,20 +10,34 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 from pyspark.sql import DataFrame
 
 from gridspark.llm.arrow import map_columns
+from gridspark.llm.tokens import _OTHER_SPACE, _WORD
 
-# Arcs and words that a worker keeps at hand; beyond it starts afresh.
+# Arcs, and words each of two lists, that a worker keeps at hand.
 KEPT_ARCS = 2_000_000
 KEPT_WORDS = 200_000
-# Texts are cut before white space, where normalisers and word patterns never look across ...
-_PIECE = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
-# ... but for texts with unusual white space, which stay whole.
-_UNUSUAL_SPACE = re.compile(r"[^\S \t\n\r]|[\u180e\u200b\ufeff]")
+
+
+class _Kept(dict):
+    """Results of ``make`` by argument.  Those not asked for in a while are forgotten."""
+
+    def __init__(self, make: Callable) -> None:
+        self._make, self._older = make, {}
+
+    def __missing__(self, key: str):
+        value = self._older.get(key)
+        if value is None:
+            value = self._make(key)
+        if len(self) >= KEPT_WORDS:
+            self._older = dict(self)
+            self.clear()
+        self[key] = value
+        return value
 
 
 class TokenAutomaton:
@@ -80,21 +94,28 @@ class TokenAutomaton:
                 last, y = made_y[0] + 1, made_y[1]
 
     def read(self, word: str, end: str = "") -> list[int]:
-        """The tokens on the one path that spells ``word``; ``end`` marks the last symbol of words."""
-        size = len(word)
-        reached, starts = [-1] * (size + 1), [0] * (size + 1)
-        for at in range(1, size + 1):
-            suffix = end if at == size else ""
-            for start in range(max(0, at - self._longest), at):
-                token = self._tokens.get(word[start:at] + suffix, -1)
-                if token >= 0 and (start == 0 or (reached[start] >= 0 and self.follows(reached[start], token))):
-                    reached[at], starts[at] = token, start
+        """The tokens on the one path that spells ``word``; ``end`` marks the last symbol of words.
+
+        Longer arcs are tried first.  A beginning of the word has one path as well, so a place from
+        which the rest can't be read is never tried twice.
+        """
+        size, at, path, places, dead = len(word), 0, [], [], set()
+        stop = min(size, self._longest)
+        while at < size:
+            while stop > at:
+                token = self._tokens.get(word[at:] + end if stop == size else word[at:stop])
+                if token is not None and stop not in dead and (not path or self.follows(path[-1], token)):
                     break
-        path, at = [], size
-        while at:
-            path.append(reached[at])
-            at = starts[at]
-        return path[::-1]
+                stop -= 1
+            if stop > at:
+                path.append(token)
+                places.append(at)
+                at, stop = stop, min(size, stop + self._longest)
+            else:
+                dead.add(at)
+                path.pop()
+                at, stop = places.pop(), at - 1
+        return path
 
 
 class AutomatonTokenizer:
@@ -110,10 +131,10 @@ class AutomatonTokenizer:
 
         spec, self._library = json.loads(definition), Tokenizer.from_str(definition)
         model, added = spec["model"], spec["added_tokens"]
-        self._end = model.get("end_of_word_suffix") or ""
+        end = model.get("end_of_word_suffix") or ""
         symbols = pre_tokenizers.ByteLevel.alphabet()
         unsupported = [k for k in ("dropout", "continuing_subword_prefix", "ignore_merges") if model.get(k)]
-        if model["type"] != "BPE" or unsupported or not all({s, s + self._end} <= model["vocab"].keys() for s in symbols):
+        if model["type"] != "BPE" or unsupported or not all({s, s + end} <= model["vocab"].keys() for s in symbols):
             raise ValueError("only plain BPE files with a symbol for every byte are supported")
         if any(t[k] for t in added for k in ("single_word", "lstrip", "rstrip", "normalized")):
             raise ValueError("only added tokens that match their very text are supported")
@@ -122,41 +143,22 @@ class AutomatonTokenizer:
         self._labels = self._automaton.labels | {number: text for text, number in self._special.items()}
         longest_first = sorted(self._special, key=len, reverse=True)
         self._cut = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if added else None
-        self._words: dict[str, list[int]] = {}
-        self._pieces: dict[str, bytes] = {}
-
-    def _word(self, word: str) -> list[int]:
-        ids = self._words.get(word)
-        if ids is None:
-            if len(self._words) >= KEPT_WORDS:
-                self._words.clear()
-            ids = self._words[word] = self._automaton.read(word, self._end)
-        return ids
+        self._words = _Kept(lambda word: self._automaton.read(word, end))
+        self._pieces = _Kept(self._encode_piece)
 
     def _encode_piece(self, piece: str) -> bytes:
         normal = self._library.normalizer.normalize_str(piece) if self._library.normalizer else piece
         words = self._library.pre_tokenizer.pre_tokenize_str(normal) if self._library.pre_tokenizer else [(normal, None)]
-        return array("I", [token for word, _ in words for token in self._word(word)]).tobytes()
-
-    def _encode_plain(self, text: str) -> Iterator[bytes]:
-        if _UNUSUAL_SPACE.search(text):
-            yield self._encode_piece(text)
-            return
-        for piece in _PIECE.findall(text):
-            ids = self._pieces.get(piece)
-            if ids is None:
-                if len(self._pieces) >= KEPT_WORDS:
-                    self._pieces.clear()
-                ids = self._pieces[piece] = self._encode_piece(piece)
-            yield ids
+        return array("I", [token for word, _ in words for token in self._words[word]]).tobytes()
+
+    def _encode_plain(self, text: str) -> bytes:
+        """The ids of a text without special tokens, piece by piece where it can be cut."""
+        return self._encode_piece(text) if _OTHER_SPACE.search(text) else b"".join(map(self._pieces.__getitem__, _WORD.findall(text)))
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
         parts = self._cut.split(text) if self._cut else [text]
-        out: list[bytes] = []
-        for k, part in enumerate(parts):
-            out.extend([array("I", [self._special[part]]).tobytes()] if k % 2 else self._encode_plain(part))
-        return b"".join(out)
+        return b"".join(array("I", [self._special[part]]).tobytes() if k % 2 else self._encode_plain(part) for k, part in enumerate(parts))
 
     def decode(self, ids: bytes) -> str:
         """The text of ids: the labels of the arcs they stand for, joined as the file says."""
