@@ -18,18 +18,21 @@ FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 # The tree over the languages' trees.  Those are named '' (no language) or ':' and the language.
 TOP = "top"
 
+# Levels of nodes from the top that are sent to every task: together at most this many nodes, about 4 MB.
+SHARED_NODES = 10_000
+
 # Each turn takes every document one level up: the changed digest replaces its own among the
 # parent's children, and the other children are the siblings that a proof has to name.
 CLIMB = """
 WITH RECURSIVE climb AS (
-  SELECT leaf, 0 AS step, parent, slot, folded, CAST(NULL AS BINARY) AS siblings FROM {leaves}
+  SELECT leaf, step, parent, slot, folded, siblings FROM {start}
   UNION ALL
   SELECT leaf, step + 1, next_parent, next_slot,
          unhex(sha2(lower(hex(concat(substring(children, 1, 32 * slot), folded, substring(children, 32 * slot + 33)))), 256)),
          concat(substring(children, 1, 32 * slot), substring(children, 32 * slot + 33))
   FROM climb JOIN {nodes} ON parent = node
 )
-SELECT leaf, step, folded, siblings FROM climb LIMIT ALL
+SELECT * FROM climb LIMIT ALL
 """
 
 
@@ -89,11 +92,12 @@ def build_levels(nodes: DataFrame) -> list[DataFrame]:
     return levels
 
 
-def _linked(nodes: DataFrame, level: int, places: DataFrame | None = None) -> DataFrame:
+def _linked(nodes: DataFrame, level: int, height: int, places: DataFrame | None = None) -> DataFrame:
     """``nodes`` of a level with their name ``node``, their ``parent`` and their ``slot`` in it.
 
-    The last node of a tree has its parent in the tree over all trees, at its ``place`` among
-    ``places`` (tree, place, places), if there are several; else it has none.
+    The last node of a language's tree has its parent in the tree over all trees, at its ``place``
+    among ``places`` (tree, place, places), if there are several; else it has none.  The levels of
+    that tree count on from the ``height`` of the languages' trees.
     """
     def up(tree: Column, above: int, pos: Column) -> dict[str, Column]:
         return {"parent": _node(tree, above, F.floor(pos / FAN_OUT)), "slot": (pos % FAN_OUT).cast("int")}
@@ -103,10 +107,33 @@ def _linked(nodes: DataFrame, level: int, places: DataFrame | None = None) -> Da
     last = nodes.where("size = 1")
     if places is None:
         return inner.unionByName(last.withColumns(up(F.col("tree"), 0, F.col("pos"))).withColumn("parent", F.when(F.lit(False), F.col("parent"))))
-    last = last.join(places, "tree").withColumns(up(F.lit(TOP), 1, F.col("place")))
+    last = last.join(places, "tree").withColumns(up(F.lit(TOP), height + 1, F.col("place")))
     return inner.unionByName(last.withColumn("parent", F.when(F.col("places") > 1, F.col("parent"))).drop("place", "places"))
 
 
+def _climb(leaves: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """The way of every leaf (leaf, parent, slot, folded) to the root: one row per ``step`` with the
+    digest ``folded`` so far and the ``siblings`` met there.
+
+    ``levels`` are those above the leaves, in order.  Near the root many leaves share few nodes, so
+    these levels go to every task; below them, leaves and nodes meet by a shuffle in which no node
+    has many leaves.
+    """
+    spark, shared, total = leaves.sparkSession, len(levels), 0
+    while shared and (total := total + levels[shared - 1].count()) <= SHARED_NODES:
+        shared -= 1
+    table = lambda part: reduce(DataFrame.union, part).select("node", F.col("parent").alias("next_parent"), F.col("slot").alias("next_slot"), "children")
+    way = leaves.select("leaf", F.lit(0).alias("step"), "parent", "slot", "folded", F.lit(None).cast("binary").alias("siblings"))
+    done = []
+    if shared:
+        way = cut_lineage(spark.sql(CLIMB, start=way, nodes=cut_lineage(table(levels[:shared]).repartition("node"))))
+        arrived = F.coalesce(F.col("parent.level") > shared, F.lit(False))
+        done, way = [way.where(~arrived)], way.where(arrived)
+    if levels[shared:]:
+        way = spark.sql(CLIMB, start=way, nodes=F.broadcast(cut_lineage(table(levels[shared:]).coalesce(1))))
+    return reduce(DataFrame.union, [*done, way])
+
+
 def prove_documents(docs: DataFrame, received_text: Column) -> DataFrame:
     """Build the manifest of ``docs`` and check every document, as received, against it.
 
@@ -127,11 +154,10 @@ def prove_documents(docs: DataFrame, received_text: Column) -> DataFrame:
     over = build_levels(languages.select("tree", "pos", "size", "digest"))
     places = languages.select(F.col("name").alias("tree"), F.col("pos").alias("place"), F.col("size").alias("places"))
 
-    documents = cut_lineage(_linked(levels[0], 0, places))
-    inner = [_linked(level, k, places) for k, level in enumerate(levels)][1:] + [_linked(level, k) for k, level in enumerate(over)][1:]
-    nodes = reduce(DataFrame.union, [n.select("node", "parent", "slot", "children") for n in inner or [documents]])
-    path = docs.sparkSession.sql(CLIMB, leaves=documents.select(F.col("row").alias("leaf"), "parent", "slot", "folded"),
-                                 nodes=nodes.select("node", F.col("parent").alias("next_parent"), F.col("slot").alias("next_slot"), "children"))
+    height = len(levels) - 1
+    documents, *inner = [_linked(level, k, height, places) for k, level in enumerate(levels)]
+    inner += [_linked(level, height + k, height) for k, level in enumerate(over)][1:]
+    path = _climb(documents.select(F.col("row").alias("leaf"), "parent", "slot", "folded"), inner)
     steps = F.array_sort(F.collect_list(F.struct("step", "folded", "siblings")))
     ways = path.groupBy(F.col("leaf").alias("row")).agg(steps.alias("steps"))
 

@@ -6,6 +6,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from gridspark.llm import manifest
 from gridspark.llm.manifest import prove_documents
 from gridspark.llm.queries import lowered_ascii
 
@@ -69,3 +70,8 @@ def test_manifest_equals_direct_hashing(spark, rows):
     expected = direct(rows, lambda r: r[0] is not None and r[0] % 3 == 0)
     order = lambda r: tuple(str(v) for v in r)
     assert sorted(map(tuple, result.collect()), key=order) == sorted(expected, key=order)
+
+
+def test_levels_below_the_shared_ones_are_joined_by_node(spark, monkeypatch):
+    monkeypatch.setattr(manifest, "SHARED_NODES", 3)
+    test_manifest_equals_direct_hashing(spark, odd_rows())
