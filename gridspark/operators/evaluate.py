@@ -138,3 +138,23 @@ def forecast_bias_by_horizon(forecasts: DataFrame, demand: DataFrame) -> DataFra
     e = F.col("y") - F.col("predicted_mw")
     return j.groupBy("series_id", "model", "lead_hours").agg(
         F.count(F.lit(1)).alias("n"), F.avg(e).alias("bias_mw"), F.avg(F.abs(e)).alias("mae_mw"))
+
+
+PUBLISHED = ["series_id", "model", "accuracy", "mape", "rmse", "mae", "r2"]
+
+
+def published_metrics(pairs: DataFrame, records: DataFrame | None = None, priority: Sequence[str] = (), threshold: float = 85.0) -> DataFrame:
+    """The metrics to publish per series: its explicit record, else those of the first good model.
+
+    ``records`` holds explicit records (the columns ``PUBLISHED``, one per series); they count whatever
+    their accuracy.  Models follow in the order of ``priority``, then by name; the first one with an
+    accuracy (100 - MAPE) above ``threshold`` is taken, even if a later one is better.  Hours without
+    demand don't count.  A series with neither gives no row.
+    """
+    metrics = forecast_metrics(pairs.where(F.col("y") != 0)).withColumn("accuracy", F.col("simple_accuracy")).select(*PUBLISHED)
+    place = F.coalesce(*[F.when(F.col("model") == m, k) for k, m in enumerate(priority)], F.lit(len(priority)))
+    candidates = metrics.where(F.col("accuracy") > threshold).withColumn("place", place)
+    if records is not None:
+        candidates = candidates.unionByName(records.select(*PUBLISHED).withColumn("place", F.lit(-1)))
+    first = candidates.groupBy("series_id").agg(F.min_by(F.struct(*PUBLISHED[1:]), F.struct("place", "model")).alias("first"))
+    return first.select("series_id", "first.*")

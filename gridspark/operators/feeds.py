@@ -42,3 +42,24 @@ def weather_backfill_plan(payloads: DataFrame, daily: DataFrame) -> DataFrame:
     meets = (runs["site_id"] == asked["site_id"]) & (asked["request_start"] <= runs["end"]) & (asked["request_end"] >= runs["begin"]) & (asked["request_start"] <= asked["request_end"])
     return runs.join(asked, meets, "left").groupBy(runs["site_id"], "begin", "end").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("attempts")).select(
         "site_id", F.col("begin").alias("request_start"), F.col("end").alias("request_end"), (F.datediff("end", "begin") + 1).alias("days"), "attempts")
+
+
+def joint_outages(demand: DataFrame, sites: DataFrame, least: int = 2) -> DataFrame:
+    """Runs of hours in which ``least`` or more sites of an entity reported nothing.
+
+    Hours are counted per entity before runs are formed, so the window over an entity holds at most
+    one row per hour, however many of its sites are out.
+    """
+    entities = sites.where(F.col("entity_code").isNotNull()).select("entity_code", F.col("site_id").alias("series_id"))
+    out = demand.where("is_filled").select("series_id", "ts").join(entities, "series_id")
+    hours = out.groupBy("entity_code", "ts").agg(F.count("*").alias("out")).where(F.col("out") >= least)
+    place = F.row_number().over(Window.partitionBy("entity_code").orderBy("ts"))
+    # Consecutive hours keep their distance to their place in the list.
+    hours = hours.withColumn("run", F.timestamp_add("HOUR", -place, F.col("ts")))
+    runs = hours.groupBy("entity_code", "run").agg(
+        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("hours"), F.max("out").alias("most_sites_out"),
+        F.sum("out").alias("lost_site_hours"))
+    members = out.join(hours, ["entity_code", "ts"]).select("entity_code", "run", "series_id").distinct()
+    members = members.groupBy("entity_code", "run").agg(F.count("*").alias("sites"))
+    return runs.join(members, ["entity_code", "run"]).select(
+        "entity_code", "start_ts", "end_ts", "hours", "sites", "most_sites_out", "lost_site_hours")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridspark.functions.core import nan_to_null, round_half_even
+from gridspark.functions.core import latest_per_key, nan_to_null, round_half_even
 from gridspark.functions.mix import (
     EMISSION_FACTORS,
     HYDRO_CAP,
@@ -150,3 +150,25 @@ def projected_mix(generation: DataFrame, days: DataFrame) -> DataFrame:
     j = j.withColumns({f: F.col(f) * 100.0 / total2 for f in MAIN_FUELS})
     long = j.unpivot([c for c in j.columns if c not in MAIN_FUELS], MAIN_FUELS, "fuel", "share_pct")
     return long
+
+
+def monthly_energy_balance(generation: DataFrame, repaired: DataFrame, sites: DataFrame) -> DataFrame:
+    """Per entity and month: generation by fuel against the total, supply against demand, and the
+    energy metered at the entity's sites as a share of its demand."""
+    g = generation.where(nan_to_null("generation_twh").isNotNull())
+    g = latest_per_key(g.select("entity_code", "date", "series", "is_aggregate_series", "generation_twh", "published_at"),
+                       ["entity_code", "date", "series"], ["published_at"])
+    named = {"generation_twh": "Total generation", "net_imports_twh": "Net Imports", "demand_twh": "Demand"}
+    twh = F.col("generation_twh")
+    balance = g.groupBy("entity_code", "date").agg(
+        F.sum(F.when(~F.col("is_aggregate_series"), twh)).alias("fuels_twh"),
+        *[F.max(F.when(F.col("series") == series, twh)).alias(name) for name, series in named.items()])
+    metered = repaired.join(sites.select("site_id", "entity_code"), "site_id").groupBy(
+        "entity_code", F.trunc("ts", "month").alias("month")).agg((F.sum("demand_mw") / 1e6).alias("metered_twh"))
+    # Published months are matched by calendar month, whatever day they are dated.
+    joined = balance.withColumn("month", F.trunc("date", "month")).join(metered, ["entity_code", "month"], "left")
+    share = F.when(F.col("demand_twh") > 0, 100.0 * F.col("metered_twh") / F.col("demand_twh"))
+    return joined.select(
+        "entity_code", "date", "fuels_twh", *named, F.round(F.col("generation_twh") - F.col("fuels_twh"), 6).alias("fuel_gap_twh"),
+        F.round(F.col("generation_twh") + F.col("net_imports_twh") - F.col("demand_twh"), 6).alias("supply_gap_twh"),
+        "metered_twh", share.alias("metered_pct"))

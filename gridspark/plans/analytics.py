@@ -395,6 +395,12 @@ def accuracy_gate(spark: SparkSession, data_dir: str, threshold: float = 85.0) -
     return evaluate.accuracy_gate(forecast_metrics(spark, data_dir), threshold)
 
 
+def published_metrics(spark: SparkSession, data_dir: str, records: DataFrame | None = None,
+                      priority: tuple[str, ...] = ("mdl-alpha", "mdl-beta")) -> DataFrame:
+    """The accuracy figures to publish for every series."""
+    return evaluate.published_metrics(_pairs(spark, data_dir), records, priority)
+
+
 def mape_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.mape_by_hour(_pairs(spark, data_dir))
 

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspark.operators import align, evaluate, forecast, models, runs
+from gridspark.operators import align, evaluate, forecast, models
 from gridspark.operators.ridge import solve, sufficient_statistics
 from gridspark.plans.common import demand_hourly, latest_reading_date, table, weather, weather_first_per_hour
 from gridspark.session import cut_lineage, input_dir
@@ -254,26 +254,6 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.json(path, schema=metrics.schema)
 
 
-def published_metrics(spark: SparkSession, data_dir: str, threshold: float = 85.0) -> DataFrame:
-    """Metrics record to publish per model from the training log.
-
-    A run's accuracy is the explained share of its early-stopped validation loss
-    (losses are on standardised targets), 100 * (1 - loss) clamped to 0..100.
-    The pooled run of a model (no series) is its explicit record; otherwise
-    per-series runs are checkpoints in order of first logging.
-    """
-    log = table(spark, data_dir, "training_log")
-    best = runs.select_best_iteration(log)
-    meta = log.groupBy("run_id").agg(F.first("series_id").alias("series_id"), F.min("logged_at").alias("first_logged"))
-    r = best.join(meta, "run_id")
-    acc = F.least(F.lit(100.0), F.greatest(F.lit(0.0), 100.0 * (1.0 - F.col("best_val_loss"))))
-    r = r.select("model", "run_id", "series_id", "best_val_loss", "best_epoch",
-                 F.when(F.col("series_id").isNull(), "explicit").otherwise("checkpoint").alias("source"),
-                 F.unix_micros(F.col("first_logged").cast("timestamp")).alias("priority"),
-                 F.when(F.col("best_val_loss").isNotNull(), acc).alias("accuracy"), F.lit(None).cast("double").alias("mape"))
-    return runs.published_metrics(r, threshold)
-
-
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aligned weather and demand standardised with each site's training statistics.
 
