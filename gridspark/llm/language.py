@@ -29,7 +29,8 @@ _NO_LETTERS = re.compile(r"[\W\d_]+")
 def trigrams(text: str) -> np.ndarray:
     """Hash buckets of the letter trigrams of a text, word borders included; empty without letters."""
     letters = _NO_LETTERS.sub(" ", text.lower()).strip()
-    if not letters:
+    # Signs such as ½ or ² are left, but no letters.
+    if not any(map(str.isalpha, letters)):
         return np.empty(0, np.int64)
     codes = np.frombuffer(f" {letters} ".encode("utf-32-le"), "<u4").astype(np.uint64)
     mixed = (codes[:-2] * np.uint64(0x1F123BB5) + codes[1:-1]) * np.uint64(0x9E3779B1) + codes[2:]

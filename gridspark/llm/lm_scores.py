@@ -87,7 +87,9 @@ def count_words(training: DataFrame) -> DataFrame:
 
 
 def _vocabulary(counts: DataFrame) -> Vocabulary:
-    top = [(bytes(r.word), r.n) for r in counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()]
+    # The counts alone settle which words are common, so that few others are sent here.
+    least = counts.select("n").orderBy(F.desc("n")).limit(COMMON_WORDS).agg(F.min("n")).first()[0]
+    top = [(bytes(r.word), r.n) for r in counts.where(F.col("n") >= F.lit(least)).orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()]
     own = {w: k for k, (w, _) in enumerate([x for x in top if x[0] != END][:OWN_CLASS])} | {END: OWN_CLASS}
     common = {w: k for k, (w, _) in enumerate(top)}
     if END not in common:  # only without training documents
@@ -128,7 +130,9 @@ def train_network(training: DataFrame, vocabulary: Vocabulary) -> Gru:
     """Fit the network to all training documents."""
     spark = training.sparkSession
     short = training.where(F.length("text").between(1, START_LENGTH)).select("text", F.xxhash64("text").alias("pick"))
-    sample = [bytes(r.text) for r in short.orderBy("pick", "text").limit(START_DOCUMENTS).collect()]
+    # The hashes alone settle where the sample ends, so that no partition sends texts outside it.
+    last = short.select("pick").orderBy("pick").limit(START_DOCUMENTS).agg(F.max("pick")).first()[0]
+    sample = [bytes(r.text) for r in short.where(F.col("pick") <= F.lit(last)).orderBy("pick", "text").limit(START_DOCUMENTS).collect()]
     network = Gru(CLASSES, OWN_CLASS)
     for rate in (0.01, 0.01, 0.005, 0.002):
         for stream in _streams(iter(sample), vocabulary):
@@ -176,7 +180,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
 
         def flush() -> Iterator[tuple]:
             for row, chance in zip(held, network.score(streams) / math.log(10) if streams else [], strict=True):
-                yield (*row[:5], row[5] + float(chance), row[6])
+                yield (*row[:5], row[5] + float(chance), *row[6:])
             held.clear()
             streams.clear()
 
@@ -186,7 +190,9 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
                 found, classes, others = vocabulary.read(text)
                 common = found[found >= 0]
                 known = int((vocabulary.counts[common] > 0).sum())
-                held.append((doc_id, out, len(found), known, float(log_counts[common].sum()), -float(vocabulary.within[classes].sum()), np.array([xxhash.xxh64_intdigest(w, 42) for w in others], np.uint64).view(np.int64)))
+                rare = Counter(others)
+                hashes = np.array([xxhash.xxh64_intdigest(w, 42) for w in rare], np.uint64).view(np.int64)
+                held.append((doc_id, out, len(found), known, float(log_counts[common].sum()), -float(vocabulary.within[classes].sum()), hashes, list(rare.values())))
                 streams.append(classes)
                 total += len(classes)
                 if total >= STREAM_TOKENS:
@@ -194,12 +200,14 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
                     total = 0
         yield from flush()
 
-    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, common double, network double, others array<long>"
+    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, common double, network double, others array<long>, times array<int>"
     map_rows(docs, score, schema).withColumn("row", F.expr("uuid()")).write.parquet(f"{folder}/documents.parquet")
     scored = spark.read.parquet(f"{folder}/documents.parquet")
     # Words beyond the common ones meet their counts in a join.
-    rare = scored.select("row", F.explode("others").alias("hash")).join(counts.select(F.xxhash64("word").alias("hash"), "n"), "hash", "left")
-    rest = rare.groupBy("row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + F.lit(SMOOTH))).alias("rare"), F.count("n").alias("rare_known"))
+    others = scored.select("row", F.explode(F.arrays_zip(F.col("others").alias("hash"), F.col("times").alias("times"))).alias("o")).select("row", "o.*")
+    rare = others.join(counts.select(F.xxhash64("word").alias("hash"), "n"), "hash", "left")
+    rest = rare.groupBy("row").agg(F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + F.lit(SMOOTH))).alias("rare"),
+                                  F.sum(F.when(F.col("n").isNotNull(), F.col("times"))).alias("rare_known"))
     words = F.col("common") + F.coalesce("rare", F.lit(0.0))
     whole = math.log10(vocabulary.tokens + SMOOTH * (vocabulary.words + 1))
     return scored.join(rest, "row", "left").select(

@@ -26,7 +26,7 @@ class WordEncoder:
 
     Results equal ``Tokenizer.encode(text, add_special_tokens=False)`` for tokenizers that split
     texts at white space, as byte-level and word-end BPE do.  Strings of special tokens inside a
-    text count as ordinary text.
+    text become those tokens, as they do there.
     """
 
     def __init__(self, definition: str) -> None:
@@ -36,7 +36,9 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
+        # Texts that hold such a string are encoded in one piece.
+        special = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._whole = re.compile("|".join([_OTHER_SPACE.pattern, *special]))
         # Words met lately, and those met before them: rare words fade out, common ones stay.
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
@@ -51,7 +53,7 @@ class WordEncoder:
     def encode(self, texts: Iterable[str]) -> Iterable[bytes]:
         """The ids of each text, in order."""
         for text in texts:
-            if _OTHER_SPACE.search(text):
+            if self._whole.search(text):
                 yield self._encode([text])[0]
                 continue
             if len(self._known) > CACHED_WORDS:

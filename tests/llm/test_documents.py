@@ -94,8 +94,8 @@ def test_language_mixtures(spark):
     table = spark.createDataFrame([*texts, (None, "one"), ("abc", None)], "text string, lang string")
     model = language.learn(table)
     mixed = f"{words(draw, 300, 'abcde')} {words(draw, 100, 'vwxyz')}"
-    rows = sorted(language.predict(documents(spark, [words(draw, 9, "abcde"), words(draw, 9, "vwxyz"), mixed, None, "", "12 !"]), model).collect())
-    assert [r.lang_pred for r in rows] == ["one", "two", "one", "und", "und", "und"]
+    rows = sorted(language.predict(documents(spark, [words(draw, 9, "abcde"), words(draw, 9, "vwxyz"), mixed, None, "", "12 !", "½ ²"]), model).collect())
+    assert [r.lang_pred for r in rows] == ["one", "two", "one", "und", "und", "und", "und"]
     assert rows[0].score == 1 and rows[2].score == pytest.approx(0.75, abs=0.04) and rows[3].score == 0
     empty = language.learn(table.limit(0))
     assert language.predict(documents(spark, ["abc"]), empty).first().lang_pred == "und"

@@ -16,7 +16,7 @@ from gridspark.session import output_path
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 TEXTS = [
-    "", None, " ", "\n\n", "A  b\t c\n\nd ", "naïve Ünï don't 12,345!", "x  y z !\x1c ?", "́ a ́b é", "<|endoftext|> a",
+    "", None, " ", "\n\n", "A  b\t c\n\nd ", "naïve Ünï don't 12,345!", "x  y z !\x1c ?", "́ a ́b é", "<|endoftext|> a", "x<|endoftext|>.",
     "日本語 テスト", "word " * 3000, "a" * 5000, "twice", "twice",
 ]
 
@@ -29,7 +29,6 @@ def direct(name, text):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition(name))
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -45,12 +44,11 @@ def test_word_encoder_equals_the_tokenizer(name):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition(name))
-    tokenizer.encode_special_tokens = True
     check()
 
 
 def documents(spark):
-    rows = [(None if i == 12 else 50 - i, t, "clash") for i, t in enumerate(TEXTS)]
+    rows = [(None if i == 13 else 50 - i, t, "clash") for i, t in enumerate(TEXTS)]
     return spark.createDataFrame(rows, "doc_id long, text string, start string"), {r[0]: r[1] for r in rows}
 
 
