@@ -210,8 +210,9 @@ DEFAULT_DAILY_WEATHER = {
 
 def daily_weather_rollup(weather: DataFrame, start, end) -> DataFrame:
     """Hourly site weather to daily rows in the ten-measure daily layout."""
-    w = unique_observations(weather)
-    w = w.where(F.to_date("ts").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    # Copies of an observation have one time, so the range comes first and prunes the scan.
+    first, after = F.lit(start).cast("date"), F.date_add(F.lit(end).cast("date"), 1)
+    w = unique_observations(weather.where((F.col("ts") >= first.cast("timestamp_ntz")) & (F.col("ts") < after.cast("timestamp_ntz"))))
     daily = w.groupBy("site_id", day_start("ts").alias("ts")).agg(
         F.avg("temperature_2m").alias("temperature_2m"),
         F.avg("relative_humidity").alias("relative_humidity"),

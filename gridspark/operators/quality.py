@@ -136,7 +136,9 @@ def quality_report(weather: DataFrame, readings: DataFrame, demand_hourly: DataF
         F.col("series_id").alias("site_id"), F.col("completeness").alias("demand_completeness"))
     sc = seasonal_consistency(demand_hourly).select(F.col("series_id").alias("site_id"),
                                                    F.col("status").alias("seasonal_status"))
-    out = vw.join(cw, "site_id", "full").join(vd, "site_id", "full").join(cd, "site_id", "full").join(sc, "site_id", "left")
+    # Series whose readings all lack a time have no score, but a row.
+    ids = readings.select(F.col("series_id").alias("site_id")).distinct()
+    out = vw.join(cw, "site_id", "full").join(ids, "site_id", "full").join(vd, "site_id", "left").join(cd, "site_id", "left").join(sc, "site_id", "left")
     out = out.select(
         "site_id",
         F.coalesce("weather_score", F.lit(0.0)).alias("weather_score"),

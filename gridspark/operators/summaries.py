@@ -23,8 +23,10 @@ def monthly_climatology(sites: DataFrame, weather: DataFrame, as_of, years: int
     Sites of the site table without observations in the window get a default
     sinusoidal climate.
     """
-    year = F.year(F.lit(as_of).cast("date"))
-    w = unique_observations(weather).where(F.year("ts").between(year - years, year - 1))
+    end = F.trunc(F.lit(as_of).cast("date"), "year")
+    start = F.add_months(end, -12 * years)
+    # Copies of an observation have one time, so the range comes first and prunes the scan.
+    w = unique_observations(weather.where((F.col("ts") >= start.cast("timestamp_ntz")) & (F.col("ts") < end.cast("timestamp_ntz"))))
     observed = w.groupBy("site_id", F.month("ts").alias("month")).agg(
         *[F.avg(m).alias(m) for m in CLIMATE_MEASURES]).withColumn("is_default", F.lit(False))
     missing = sites.select("site_id").distinct().join(observed.select("site_id").distinct(), "site_id", "left_anti")

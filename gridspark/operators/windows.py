@@ -100,7 +100,7 @@ def percent_change(generation: DataFrame) -> DataFrame:
     w = Window.partitionBy("entity_code", "series").orderBy("date")
     g = g.withColumn("previous_twh", F.lag("generation_twh").over(w))
     old, new = F.col("previous_twh"), F.col("generation_twh")
-    return g.withColumn("pct_change", F.when(old == 0, F.lit(0.0)).otherwise((new - old) / old * 100.0))
+    return g.withColumn("pct_change", F.when((old == 0) & new.isNotNull(), F.lit(0.0)).otherwise((new - old) / old * 100.0))
 
 
 def chronological_split(df: DataFrame, keys: Sequence[str] = ("series_id",), train: float = 0.7, val: float = 0.15,

@@ -5,7 +5,7 @@ cw AS (SELECT site_id, count(*) / (floor((epoch_us(max(ts)) - epoch_us(min(ts)))
        FROM wo GROUP BY 1),
 cd AS (SELECT series_id AS site_id, completeness AS demand_completeness FROM {check_completeness}),
 sc AS (SELECT series_id AS site_id, status AS seasonal_status FROM {seasonal_consistency}),
-ids AS (SELECT site_id FROM vw UNION SELECT site_id FROM vd)
+ids AS (SELECT site_id FROM vw UNION SELECT series_id FROM demand_readings)
 SELECT ids.site_id, coalesce(weather_score, 0) AS weather_score, coalesce(weather_status, 'FAIL') AS weather_status,
   coalesce(demand_score, 0) AS demand_score, coalesce(demand_status, 'FAIL') AS demand_status,
   coalesce(weather_completeness, 0) AS weather_completeness, coalesce(demand_completeness, 0) AS demand_completeness,

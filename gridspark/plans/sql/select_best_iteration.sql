@@ -8,7 +8,7 @@ WITH e AS (
 ), b AS (
   SELECT *, min(CASE WHEN ok THEN val_loss END) OVER (PARTITION BY run_id ORDER BY epoch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_best
   FROM r
-), i AS (SELECT *, ok AND (prev_best IS NULL OR val_loss < prev_best) AS improved FROM b),
+), i AS (SELECT *, ok AND val_loss < coalesce(prev_best, 'infinity'::DOUBLE) AS improved FROM b),
 c AS (
   SELECT *, k - coalesce(max(CASE WHEN improved THEN k END) OVER (PARTITION BY run_id ORDER BY epoch
                                                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS since

@@ -16,7 +16,8 @@ d AS (
   FROM d
 )
 SELECT payload_id, site_id, day_index, date, round_even(t, 1) AS temperature,
-  CAST(least(100, greatest(0, round_even(rh, 0))) AS INTEGER) AS humidity, greatest(0, round_even(v, 1)) AS wind_speed,
+  CASE WHEN rh IS NOT NULL THEN CAST(least(100, greatest(0, round_even(rh, 0))) AS INTEGER) END AS humidity,
+  CASE WHEN v IS NOT NULL THEN greatest(0, round_even(v, 1)) END AS wind_speed,
   CASE WHEN v > 30 THEN 'stormy' WHEN rh > 80 AND v > 15 THEN 'rainy' WHEN rh > 75 THEN 'cloudy' WHEN v > 20 THEN 'windy'
        ELSE 'sunny' END AS weather_condition
 FROM v

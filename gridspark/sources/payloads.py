@@ -141,11 +141,11 @@ def _forecast_parsed(payloads: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def rounded_weather(t, rh, v) -> dict:
-    """Label on unrounded values, then T and V to 1 dp, RH to an integer in 0..100 (half to even)."""
+    """Label on unrounded values, then T and V to 1 dp, RH to an integer in 0..100 (half to even); nulls stay null."""
     return {
         "temperature": round_half_even(t, 1),
-        "humidity": F.least(F.lit(100), F.greatest(F.lit(0), round_half_even(rh, 0).cast("int"))),
-        "wind_speed": F.greatest(F.lit(0.0), round_half_even(v, 1)),
+        "humidity": F.when(rh.isNotNull(), F.least(F.lit(100), F.greatest(F.lit(0), round_half_even(rh, 0).cast("int")))),
+        "wind_speed": F.when(v.isNotNull(), F.greatest(F.lit(0.0), round_half_even(v, 1))),
         "weather_condition": weather_condition(rh, v),
     }
 

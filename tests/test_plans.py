@@ -1,5 +1,6 @@
 """Plan checks: every window is partitioned, no row-at-a-time Python UDF, scans are pruned and filtered."""
 
+import datetime
 import os
 import re
 
@@ -54,3 +55,16 @@ def test_time_range_reaches_the_scan(spark, data_root):
 def test_readings_shuffled_once_before_the_hourly_window(spark, data_root):
     plan = plan_text(demand_hourly(spark, os.path.join(data_root, "sf0.001")))
     assert plan.count("Exchange hashpartitioning") <= 2
+
+
+@pytest.mark.parametrize("job", [analytics.daily_weather_rollup, analytics.default_weather_fill])
+def test_date_range_reaches_the_weather_scan(spark, data_root, job):
+    plan = plan_text(job(spark, os.path.join(data_root, "sf0.001"), datetime.date(2023, 1, 1), datetime.date(2023, 2, 1)))
+    pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", plan)
+    assert any("GreaterThanOrEqual(ts,2023-01-01T00:00)" in p and "LessThan(ts,2023-02-02T00:00)" in p for p in pushed)
+
+
+def test_climate_years_reach_the_weather_scan(spark, data_root):
+    plan = plan_text(analytics.monthly_climatology(spark, os.path.join(data_root, "sf0.001"), datetime.date(2024, 5, 1)))
+    pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", plan)
+    assert any("GreaterThanOrEqual(ts,2019-01-01T00:00)" in p and "LessThan(ts,2024-01-01T00:00)" in p for p in pushed)
