@@ -68,7 +68,8 @@ def number_rows(df: DataFrame, group: str, *order: str) -> DataFrame:
     before = F.coalesce(F.sum("rows").over(whole.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ranges = ordered.groupBy(group, "part").agg(F.min("row").alias("first"), F.count("*").alias("rows"))
     ranges = ranges.select(group, "part", (before - F.col("first")).alias("shift"), F.sum("rows").over(whole).alias("size"))
-    return ordered.join(ranges, [group, "part"]).withColumn("pos", F.col("row") + F.col("shift")).drop("part", "shift")
+    # Every level and both ends of the climb read these rows, so they are joined once.
+    return cut_lineage(ordered.join(ranges, [group, "part"]).withColumn("pos", F.col("row") + F.col("shift")).drop("part", "shift"))
 
 
 def _node(tree: Column, level: int, pos: Column) -> Column:
@@ -158,14 +159,16 @@ def prove_documents(docs: DataFrame, received_text: Column) -> DataFrame:
     documents, *inner = [_linked(level, k, height, places) for k, level in enumerate(levels)]
     inner += [_linked(level, height + k, height) for k, level in enumerate(over)][1:]
     path = _climb(documents.select(F.col("row").alias("leaf"), "parent", "slot", "folded"), inner)
-    steps = F.array_sort(F.collect_list(F.struct("step", "folded", "siblings")))
-    ways = path.groupBy(F.col("leaf").alias("row")).agg(steps.alias("steps"))
-
-    root = over[-1].first()
-    root = hex_text(F.lit(bytes(root["digest"]) if root else None))
-    folded = hex_text(F.element_at("steps", -1)["folded"])
-    siblings = F.array_join(F.transform("steps", lambda s: hex_text(s["siblings"])), "")
-    return documents.select("row", "tree", "doc_id", "digest").join(ways, "row").join(
-        languages.select(F.col("name").alias("tree"), F.col("digest").alias("top")), "tree").select(
-        "doc_id", hex_text(F.col("digest")).alias("leaf"), hex_text(F.col("top")).alias("subroot"), root.alias("root"),
-        F.sha2(siblings, 256).alias("proof_sha256"), folded.alias("folded_root"), (folded == root).alias("verified"))
+    steps = F.array_sort(F.collect_list(F.struct("step", "siblings")))
+    siblings = F.array_join(F.transform(steps, lambda s: hex_text(s["siblings"])), "")
+    # The long list of siblings ends here: only digests go into the joins.
+    path = path.select("leaf", "step", "siblings", F.when(F.col("parent").isNull(), F.col("folded")).alias("reached"))
+    ways = path.groupBy(F.col("leaf").alias("row")).agg(digest(siblings).alias("proof"), F.max("reached").alias("reached"))
+
+    top = over[-1].first()
+    root = hex_text(F.lit(bytes(top["digest"]) if top else None))
+    tops = languages.select(F.col("name").alias("tree"), F.col("digest").alias("subroot"))
+    proved = documents.select("row", "tree", "doc_id", F.col("digest").alias("leaf")).join(ways, "row").join(tops, "tree")
+    return proved.select("doc_id", hex_text(F.col("leaf")).alias("leaf"), hex_text(F.col("subroot")).alias("subroot"), root.alias("root"),
+                         hex_text(F.col("proof")).alias("proof_sha256"), hex_text(F.col("reached")).alias("folded_root"),
+                         (hex_text(F.col("reached")) == root).alias("verified"))
