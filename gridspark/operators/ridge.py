@@ -56,10 +56,14 @@ def sufficient_statistics(rows: DataFrame, design, group_col: str, fan_in: int =
     from gridspark.session import ship_package
 
     ship_package(rows.sparkSession)
-    stats = rows.mapInPandas(_partial_stats(design, group_col), STATS_SCHEMA)
+    return sum_statistics(rows.mapInPandas(_partial_stats(design, group_col), STATS_SCHEMA), fan_in)
+
+
+def sum_statistics(stats: DataFrame, fan_in: int = 16) -> dict[str, tuple]:
+    """Partial statistics (``STATS_SCHEMA``) summed per group."""
     # One partial per task and group.  Each round deals them out evenly, whatever their group, so no
     # task ever gathers all partials of one.
-    parts = rows.sparkSession.sparkContext.defaultParallelism
+    parts = stats.sparkSession.sparkContext.defaultParallelism
     while parts > 1:
         stats = stats.repartition(parts).mapInPandas(_merge_stats, STATS_SCHEMA)
         parts //= fan_in
@@ -87,21 +91,21 @@ LAMBDA_GRID = [0.1, 1.0, 10.0, 100.0, 1_000.0, 10_000.0, 100_000.0]
 
 
 def select_and_solve(fit: tuple, val: tuple | None, idx: np.ndarray | None = None,
-                     grid=LAMBDA_GRID, tolerance: float = 0.01) -> tuple[np.ndarray, float]:
+                     grid=LAMBDA_GRID, tolerance: float = 0.01, free: int = 1) -> tuple[np.ndarray, float]:
     """Ridge coefficients with the penalty chosen on validation statistics.
 
     Takes the largest penalty whose validation squared error is within
     ``tolerance`` of the best one, preferring the simpler model when the data
     cannot tell them apart.  Without validation statistics the middle of the grid
-    is used.
+    is used.  The first ``free`` columns (intercepts) are not penalised.
     """
     xtx, xty = fit[1], fit[2]
     if idx is not None:
         xtx, xty = xtx[np.ix_(idx, idx)], xty[idx]
     if val is None:
         lam = grid[len(grid) // 2]
-        return solve(xtx, xty, lam), lam
-    scored = [(lam, solve(xtx, xty, lam)) for lam in grid]
+        return solve(xtx, xty, lam, free), lam
+    scored = [(lam, solve(xtx, xty, lam, free)) for lam in grid]
     errors = [sse(val, beta, idx) for lam, beta in scored]
     best = min(errors)
     lam, beta = max(((lam, beta) for (lam, beta), err in zip(scored, errors) if err <= best + tolerance * abs(best)),
@@ -109,12 +113,12 @@ def select_and_solve(fit: tuple, val: tuple | None, idx: np.ndarray | None = Non
     return beta, lam
 
 
-def solve(xtx: np.ndarray, xty: np.ndarray, lam: float, penalise_first: bool = False) -> np.ndarray:
-    """Ridge coefficients (p x q); the intercept (first column of X) is not penalised."""
-    reg = lam * np.eye(xtx.shape[0])
-    if not penalise_first:
-        reg[0, 0] = 0.0
-    return np.linalg.solve(xtx + reg, xty)
+def solve(xtx: np.ndarray, xty: np.ndarray, lam: float, free: int = 1) -> np.ndarray:
+    """Ridge coefficients (p x q); the first ``free`` columns of X, the intercepts, are not penalised."""
+    reg = np.full(len(xtx), lam)
+    # Just enough to keep the system regular where an intercept has no rows.
+    reg[:free] = 1e-9 if free > 1 else 0.0
+    return np.linalg.solve(xtx + np.diag(reg), xty)
 
 
 def stack(series: pd.Series, width: int) -> np.ndarray:

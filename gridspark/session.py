@@ -43,7 +43,7 @@ def prepare(spark: SparkSession) -> SparkSession:
 _LOCAL_FALLBACK: dict[str, str] = {}
 # Version of the layout of incremental state (tables, logs, checkpoints); a change of layout
 # gets new folders instead of resuming state written in an older layout.
-STATE_VERSION = "v5"
+STATE_VERSION = "v6"
 NAMESPACE_KEY = "spark.gridspark.namespace"
 
 

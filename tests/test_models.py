@@ -37,36 +37,40 @@ def aligned(spark):
     return spark.createDataFrame(_series("A", 1) + _series("B", 2), SCHEMA)
 
 
-def _naive_mape(windows_pdf):
-    errs = []
-    for r in windows_pdf.itertuples():
-        x, y = np.asarray(r.x_demand), np.asarray(r.y)
-        naive = x[len(x) - 24:]
-        errs.append(np.abs(y - naive) / np.maximum(np.abs(y), 2.2e-16))
-    return 100 * np.mean(np.concatenate(errs))
-
-
-def test_multiscale_beats_seasonal_naive_and_is_finite(spark, aligned):
-    windows, _ = models.prepared_windows(aligned)
-    windows = windows.cache()
-    betas = models.fit_multiscale(windows)
-    test = windows.where(F.col("split") == "test")
-    scored = models.score_multiscale(test, betas).toPandas()
-    assert len(scored) == test.count() * 24
-    assert np.isfinite(scored.predicted_mw).all()
-    mape = 100 * np.mean(np.abs(scored.actual_mw - scored.predicted_mw) / np.abs(scored.actual_mw))
-    raw = test.select("x_demand", "y", "_mean", "_scale").toPandas()
-    raw["x_demand"] = [np.asarray(x) * s + m for x, s, m in zip(raw.x_demand, raw["_scale"], raw["_mean"])]
-    raw["y"] = [np.asarray(y) * s + m for y, s, m in zip(raw.y, raw["_scale"], raw["_mean"])]
-    assert mape < _naive_mape(raw)
-
-
-def test_contributions_average_to_the_forecast(spark, aligned):
-    windows, _ = models.prepared_windows(aligned)
-    betas = models.fit_multiscale(windows)
-    test = windows.where(F.col("split") == "test")
-    pred = models.score_multiscale(test, betas).toPandas()
-    contrib = models.score_multiscale(test, betas, contributions=True).toPandas()
+@pytest.fixture(scope="module")
+def data(aligned):
+    return models.demand_stretches(aligned)[0]
+
+
+def _frame(rows):
+    return pd.DataFrame(rows, columns=["site_id", "ts", "demand_mw", *models.WEATHER_MEASURES])
+
+
+def _windows_by_hand(rows):
+    """(site, origin, inputs, targets, end of targets) of all windows of one site's complete rows."""
+    values = rows.demand_mw.to_numpy()
+    return [(rows.site_id.iloc[0], rows.ts.iloc[i], values[i - 167:i + 1], values[i + 1:i + 25], rows.ts.iloc[i + 24])
+            for i in range(167, len(rows) - 24)]
+
+
+@pytest.mark.parametrize("model", [models.multiscale(), models.multivariate()], ids=["multiscale", "multivariate"])
+def test_forecasts_of_all_test_origins_beat_the_day_before(aligned, data, model):
+    scored = models.score(data, model, models.fit(data, model)).toPandas()
+    windows = [w for _, rows in _frame(aligned.collect()).groupby("site_id") for w in _windows_by_hand(rows.reset_index())[int((HOURS - 191) * 0.85):]]
+    expected = pd.DataFrame([(s, o, h + 1, y[h], x[144 + h]) for s, o, x, y, _ in windows for h in range(24)],
+                            columns=["site_id", "origin", "step", "y", "day_before"])
+    both = scored.merge(expected, on=["site_id", "origin", "step"])
+    assert len(both) == len(scored) == len(expected)
+    assert np.allclose(both.actual_mw, both.y)
+    assert (both.predicted_mw - both.y).abs().mean() < 0.8 * (both.day_before - both.y).abs().mean()
+
+
+def test_contributions_average_to_the_forecast(data):
+    model = models.multiscale()
+    betas = models.fit(data, model)
+    pred = models.score(data, model, betas).toPandas()
+    contrib = models.score(data, model, betas, contributions=True).toPandas()
+    assert set(contrib.pool_size) == set(models.POOL_SIZES)
     mean = contrib.groupby(["site_id", "origin", "step"]).contribution_mw.mean().reset_index()
     j = pred.merge(mean, on=["site_id", "origin", "step"])
     assert len(j) == len(pred)
@@ -79,32 +83,57 @@ def test_no_value_after_an_origin_reaches_its_forecast(spark, site):
     spans = {"A": (0, 1400), "B": (0, 900), "C": (300, 1400)}
     cut = 950 if site != "B" else 880
 
-    def rows(changed):
-        out = []
+    def scored(changed):
+        rows = []
         for k, (name, (start, end)) in enumerate(spans.items()):
             series = _series(name, k, bump_after=cut if changed and name == site else None)[start:end]
-            out += [r for n, r in enumerate(series) if n % 400 not in range(200, 206)]
-        return spark.createDataFrame(out, SCHEMA)
-
-    def scored(df):
-        w, _ = models.prepared_windows(df)
-        test = w.where(F.col("split") == "test")
-        assert w.where("fit").count() > 50
-        return (models.score_multiscale(test, models.fit_multiscale(w)).toPandas(),
-                models.score_multivariate(test, models.fit_multivariate(w)).toPandas())
+            rows += [r for n, r in enumerate(series) if n % 400 not in range(200, 206)]
+        data, _ = models.demand_stretches(spark.createDataFrame(rows, SCHEMA))
+        fits = [(m, models.fit(data, m)) for m in (models.multiscale(), models.multivariate())]
+        assert all(fits[0][1])
+        return [models.score(data, m, betas).toPandas() for m, betas in fits]
 
     limit = T0 + dt.timedelta(hours=cut)
-    for x, y in zip(scored(rows(False)), scored(rows(True)), strict=True):
+    for x, y in zip(scored(False), scored(True), strict=True):
         before = x[x.origin <= limit].merge(y[y.origin <= limit], on=["site_id", "origin", "step"])
         assert len(before) > 0
         assert np.allclose(before.predicted_mw_x, before.predicted_mw_y)
 
 
-def test_newest_window_is_scored_without_its_targets(spark, aligned):
-    w = models.latest_windows(aligned.select("site_id", "ts", "demand_mw"))
-    rows = w.collect()
-    assert {r.site_id: r.origin for r in rows} == {s: T0 + dt.timedelta(hours=HOURS - 1) for s in "AB"}
-    assert all(len(r.x_demand) == 168 and np.isnan(r.y).all() for r in rows)
+def test_each_site_is_fitted_on_all_windows_before_its_own_limit(spark):
+    """A site whose history ends early takes no training windows from the other."""
+    rows = _series("A", 1) + _series("short", 2)[:500]
+    data, _ = models.demand_stretches(spark.createDataFrame(rows, SCHEMA))
+    weeks = models.training_weeks(data)
+    bounds = np.array(sorted({*weeks, *weeks.values()}))
+    sums = models.window_sums(data, models.multiscale(), bounds)
+    ends = np.array([w[4].timestamp() * 1e6 // models.WEEK_US for _, r in _frame(rows).groupby("site_id") for w in _windows_by_hand(r.reset_index())])
+    limits = [int((T0 + dt.timedelta(hours=167 + int((n - 191) * 0.7))).replace(tzinfo=dt.timezone.utc).timestamp() * 1e6 // models.WEEK_US) for n in (HOURS, 500)]
+    assert set(weeks) == set(limits)
+    for week in weeks:
+        assert sum(v[0] for k, v in sums.items() if bounds[k] <= week) == (ends < week).sum() > 0
+
+
+def test_stretches_cut_every_window_once(spark, monkeypatch):
+    rows = spark.createDataFrame(_series("A", 4)[:900], SCHEMA)
+    monkeypatch.setattr(models, "STRETCH", 100)
+    small = models.demand_stretches(rows)[0].toPandas()
+    assert len(small) > 5
+    found = [models.cut_windows(r, ["demand_mw"], 168, 24) for r in small.itertuples()]
+    got = {o: (tuple(x), tuple(y)) for w in found for o, x, y in zip(w.origin, w.x["demand_mw"], w.y)}
+    by_hand = _windows_by_hand(_frame(_series("A", 4)[:900]))
+    assert sum(len(w.y) for w in found) == len(got) == len(by_hand)
+    assert got == {int(o.timestamp() * 1e6): (tuple(x), tuple(y)) for _, o, x, y, _ in by_hand}
+
+
+def test_newest_window_is_scored_without_its_targets(data, aligned):
+    model = models.multiscale()
+    out = models.score_latest(aligned, model, models.fit(data, model)).toPandas()
+    assert len(out) == 48 and set(out.origin) == {T0 + dt.timedelta(hours=HOURS - 1)} and out.actual_mw.isna().all()
+    # The planted pattern goes on.
+    hours = HOURS - 1 + out.step
+    truth = 1000 + 248 * np.sin(2 * np.pi * hours / 24) + 80 * np.sin(2 * np.pi * hours / 168) + 90
+    assert (out.predicted_mw - truth).abs().mean() < 40
 
 
 def test_sufficient_statistics_match_numpy(spark):
@@ -124,15 +153,18 @@ def test_sufficient_statistics_match_numpy(spark):
     assert np.allclose(beta, np.linalg.lstsq(x, y, rcond=None)[0], atol=1e-6)
 
 
-def test_without_training_windows_the_forecast_is_seasonal_naive(spark):
-    short = spark.createDataFrame(_series("A", 3)[:200], SCHEMA)
-    windows, _ = models.prepared_windows(short)
-    windows = windows.where(~F.col("fit") & ~F.col("tune"))
-    betas = models.fit_multiscale(windows)
-    test = windows.where(F.col("split") == "test")
-    scored = models.score_multiscale(test, betas).toPandas()
-    raw = test.select("origin", "x_demand", F.col("_mean").alias("mu"), F.col("_scale").alias("sc")).toPandas()
-    for r in raw.itertuples():
-        x = np.asarray(r.x_demand) * r.sc + r.mu
-        got = scored[scored.origin == r.origin].sort_values("step").predicted_mw.to_numpy()
-        assert np.allclose(got, x[-24:])
+def test_without_a_model_the_forecast_is_the_usual_day(spark):
+    data, _ = models.demand_stretches(spark.createDataFrame(_series("A", 3)[:200], SCHEMA))
+    model = models.multiscale()
+    assert models.fit(data, model) == {}
+    scored = models.score(data, model, {}).toPandas()
+    values = np.array([r[2] for r in _series("A", 3)[:200]])
+    for origin, rows in scored.groupby("origin"):
+        end = int((origin - T0).total_seconds() // 3600) + 1
+        assert np.allclose(rows.sort_values("step").predicted_mw, np.median(values[end - 168:end].reshape(7, 24), axis=0))
+
+
+def test_no_rows_give_no_forecasts(spark):
+    data, stats = models.demand_stretches(spark.createDataFrame([], SCHEMA))
+    model = models.multivariate()
+    assert models.score(data, model, models.fit(data, model)).count() == stats.count() == 0
