@@ -22,17 +22,17 @@ TOP = "top"
 SHARED_NODES = 10_000
 
 # Each turn takes every document one level up: the changed digest replaces its own among the
-# parent's children, and the other children are the siblings that a proof has to name.
+# parent's children, and the other children join the siblings that a proof has to name.
 CLIMB = """
 WITH RECURSIVE climb AS (
-  SELECT leaf, step, parent, slot, folded, siblings FROM {start}
+  SELECT leaf, parent, slot, folded, siblings FROM {start}
   UNION ALL
-  SELECT leaf, step + 1, next_parent, next_slot,
+  SELECT leaf, next_parent, next_slot,
          unhex(sha2(lower(hex(concat(substring(children, 1, 32 * slot), folded, substring(children, 32 * slot + 33)))), 256)),
-         concat(substring(children, 1, 32 * slot), substring(children, 32 * slot + 33))
+         concat(siblings, substring(children, 1, 32 * slot), substring(children, 32 * slot + 33))
   FROM climb JOIN {nodes} ON parent = node
 )
-SELECT * FROM climb LIMIT ALL
+SELECT * FROM climb WHERE parent IS NULL OR parent.level > {top} LIMIT ALL
 """
 
 
@@ -113,26 +113,22 @@ def _linked(nodes: DataFrame, level: int, height: int, places: DataFrame | None
 
 
 def _climb(leaves: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """The way of every leaf (leaf, parent, slot, folded) to the root: one row per ``step`` with the
-    digest ``folded`` so far and the ``siblings`` met there.
+    """Every leaf (leaf, parent, slot, folded) at the root: ``folded`` up to there, and all ``siblings`` on the way.
 
     ``levels`` are those above the leaves, in order.  Near the root many leaves share few nodes, so
     these levels go to every task; below them, leaves and nodes meet by a shuffle in which no node
-    has many leaves.
+    has many leaves.  Siblings gather in a document's row, so no later shuffle has to collect them.
     """
     spark, shared, total = leaves.sparkSession, len(levels), 0
     while shared and (total := total + levels[shared - 1].count()) <= SHARED_NODES:
         shared -= 1
     table = lambda part: reduce(DataFrame.union, part).select("node", F.col("parent").alias("next_parent"), F.col("slot").alias("next_slot"), "children")
-    way = leaves.select("leaf", F.lit(0).alias("step"), "parent", "slot", "folded", F.lit(None).cast("binary").alias("siblings"))
-    done = []
+    way = leaves.withColumn("siblings", F.lit(b""))
     if shared:
-        way = cut_lineage(spark.sql(CLIMB, start=way, nodes=cut_lineage(table(levels[:shared]).repartition("node"))))
-        arrived = F.coalesce(F.col("parent.level") > shared, F.lit(False))
-        done, way = [way.where(~arrived)], way.where(arrived)
+        way = cut_lineage(spark.sql(CLIMB, start=way, nodes=cut_lineage(table(levels[:shared]).repartition("node")), top=shared))
     if levels[shared:]:
-        way = spark.sql(CLIMB, start=way, nodes=F.broadcast(cut_lineage(table(levels[shared:]).coalesce(1))))
-    return reduce(DataFrame.union, [*done, way])
+        way = spark.sql(CLIMB, start=way, nodes=F.broadcast(cut_lineage(table(levels[shared:]).coalesce(1))), top=len(levels))
+    return way
 
 
 def prove_documents(docs: DataFrame, received_text: Column) -> DataFrame:
@@ -159,11 +155,8 @@ def prove_documents(docs: DataFrame, received_text: Column) -> DataFrame:
     documents, *inner = [_linked(level, k, height, places) for k, level in enumerate(levels)]
     inner += [_linked(level, height + k, height) for k, level in enumerate(over)][1:]
     path = _climb(documents.select(F.col("row").alias("leaf"), "parent", "slot", "folded"), inner)
-    steps = F.array_sort(F.collect_list(F.struct("step", "siblings")))
-    siblings = F.array_join(F.transform(steps, lambda s: hex_text(s["siblings"])), "")
     # The long list of siblings ends here: only digests go into the joins.
-    path = path.select("leaf", "step", "siblings", F.when(F.col("parent").isNull(), F.col("folded")).alias("reached"))
-    ways = path.groupBy(F.col("leaf").alias("row")).agg(digest(siblings).alias("proof"), F.max("reached").alias("reached"))
+    ways = path.select(F.col("leaf").alias("row"), digest(hex_text(F.col("siblings"))).alias("proof"), F.col("folded").alias("reached"))
 
     top = over[-1].first()
     root = hex_text(F.lit(bytes(top["digest"]) if top else None))
