@@ -27,48 +27,56 @@ FILTER_BITS = 24
 CACHED_WORDS = 400_000
 
 
-class ShingleHasher:
-    """64-bit hashes of the word shingles of texts; case and punctuation do not count."""
+class WordHasher:
+    """64-bit hashes of word sequences in texts; case and punctuation do not count."""
 
-    def __init__(self, size: int) -> None:
-        self._size, self._known = size, {}
+    def __init__(self) -> None:
+        self._known = {}
 
-    def distinct(self, text: str | None) -> np.ndarray:
-        """The distinct shingle hashes (signed), ascending; none for texts shorter than a shingle."""
+    def codes(self, text: str | None) -> np.ndarray:
+        """A hash for each word of the text."""
         words = _WORD.findall((text or "").lower())
-        if len(words) < self._size:
-            return np.empty(0, np.int64)
         known = self._known
         if len(known) > CACHED_WORDS:
             known.clear()
         for word in set(words).difference(known):
             known[word] = xxhash.xxh64_intdigest(word)
-        codes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-        hashes = np.zeros(len(words) - self._size + 1, np.uint64)
-        for k in range(self._size):
-            hashes = hashes * np.uint64(_MULTIPLIER) + codes[k : k + len(hashes)]
-        hashes ^= hashes >> np.uint64(32)
-        return np.unique((hashes * np.uint64(_MULTIPLIER)).view(np.int64))
+        return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+
+
+def distinct_shingles(codes: np.ndarray, size: int) -> np.ndarray:
+    """The distinct hashes (signed, ascending) of all runs of ``size`` words; none for shorter texts."""
+    if len(codes) < size:
+        return np.empty(0, np.int64)
+    hashes = np.zeros(len(codes) - size + 1, np.uint64)
+    for k in range(size):
+        hashes = hashes * np.uint64(_MULTIPLIER) + codes[k : k + len(hashes)]
+    hashes ^= hashes >> np.uint64(32)
+    return np.unique((hashes * np.uint64(_MULTIPLIER)).view(np.int64))
 
 
 def item_shingles(items: DataFrame, size: int, threshold: float) -> DataFrame:
-    """A row per distinct shingle of each item text.
+    """A row per distinct shingle of each item text; a text with fewer words is one shingle.
 
-    ``item`` (a key of the text), ``item_id``, ``hash``, ``n`` (shingles of the text), ``needed`` (how
-    many of them a document must have) and ``signature`` (does the hash belong to the signature?).
+    ``item`` (a key of the text), ``item_id``, ``hash``, ``words`` (in a shingle), ``n`` (shingles of
+    the text), ``needed`` (how many of them a document must have) and ``signature`` (does the hash
+    belong to the signature?).
     """
 
     def run(batches: Iterator[dict]) -> Iterator[tuple]:
-        hasher = ShingleHasher(size)
+        hasher = WordHasher()
         for batch in batches:
             for item, item_id, text in zip(batch["item"], batch["item_id"], batch["text"], strict=True):
-                hashes = hasher.distinct(text)
+                codes = hasher.codes(text)
+                words = min(size, len(codes))
+                hashes = distinct_shingles(codes, words) if words else []
                 needed = int(np.ceil(threshold * len(hashes) - 1e-9))
-                for k, value in enumerate(hashes.tolist()):
-                    yield item, item_id, value, len(hashes), needed, k <= len(hashes) - needed
+                for k, value in enumerate(hashes):
+                    yield item, item_id, int(value), words, len(hashes), needed, k <= len(hashes) - needed
 
     texts = items.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).distinct()
-    return map_rows(texts.withColumn("item", F.xxhash64("item_id", "text")), run, "item long, item_id long, hash long, n int, needed int, signature boolean")
+    schema = "item long, item_id long, hash long, words int, n int, needed int, signature boolean"
+    return map_rows(texts.withColumn("item", F.xxhash64("item_id", "text")), run, schema)
 
 
 def _membership(hashes: DataFrame) -> np.ndarray:
@@ -84,18 +92,20 @@ def _membership(hashes: DataFrame) -> np.ndarray:
 def contained_items(docs: DataFrame, items: DataFrame, size: int = 5, threshold: float = 0.8) -> DataFrame:
     """The benchmark items that each document contains: ``doc_id``, ``item_id``, ``containment``.
 
-    Whole documents are searched.  Documents or items that are null, empty or shorter than one
-    shingle match nothing.  Repeated rows count once; several texts under one ``item_id`` count as
+    Whole documents are searched.  An item of fewer than ``size`` words is contained where all its words
+    follow each other.  Documents or items without words match nothing.  Repeated rows count once; several texts under one ``item_id`` count as
     one item each and report the best.  Rows with a null id match like others.
     """
     shingles = cut_lineage(item_shingles(items, size, threshold))
     table = _membership(shingles)
+    lengths = [row.words for row in shingles.select("words").distinct().collect()]  # at most ``size``
 
     def search(batches: Iterator[dict]) -> Iterator[tuple]:
-        hasher = ShingleHasher(size)
+        hasher = WordHasher()
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                hashes = hasher.distinct(text)
+                codes = hasher.codes(text)
+                hashes = np.concatenate([np.empty(0, np.int64), *[distinct_shingles(codes, n) for n in lengths]])
                 prefix = (hashes.view(np.uint64) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
                 for value in hashes[(table[prefix >> 6] >> (prefix & 63)) & 1 == 1].tolist():
                     yield doc_id, value

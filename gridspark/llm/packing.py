@@ -13,6 +13,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -22,7 +23,9 @@ from gridspark.llm.arrow import map_rows
 from gridspark.llm.tokens import word_encoder
 from gridspark.session import cut_lineage
 
+# Pieces of one length are numbered in this many parts, and in more if a part would exceed so many rows.
 SALTS = 64
+ROWS_PER_SALT = 500_000
 
 
 @dataclass
@@ -170,12 +173,19 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     spark = pieces.sparkSession
     kept = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    salted = cut_lineage(pieces.select(*kept).withColumn("_salt", F.pmod(F.xxhash64(*[c for c in kept if dict(pieces.dtypes)[c] in ("bigint", "int", "string")]), F.lit(SALTS))))
+    pieces = cut_lineage(pieces.select(*kept))
+    counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}  # at most one per length
+    many = F.lit(SALTS)
+    for length, count in counts.items():
+        if count > SALTS * ROWS_PER_SALT:
+            many = F.when(F.col("length") == length, -(-count // ROWS_PER_SALT)).otherwise(many)
+    salted = pieces.withColumn("_salt", F.pmod(F.xxhash64(*[c for c in kept if dict(pieces.dtypes)[c] in ("bigint", "int", "string")]), many))
     sizes: dict[int, dict[int, int]] = {}
-    for row in salted.groupBy("length", "_salt").count().collect():  # at most capacity x SALTS rows
+    for row in salted.groupBy("length", "_salt").count().collect():  # at most capacity x SALTS + rows / ROWS_PER_SALT
         sizes.setdefault(row["length"], {})[row["_salt"]] = row["count"]
     layout = pack_lengths({n: sum(s.values()) for n, s in sizes.items()}, capacity)
-    before = {(n, salt): sum(c for s, c in by.items() if s < salt) for n, by in sizes.items() for salt in by}
+    before = {(n, salt): sum_before for n, by in sizes.items()
+              for salt, sum_before in zip(sorted(by), accumulate((by[s] for s in sorted(by)), initial=0))}
     runs = {n: tuple(np.array(x) for x in zip(*r, strict=True)) for n, r in layout.runs.items()}
 
     def place(batches: Iterator[dict]) -> Iterator[tuple]:

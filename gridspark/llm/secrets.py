@@ -28,10 +28,10 @@ def _name(words: str) -> str:
 
 
 # After a name such as ``password``: a quoted text, or all up to a space, the next name or closing signs.
-_QUOTED = "|".join(rf"(?<={q})(?=[^{q}\n]{{4}})[^{q}\\\n]*+(?:\\.[^{q}\\\n]*+){{0,99}}" for q in "\"'`")
+_QUOTED = "|".join(rf"(?<={q})(?=[^{q}\n]{{4}})[^{q}\\\n]*+(?:\\.[^{q}\\\n]*+)*+" for q in "\"'`")
 _INNER = r"[^\s\"'`.,;&<)}\]]*+"
 _END = r"[.,;&<)}\]]*+(?:[\s\"'`]|$)|</|[,;&][\w.-]+[\"'`]?\s?[=:]"
-_VALUE = rf"{_QUOTED}|(?<![\"'`])(?=[^\s\"'`]{{4}}){_INNER}(?:(?!{_END})[.,;&<)}}\]]{_INNER}){{0,99}}"
+_VALUE = rf"{_QUOTED}|(?<![\"'`])(?=[^\s\"'`]{{4}}){_INNER}(?:(?!{_END})[.,;&<)}}\]]{_INNER})*+"
 _ASSIGNED = rf"((?:[{KEY}]{{1,15}}+[^{KEY}=:]{{1,6}}+)?{_name(NAMED)}[\"'`]?\s{{0,3}}(?:=>|:=|[=:])\s{{0,3}}(?:(?i:bearer|basic)\s+)?[\"'`]?+)(?![A-Za-z]+[^{KEY}]{{1,6}}[{KEY}]{{16}})({_VALUE})"
 # Anywhere else: a run of 16 key-like characters or more that is no name itself, after up to two words.
 _ANY_NAME = _name(f"{NAMED}|{DIGEST}")
@@ -147,6 +147,14 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, path: str =
     return judged.where(F.col("chance") >= least).select("doc_id", "path", "secret", "before", F.col("chance").alias("probability"))
 
 
+def free_name(table: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of the table has it in any case."""
+    taken = {c.lower() for c in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def mask_secrets(docs: DataFrame, secrets: DataFrame) -> DataFrame:
     """``docs`` with every secret found in a document replaced in its text by ``[secret]``.
 
@@ -154,13 +162,14 @@ def mask_secrets(docs: DataFrame, secrets: DataFrame) -> DataFrame:
     """
     # The longest first, so that a secret inside another leaves nothing behind.
     longest = F.reverse(F.array_sort(F.collect_set(F.struct(F.length("secret").alias("n"), "secret"))))
-    found = secrets.groupBy(F.col("doc_id").alias("_doc")).agg(longest.alias("_found"))
+    owner, hidden = (free_name(docs, name) for name in ("owner", "hidden"))
+    found = secrets.groupBy(F.col("doc_id").alias(owner)).agg(longest.alias(hidden))
 
     def mask(text: Column, x: Column) -> Column:
         literal = F.replace(x["secret"], F.lit(r"\E"), F.lit(r"\E\\E\Q"))
         alone = F.concat(F.lit(r"(?<![A-Za-z0-9])\Q"), literal, F.lit(r"\E(?![A-Za-z0-9])"))
         return F.when(x["n"] < 16, F.regexp_replace(text, alone, F.lit(MASK))).otherwise(F.replace(text, x["secret"], F.lit(MASK)))
 
-    masked = F.aggregate(F.coalesce("_found", F.array().cast(found.schema["_found"].dataType)), F.col("text"), mask)
-    joined = docs.join(found, docs["doc_id"].eqNullSafe(F.col("_doc")), "left")
+    masked = F.aggregate(F.coalesce(hidden, F.array().cast(found.schema[hidden].dataType)), F.col("text"), mask)
+    joined = docs.join(found, docs["doc_id"].eqNullSafe(F.col(owner)), "left")
     return joined.select(*[masked.alias("text") if c == "text" else docs[c] for c in docs.columns])

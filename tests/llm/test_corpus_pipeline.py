@@ -23,7 +23,7 @@ def test_rows_are_dropped_one_by_one(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES[:4]:
         kept = stage(spark, docs, str(tmp_path))
         assert kept.schema == docs.schema
-        docs = kept.localCheckpoint()
+        docs = kept.checkpoint()
     order = lambda pairs: sorted(pairs, key=str)
     assert order((r.doc_id, r.text) for r in docs.collect()) == order([*unique, (5, copied), (None, again)])
 
@@ -32,3 +32,15 @@ def test_unlabelled_documents_with_letters_stay(spark, tmp_path):
     texts = ["some words", "Ünï", "語", "12 34", "", None]
     docs = spark.createDataFrame([(k, t, None, None, None) for k, t in enumerate(texts)], DOCS)
     assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, str(tmp_path)).collect()) == [0, 1, 2]
+
+
+def test_columns_of_any_name_pass_through(spark, tmp_path):
+    """Extra columns with names like those of the stages' own helpers keep their values."""
+    extra = ["own_id", "_id", "_doc", "owner", "hidden", "component_id", "hash"]
+    draw = random.Random(8)
+    rows = [(k, f"{text(draw)} password = \"Xy7{k}pQ92mZ\"", "xx", None, 1, *[f"{c}{k}" for c in extra]) for k in range(4)]  # made-up passwords
+    docs = spark.createDataFrame(rows, f"{DOCS}, {', '.join(f'{c} string' for c in extra)}")
+    spark.createDataFrame([(1, text(draw))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, str(tmp_path)).checkpoint()
+    assert {tuple(r[c] for c in ["doc_id", *extra]) for r in docs.collect()} == {(k, *[f"{c}{k}" for c in extra]) for k in range(4)}

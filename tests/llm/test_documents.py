@@ -88,6 +88,12 @@ def test_contained_items_equal_brute_force(spark):
     assert decontamination.contained_items(documents(spark, texts), table.limit(0)).count() == 0
 
 
+def test_short_items_are_found_as_whole_sequences(spark):
+    items = spark.createDataFrame([(1, "Paris, France"), (2, "...")], "item_id long, text string")
+    texts = ["In paris france won.", "France, Paris", "paris", "Paris? France!"]
+    assert {(r.doc_id, r.item_id, r.containment) for r in decontamination.contained_items(documents(spark, texts), items).collect()} == {(0, 1, 1.0), (3, 1, 1.0)}
+
+
 def test_language_mixtures(spark):
     draw = random.Random(4)
     texts = [(words(draw, 60, "abcde"), "one") for _ in range(20)] + [(words(draw, 60, "vwxyz"), "two") for _ in range(20)]
@@ -218,3 +224,10 @@ def test_likelihoods(spark):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
     assert lm_scores.score_documents(documents(spark, texts).limit(0), held_out).count() == 0
     assert lm_scores.score_documents(documents(spark, texts[:5]), F.lit(True)).count() == 5
+
+
+def test_long_assigned_values_are_whole_candidates(spark):
+    """Values made up here, with thousands of escapes or points."""
+    quoted, plain = "ab\\n1" * 5000, "Ab1.x" * 5000
+    docs = documents(spark, [f'password = "{quoted}" and more', f"api_key={plain} and more"])
+    assert {(r.doc_id, r.secret) for r in secrets.find_candidates(docs).collect()} == {(0, quoted), (1, plain)}

@@ -143,3 +143,13 @@ def test_fixed_sets_never_cost_a_sequence():
             for x in chosen:
                 rest.remove(x)
             assert (fewest(rest, 20) if rest else 0) == fewest(lengths, 20) - 1
+
+
+def test_lengths_with_many_pieces_get_more_parts(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SALTS", 2)
+    monkeypatch.setattr(packing, "ROWS_PER_SALT", 5)
+    pieces = spark.range(300).selectExpr("id AS doc_id", "if(id % 10 = 0, 7, 64) AS length")
+    rows = packing.pack_pieces(pieces, 64).collect()
+    places = sorted((r.sequence_id, r.offset, r.length) for r in rows)
+    assert len(places) == 300 and len({p[0] for p in places}) == 270 + 4
+    assert all(a[0] != b[0] or a[1] + a[2] == b[1] for a, b in zip(places, places[1:]))
