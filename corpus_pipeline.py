@@ -16,20 +16,25 @@ from gridspark.llm import decontamination, language, packing, queries, secrets,
 from gridspark.session import cut_lineage, output_path
 
 
+def _id(docs: DataFrame) -> str:
+    """The column that holds the documents' own ids while ``doc_id`` is a key of the row."""
+    return secrets.free_name(docs, "own_id")
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a hash of the whole row as ``doc_id``, and the id itself in ``_id``.
+    """``docs`` with a hash of the whole row as ``doc_id``, and the id itself under a free name, see ``_id``.
 
     Ids can be null or shared by different texts; the hash tells such rows apart.  Only equal rows
     share it.  With n rows, the chance that any two different ones do is about n^2 / 2^65.
     """
     # The hash passes over nulls, so it also covers where they are.
     key = F.xxhash64(*docs.columns, *[F.col(c).isNull() for c in docs.columns])
-    return docs.withColumns({"_id": F.col("doc_id"), "doc_id": key})
+    return docs.withColumns({_id(docs): F.col("doc_id"), "doc_id": key})
 
 
 def _with_ids(rows: DataFrame, docs: DataFrame) -> DataFrame:
     """Keyed rows with the columns of ``docs`` and their own ids again."""
-    return rows.select(*[F.col("_id").alias(c) if c == "doc_id" else F.col(c) for c in docs.columns])
+    return rows.select(*[F.col(_id(docs)).alias(c) if c == "doc_id" else F.col(c) for c in docs.columns])
 
 
 def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -60,8 +65,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     groups = cut_lineage(simhash.near_duplicates(rows, words_per_shingle=4, distance=4))
     others = groups.where("doc_id != component_id").select("doc_id", "component_id").distinct()
     members = others.union(others.select("component_id", "component_id").distinct())
-    first = F.min(F.struct(F.col("_id").isNull().alias("last"), "_id", "doc_id"))["doc_id"]
-    stay = members.join(rows.select("doc_id", "_id").distinct(), "doc_id").groupBy("component_id").agg(first.alias("doc_id"))
+    first = F.min(F.struct(F.col("own_id").isNull().alias("last"), "own_id", "doc_id"))["doc_id"]
+    stay = members.join(rows.select("doc_id", F.col(_id(docs)).alias("own_id")).distinct(), "doc_id").groupBy("component_id").agg(first.alias("doc_id"))
     kept = _without(rows, cut_lineage(members.join(stay.select("doc_id"), "doc_id", "left_anti")))
     repeated = cut_lineage(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"))
     if not repeated.isEmpty():
