@@ -91,7 +91,8 @@ def links(prints: DataFrame, distance: int = 4) -> DataFrame:
     a, b = (variants.withColumnRenamed("fingerprint", x) for x in "ab")
     differing = F.col("a").bitwiseXOR(F.col("b"))
     near = (F.col("a") < F.col("b")) & (F.bit_count(differing) <= distance) & _first_match(F.col("bit"), differing, distance)
-    return a.join(b.withColumnsRenamed({"bit": "bit_b", "rest": "rest_b"}), (F.col("bit") == F.col("bit_b")) & (F.col("rest") == F.col("rest_b")) & near).select("a", "b")
+    # Each fingerprint has 64 variants, which size estimates miss: without the hint, millions of them are broadcast.
+    return a.hint("merge").join(b.withColumnsRenamed({"bit": "bit_b", "rest": "rest_b"}), (F.col("bit") == F.col("bit_b")) & (F.col("rest") == F.col("rest_b")) & near).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, words_per_shingle: int = 4, distance: int = 4) -> DataFrame:
