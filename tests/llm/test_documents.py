@@ -40,6 +40,12 @@ def test_links_are_all_pairs_within_the_distance_once(spark):
         assert sorted(found) == near
 
 
+def test_fingerprint_variants_are_not_broadcast(spark):
+    links = simhash.links(spark.range(500).selectExpr("xxhash64(id) fingerprint"))
+    links.collect()
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def slow_fingerprint(text):
     found = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(found[k : k + 4]) for k in range(max(1, len(found) - 3))] if found else []
