@@ -46,9 +46,9 @@ def _merge_stats(batches):
             cur[3] = cur[3] + np.asarray(r.xtx)
             cur[4] = cur[4] + np.asarray(r.xty)
             cur[5] += r.yty
-    rows = [{"group": g, "n": n, "p": p, "q": q, "xtx": a.tolist(), "xty": b.tolist(), "yty": c}
-            for g, (n, p, q, a, b, c) in acc.items()]
-    yield pd.DataFrame(rows, columns=STATS_COLUMNS)
+    # Group by group, and as arrays: lists of all matrices would take several times their memory.
+    for g, (n, p, q, a, b, c) in acc.items():
+        yield pd.DataFrame([(g, n, p, q, a, b, c)], columns=STATS_COLUMNS)
 
 
 def sufficient_statistics(rows: DataFrame, design, group_col: str, fan_in: int = 16) -> dict[str, tuple]:
@@ -61,21 +61,20 @@ def sufficient_statistics(rows: DataFrame, design, group_col: str, fan_in: int =
 
 def sum_statistics(stats: DataFrame, fan_in: int = 16) -> dict[str, tuple]:
     """Partial statistics (``STATS_SCHEMA``) summed per group."""
+    return {r["group"]: (r["n"], np.reshape(r["xtx"], (r["p"], r["p"])), np.reshape(r["xty"], (r["p"], r["q"])), r["yty"])
+            for r in merged_statistics(stats, fan_in).collect()}
+
+
+def merged_statistics(stats: DataFrame, fan_in: int = 16) -> DataFrame:
+    """Partial statistics summed to one row per group."""
     # One partial per task and group.  Each round deals them out evenly, whatever their group, so no
     # task ever gathers all partials of one.
     parts = stats.sparkSession.sparkContext.defaultParallelism
     while parts > 1:
         stats = stats.repartition(parts).mapInPandas(_merge_stats, STATS_SCHEMA)
         parts //= fan_in
-    out: dict[str, tuple] = {}
-    for r in stats.collect():
-        p, q = r["p"], r["q"]
-        cur = (r["n"], np.asarray(r["xtx"]).reshape(p, p), np.asarray(r["xty"]).reshape(p, q), r["yty"])
-        if r["group"] in out:
-            prev = out[r["group"]]
-            cur = (prev[0] + cur[0], prev[1] + cur[1], prev[2] + cur[2], prev[3] + cur[3])
-        out[r["group"]] = cur
-    return out
+    # A group has few partials left; summed once more, the driver gets each matrix once.
+    return stats.repartition("group").mapInPandas(_merge_stats, STATS_SCHEMA)
 
 
 def sse(stats: tuple, beta: np.ndarray, idx: np.ndarray | None = None) -> float:

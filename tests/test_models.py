@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridspark.operators import models
-from gridspark.operators.ridge import select_and_solve, sufficient_statistics
+from gridspark.operators.ridge import STATS_SCHEMA, merged_statistics, select_and_solve, sufficient_statistics
 
 T0 = dt.datetime(2023, 1, 1)
 HOURS = 1400
@@ -168,3 +168,10 @@ def test_no_rows_give_no_forecasts(spark):
     data, stats = models.demand_stretches(spark.createDataFrame([], SCHEMA))
     model = models.multivariate()
     assert models.score(data, model, models.fit(data, model)).count() == stats.count() == 0
+
+
+def test_each_group_reaches_the_driver_once(spark):
+    """However many tasks summed a group, one row of it is left."""
+    partial = spark.range(0, 40, 1, 20).selectExpr("string(id % 2) `group`", "1L n", "1 p", "1 q", "array(double(id)) xtx", "array(2D) xty", "3D yty")
+    rows = merged_statistics(partial.select(*[f.split()[0] for f in STATS_SCHEMA.split(", ")])).collect()
+    assert sorted((r["group"], r["n"], r["xtx"], r["xty"], r["yty"]) for r in rows) == [("0", 20, [380.0], [40.0], 60.0), ("1", 20, [400.0], [40.0], 60.0)]
