@@ -218,8 +218,8 @@ def _sums(model: Forecaster, bounds: np.ndarray):
                 a, b = model.design(part, x), (y - centre) / unit
                 n, xtx, xty, yty = total.get(k, (0, 0.0, 0.0, 0.0))
                 total[k] = [n + len(a), xtx + a.T @ a, xty + a.T @ b, yty + float((b * b).sum())]
-        yield pd.DataFrame([(str(k), n, len(xtx), xty.shape[1], xtx.ravel().tolist(), xty.ravel().tolist(), yty)
-                            for k, (n, xtx, xty, yty) in total.items()], columns=STATS_COLUMNS)
+        for k, (n, xtx, xty, yty) in total.items():
+            yield pd.DataFrame([(str(k), n, len(xtx), xty.shape[1], xtx.ravel(), xty.ravel(), yty)], columns=STATS_COLUMNS)
     return run
 
 
