@@ -18,22 +18,8 @@ FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 # The tree over the languages' trees.  Those are named '' (no language) or ':' and the language.
 TOP = "top"
 
-# Levels of nodes from the top that are sent to every task: together at most this many nodes, about 4 MB.
-SHARED_NODES = 10_000
-
-# Each turn takes every document one level up: the changed digest replaces its own among the
-# parent's children, and the other children join the siblings that a proof has to name.
-CLIMB = """
-WITH RECURSIVE climb AS (
-  SELECT leaf, parent, slot, folded, siblings FROM {start}
-  UNION ALL
-  SELECT leaf, next_parent, next_slot,
-         unhex(sha2(lower(hex(concat(substring(children, 1, 32 * slot), folded, substring(children, 32 * slot + 33)))), 256)),
-         concat(siblings, substring(children, 1, 32 * slot), substring(children, 32 * slot + 33))
-  FROM climb JOIN {nodes} ON parent = node
-)
-SELECT * FROM climb WHERE parent IS NULL OR parent.level > {top} LIMIT ALL
-"""
+# A level of at most this many nodes is sent to every task with the ways from there to the root, about 4 MB.
+SHARED_NODES = 2_000
 
 
 def digest(value: Column) -> Column:
@@ -68,14 +54,10 @@ def number_rows(df: DataFrame, group: str, *order: str) -> DataFrame:
     before = F.coalesce(F.sum("rows").over(whole.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ranges = ordered.groupBy(group, "part").agg(F.min("row").alias("first"), F.count("*").alias("rows"))
     ranges = ranges.select(group, "part", (before - F.col("first")).alias("shift"), F.sum("rows").over(whole).alias("size"))
-    # Every level and both ends of the climb read these rows, so they are joined once.
+    # The lowest parents and the proofs both read these rows, so they are joined once.
     return cut_lineage(ordered.join(ranges, [group, "part"]).withColumn("pos", F.col("row") + F.col("shift")).drop("part", "shift"))
 
 
-def _node(tree: Column, level: int, pos: Column) -> Column:
-    return F.struct(tree.alias("tree"), F.lit(level).alias("level"), pos.alias("pos"))
-
-
 def build_levels(nodes: DataFrame) -> list[DataFrame]:
     """All levels of the trees over ``nodes`` (tree, pos, size, digest), the given one first.
 
@@ -93,42 +75,37 @@ def build_levels(nodes: DataFrame) -> list[DataFrame]:
     return levels
 
 
-def _linked(nodes: DataFrame, level: int, height: int, places: DataFrame | None = None) -> DataFrame:
-    """``nodes`` of a level with their name ``node``, their ``parent`` and their ``slot`` in it.
+def _above(nodes: DataFrame) -> DataFrame:
+    """``nodes`` as the parents that ``_ways`` takes."""
+    return nodes.select("tree", F.col("pos").alias("parent"), F.col("children").alias("run"), "way", "subroot")
 
-    The last node of a language's tree has its parent in the tree over all trees, at its ``place``
-    among ``places`` (tree, place, places), if there are several; else it has none.  The levels of
-    that tree count on from the ``height`` of the languages' trees.
-    """
-    def up(tree: Column, above: int, pos: Column) -> dict[str, Column]:
-        return {"parent": _node(tree, above, F.floor(pos / FAN_OUT)), "slot": (pos % FAN_OUT).cast("int")}
 
-    nodes = nodes.withColumn("node", _node(F.col("tree"), level, F.col("pos")))
-    inner = nodes.where("size > 1").withColumns(up(F.col("tree"), level + 1, F.col("pos")))
-    last = nodes.where("size = 1")
-    if places is None:
-        return inner.unionByName(last.withColumns(up(F.col("tree"), 0, F.col("pos"))).withColumn("parent", F.when(F.lit(False), F.col("parent"))))
-    last = last.join(places, "tree").withColumns(up(F.lit(TOP), height + 1, F.col("place")))
-    return inner.unionByName(last.withColumn("parent", F.when(F.col("places") > 1, F.col("parent"))).drop("place", "places"))
+def _ways(nodes: DataFrame, parents: DataFrame, shared: bool) -> DataFrame:
+    """``nodes`` with their ``way`` to the root: per level, the siblings to the ``left`` and to the ``right``.
 
+    A node's way is its place in its parent's ``run`` of children, then the way of the parent.  The
+    last node of a tree has no such run and takes the way as it is.
+    """
+    slot, run = (F.col("pos") % FAN_OUT).cast("int"), F.col("run")
+    here = F.struct(F.substr(run, F.lit(1), 32 * slot).alias("left"), F.substr(run, 32 * slot + 33).alias("right"))
+    found = nodes.withColumn("parent", F.floor(F.col("pos") / FAN_OUT)).join(F.broadcast(parents) if shared else parents, ["tree", "parent"])
+    return found.withColumn("way", F.when(run.isNull(), F.col("way")).otherwise(F.concat(F.array(here), "way"))).drop("parent", "run")
 
-def _climb(leaves: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """Every leaf (leaf, parent, slot, folded) at the root: ``folded`` up to there, and all ``siblings`` on the way.
 
-    ``levels`` are those above the leaves, in order.  Near the root many leaves share few nodes, so
-    these levels go to every task; below them, leaves and nodes meet by a shuffle in which no node
-    has many leaves.  Siblings gather in a document's row, so no later shuffle has to collect them.
+def _descend(levels: list[DataFrame], roots: DataFrame) -> DataFrame:
+    """The lowest of ``levels`` with the ``way`` and ``subroot`` of every node.
+
+    ``roots`` (tree, height, way, subroot) are the last nodes of the trees and their levels.  Ways are
+    handed down from parent to children, so only parents with their ways are shuffled, an eighth
+    of the nodes below them.
     """
-    spark, shared, total = leaves.sparkSession, len(levels), 0
-    while shared and (total := total + levels[shared - 1].count()) <= SHARED_NODES:
-        shared -= 1
-    table = lambda part: reduce(DataFrame.union, part).select("node", F.col("parent").alias("next_parent"), F.col("slot").alias("next_slot"), "children")
-    way = leaves.withColumn("siblings", F.lit(b""))
-    if shared:
-        way = cut_lineage(spark.sql(CLIMB, start=way, nodes=cut_lineage(table(levels[:shared]).repartition("node")), top=shared))
-    if levels[shared:]:
-        way = spark.sql(CLIMB, start=way, nodes=F.broadcast(cut_lineage(table(levels[shared:]).coalesce(1))), top=len(levels))
-    return way
+    last = lambda k: roots.where(F.col("height") == k).select("tree", F.lit(0).cast("long").alias("parent"), F.lit(None).cast("binary").alias("run"), "way", "subroot")
+    parents, count = last(len(levels) - 1), roots.count()
+    held = count
+    for k in range(len(levels) - 1, 0, -1):
+        ways = _ways(levels[k], parents, held <= SHARED_NODES)
+        parents, held = _above(ways).union(last(k - 1)), count + levels[k].count()
+    return _ways(levels[0], parents, held <= SHARED_NODES)
 
 
 def prove_documents(docs: DataFrame, received_text: Column) -> DataFrame:
@@ -146,22 +123,19 @@ def prove_documents(docs: DataFrame, received_text: Column) -> DataFrame:
     leaves = docs.select(F.coalesce(F.concat(F.lit(":"), "lang"), F.lit("")).alias("tree"), F.col("doc_id"),
                          document_digest().alias("digest"), document_digest(text=received_text).alias("folded"))
     levels = build_levels(number_rows(leaves, "tree", "doc_id", "digest"))
-    tops = reduce(DataFrame.union, [level.where("size = 1").select(F.lit(TOP).alias("tree"), F.col("tree").alias("name"), "digest") for level in levels])
-    languages = number_rows(tops, "tree", "name")
-    over = build_levels(languages.select("tree", "pos", "size", "digest"))
-    places = languages.select(F.col("name").alias("tree"), F.col("pos").alias("place"), F.col("size").alias("places"))
-
-    height = len(levels) - 1
-    documents, *inner = [_linked(level, k, height, places) for k, level in enumerate(levels)]
-    inner += [_linked(level, height + k, height) for k, level in enumerate(over)][1:]
-    path = _climb(documents.select(F.col("row").alias("leaf"), "parent", "slot", "folded"), inner)
-    # The long list of siblings ends here: only digests go into the joins.
-    ways = path.select(F.col("leaf").alias("row"), digest(hex_text(F.col("siblings"))).alias("proof"), F.col("folded").alias("reached"))
-
+    tops = reduce(DataFrame.union, [level.where("size = 1").select(F.lit(TOP).alias("tree"), F.col("tree").alias("name"), F.lit(k).alias("height"), "digest")
+                                    for k, level in enumerate(levels)])
+    over = build_levels(number_rows(tops, "tree", "name"))
     top = over[-1].first()
     root = hex_text(F.lit(bytes(top["digest"]) if top else None))
-    tops = languages.select(F.col("name").alias("tree"), F.col("digest").alias("subroot"))
-    proved = documents.select("row", "tree", "doc_id", F.col("digest").alias("leaf")).join(ways, "row").join(tops, "tree")
-    return proved.select("doc_id", hex_text(F.col("leaf")).alias("leaf"), hex_text(F.col("subroot")).alias("subroot"), root.alias("root"),
-                         hex_text(F.col("proof")).alias("proof_sha256"), hex_text(F.col("reached")).alias("folded_root"),
-                         (hex_text(F.col("reached")) == root).alias("verified"))
+
+    whole = over[-1].select("tree", F.lit(len(over) - 1).alias("height"), F.expr("CAST(array() AS ARRAY<STRUCT<left: BINARY, right: BINARY>>)").alias("way"),
+                            F.lit(None).cast("binary").alias("subroot"))
+    languages = _descend(over, whole).select(F.col("name").alias("tree"), "height", "way", F.col("digest").alias("subroot"))
+    documents = _descend(levels, cut_lineage(languages))
+
+    siblings = F.aggregate("way", F.lit(b""), lambda done, level: F.concat(done, level["left"], level["right"]))
+    reached = F.aggregate("way", F.col("folded"), lambda node, level: digest(hex_text(F.concat(level["left"], node, level["right"]))))
+    proved = documents.select("doc_id", "digest", "subroot", digest(hex_text(siblings)).alias("proof"), hex_text(reached).alias("folded_root"))
+    return proved.select("doc_id", hex_text(F.col("digest")).alias("leaf"), hex_text(F.col("subroot")).alias("subroot"), root.alias("root"),
+                         hex_text(F.col("proof")).alias("proof_sha256"), "folded_root", (F.col("folded_root") == root).alias("verified"))
