@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridspark.functions.core import add_hours, hours_between
+from gridspark.functions.core import add_hours, epoch_seconds, hours_between
 from gridspark.operators.day_ahead import LAGS, LEAD
 from gridspark.operators.windows import chronological_split
 from gridspark.session import cut_lineage, ship_package
@@ -30,9 +30,9 @@ def forecast_hours(features: DataFrame) -> DataFrame:
     the split's last part; nothing is fitted on them.
     """
     last = F.max(F.when(F.col("row_use") == "train", F.col("ts"))).over(Window.partitionBy("site_id"))
-    known = features.where("row_use = 'train'")
-    split = chronological_split(known.select("site_id", "ts"), ["site_id"]).select("site_id", "ts", (F.col("split") == "test").alias("is_test"))
-    rows = features.join(split, ["site_id", "ts"], "left").withColumn("_last", last)
+    # Split beside the hours to come, so that the rows stay where their site is.
+    is_test = F.when(F.col("row_use") == "train", F.col("split") == "test")
+    rows = chronological_split(features.withColumn("_last", last), ["site_id", "row_use"]).withColumn("is_test", is_test).drop("split")
     step = F.pmod(hours_between("ts", "_last").cast("int") - 1, F.lit(LEAD)) + 1
     return rows.withColumn("step", step).withColumn("origin", add_hours("ts", -F.col("step"))).drop("_last")
 
@@ -40,11 +40,10 @@ def forecast_hours(features: DataFrame) -> DataFrame:
 def model_inputs(hours: DataFrame) -> DataFrame:
     """``hours`` with the ``base`` of each forecast, the site's ``scale`` and the ``inputs`` of the correction."""
     lags = [F.col(f"demand_lag_{n}h") for n in LAGS]
-    level = F.percentile(F.abs("demand_mw"), 0.5)
-    scale = hours.where(~F.col("is_test")).groupBy("site_id").agg(level.alias("scale"))
+    level = F.percentile(F.when(~F.col("is_test"), F.abs("demand_mw")), 0.5).over(Window.partitionBy("site_id"))
     found = F.array_sort(F.array_compact(F.array(*lags)))
     middle = F.when(F.size(found) > 0, F.get(found, F.floor(F.size(found) / 2).cast("int")))
-    rows = hours.join(scale, "site_id", "left").withColumns({
+    rows = hours.withColumn("scale", level).withColumns({
         "base": middle, "scale": F.when(F.col("scale") > 0, F.col("scale")).otherwise(1.0)})
 
     def share(change):
@@ -93,25 +92,25 @@ def predict(rows: DataFrame, model: DataFrame) -> DataFrame:
     """
     added = F.aggregate(F.zip_with("inputs", "weights", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
     scored = rows.join(model.select("site_id", "weights"), "site_id", "left").select(
-        "site_id", "origin", "step", "ts", "row_use", F.when(~F.col("is_filled"), F.col("demand_mw")).alias("actual_mw"),
+        "site_id", "origin", "step", "ts", "is_test", F.when(~F.col("is_filled"), F.col("demand_mw")).alias("actual_mw"),
         (F.col("base") + F.coalesce(added, F.lit(0.0)) * F.col("scale")).alias("predicted_mw"))
     last = Window.partitionBy("site_id")
     origins = rows.where("row_use = 'train'").withColumn("_last", F.max("ts").over(last)).where(
         (F.col("step") == LEAD) & (F.col("is_test") & ~F.col("is_filled") | (F.col("ts") == F.col("_last")))).select(
         "site_id", F.col("ts").alias("origin"), F.col("demand_mw").alias("at_origin"))
-    # An error counts for the origins of the four weeks after it.
-    errors = scored.where(F.col("actual_mw").isNotNull() & F.col("predicted_mw").isNotNull()).select(
-        "site_id", F.explode(F.transform(F.sequence(F.lit(1), F.lit(ERROR_DAYS)), lambda k: add_hours("origin", k * LEAD))).alias("origin"),
-        (F.col("actual_mw") - F.col("predicted_mw")).alias("error"))
-    spread = errors.join(origins, ["site_id", "origin"], "left_semi").groupBy("site_id", "origin").agg(
-        F.percentile("error", [0.1, 0.9]).alias("spread"))
+    # The errors of the four weeks before an origin, found where the site's hours are: no error is copied to later origins.
+    weeks = last.orderBy(F.floor(epoch_seconds("origin") / 3600)).rangeBetween(-ERROR_DAYS * LEAD, -LEAD)
+    scored = scored.withColumn("spread", F.percentile(F.col("actual_mw") - F.col("predicted_mw"), [0.1, 0.9]).over(weeks))
+    # What follows a test origin is a test hour itself or still to come.
+    scored = scored.where(F.coalesce("is_test", F.lit(True)))
     predicted = F.coalesce("predicted_mw", "at_origin")
     low, high = F.coalesce(F.col("spread")[0], F.lit(0.0)), F.coalesce(F.col("spread")[1], F.lit(0.0))
-    return scored.join(origins, ["site_id", "origin"]).join(spread, ["site_id", "origin"], "left").select(
+    return scored.join(origins, ["site_id", "origin"]).select(
         "site_id", "origin", "step", "ts", predicted.alias("predicted_mw"), (predicted + F.least(low, F.lit(0.0))).alias("lower_mw"),
         (predicted + F.greatest(high, F.lit(0.0))).alias("upper_mw"), "actual_mw")
 
 
 def prepare(features: DataFrame) -> DataFrame:
     """The rows that ``fit`` and ``predict`` take, written once."""
-    return cut_lineage(model_inputs(forecast_hours(features)))
+    return cut_lineage(model_inputs(forecast_hours(features)).select(
+        "site_id", "ts", "row_use", "demand_mw", "is_filled", "is_test", "origin", "step", "base", "scale", "inputs"))

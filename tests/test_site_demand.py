@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridspark.operators import day_ahead, day_ahead_forecast, history, profiles, storage, tuning
+from tests.test_plans import plan_text
 
 T0 = dt.datetime(2023, 3, 1)
 DEMAND = "series_id STRING, ts TIMESTAMP_NTZ, demand_mw DOUBLE, is_filled BOOLEAN"
@@ -55,6 +56,16 @@ def test_day_ahead_forecast_beats_yesterday_and_ignores_what_comes_later(spark):
     assert not np.allclose(found[~same].predicted_mw, changed[~same].predicted_mw)
 
 
+def test_day_ahead_forecast_copies_no_errors_and_keeps_hours_by_site(spark):
+    sites = spark.createDataFrame([("A", 20.0, 8.0, 60.0, 10.0)], SITES)
+    features = day_ahead.day_ahead_features(spark.createDataFrame(made_up_demand("A", 400, 5), DEMAND), sites, spark.createDataFrame([], FORECASTS))
+    prepared = day_ahead_forecast.prepare(features)
+    plan = plan_text(day_ahead_forecast.predict(prepared, day_ahead_forecast.fit(prepared)))
+    assert "Generate" not in plan, "every error is copied to the origins of four weeks"
+    hours = day_ahead_forecast.model_inputs(day_ahead_forecast.forecast_hours(features.localCheckpoint()))
+    assert plan_text(hours).count("hashpartitioning(") == 1
+
+
 def usage_of(spark, shapes, days=3):
     rows, number = [], 0
     for account, shape in shapes.items():
