@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gridspark.llm import manifest
 from gridspark.llm.manifest import prove_documents
 from gridspark.llm.queries import lowered_ascii
+from tests.test_plans import plan_text
 
 SCHEMA = "doc_id long, source string, lang string, n_chars long, text string, tree string, row string"
 
@@ -75,3 +76,10 @@ def test_manifest_equals_direct_hashing(spark, rows):
 def test_levels_below_the_shared_ones_are_joined_by_node(spark, monkeypatch):
     monkeypatch.setattr(manifest, "SHARED_NODES", 3)
     test_manifest_equals_direct_hashing(spark, odd_rows())
+
+
+def test_a_document_is_shuffled_to_its_parent_only(spark):
+    """Ways come down from the parents, so no plan carries documents through the levels above."""
+    rows = [(k, "web", "en", 3, f"Text {k}", "", "") for k in range(600)]
+    plan = plan_text(prove_documents(spark.createDataFrame(rows, SCHEMA), F.col("text")))
+    assert "Recursive" not in plan and "UnionLoop" not in plan
