@@ -201,7 +201,8 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         yield from flush()
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, common double, network double, others array<long>, times array<int>"
-    map_rows(docs, score, schema).withColumn("row", F.expr("uuid()")).write.parquet(f"{folder}/documents.parquet")
+    # Rows are numbered as they are written: every rare word of a document carries this number through two shuffles.
+    map_rows(docs, score, schema).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/documents.parquet")
     scored = spark.read.parquet(f"{folder}/documents.parquet")
     # Words beyond the common ones meet their counts in a join.
     others = scored.select("row", F.explode(F.arrays_zip(F.col("others").alias("hash"), F.col("times").alias("times"))).alias("o")).select("row", "o.*")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gridspark.llm import components, decontamination, language, lm_scores, quality, secrets, simhash, url_rules
 from gridspark.llm.gru import Gru
+from tests.test_plans import plan_text
 
 DOCS = "doc_id long, text string, lang string, source string, component_id string"
 
@@ -232,6 +233,11 @@ def test_likelihoods(spark):
     assert lm_scores.score_documents(documents(spark, texts[:5]), F.lit(True)).count() == 5
 
 
+def test_rare_words_carry_a_number_and_no_text_for_their_document(spark):
+    plan = plan_text(lm_scores.score_documents(documents(spark, ["a b c", "a b d", None]), F.lit(False)))
+    assert "row:bigint" in plan
+
+
 def test_long_assigned_values_are_whole_candidates(spark):
     """Values made up here, with thousands of escapes or points."""
     quoted, plain = "ab\\n1" * 5000, "Ab1.x" * 5000
