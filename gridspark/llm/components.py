@@ -15,6 +15,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     smallest one, then every node links its smaller neighbours and itself to the smallest.  The
     table ends as one star per component.  The number of rounds grows with the logarithm of the
     longest chain, and a node with very many links is split by the skew join like any hot key.
+    Joins sort: broadcasts of every round would pile up in the driver.
     """
     stars = cut_lineage(_ordered(links.select("a", "b")))
     mark = None
@@ -22,9 +23,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         mark = now
         both = stars.union(stars.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = _ordered(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")))
+        large = _ordered(both.where("b > a").join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("m").alias("b")))
         least = large.groupBy("b").agg(F.min("a").alias("m"))
-        small = large.join(least, "b").select("a", "b", "m")
+        small = large.join(least.hint("merge"), "b").select("a", "b", "m")
         stars = cut_lineage(_ordered(small.select("a", "m").union(small.select("b", "m")).toDF("a", "b")))
     return stars.select(F.col("b").alias("node"), F.col("a").alias("component")).union(stars.select("a", "a").distinct())
 

@@ -104,8 +104,9 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 4, distance: int =
     empty table gives an empty result; a null ``doc_id`` is ignored when a group is named.
     """
     prints = cut_lineage(fingerprints(docs, words_per_shingle))
-    first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    # These tables have up to a row per document, so the joins sort and nothing is broadcast.
+    first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).hint("merge")
     groups = connected_components(links(prints, distance))
     member = first.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    named = cut_lineage(member.join(member.groupBy("component").agg(F.min("first").alias("component_id")), "component").select("fingerprint", "component_id"))
-    return prints.join(named, "fingerprint", "left").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    named = cut_lineage(member.hint("merge").join(member.groupBy("component").agg(F.min("first").alias("component_id")), "component").select("fingerprint", "component_id"))
+    return prints.join(named.hint("merge"), "fingerprint", "left").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gridspark.llm import components, decontamination, language, lm_scores, quality, secrets, simhash, url_rules
 from gridspark.llm.gru import Gru
+from gridspark.session import cut_lineage
 from tests.test_plans import plan_text
 
 DOCS = "doc_id long, text string, lang string, source string, component_id string"
@@ -47,6 +48,23 @@ def test_fingerprint_variants_are_not_broadcast(spark):
     assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
 
 
+def test_groups_are_named_without_broadcasts(spark, monkeypatch):
+    plans = []
+
+    def watched(df):
+        df.collect()
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return cut_lineage(df)
+
+    monkeypatch.setattr(simhash, "cut_lineage", watched)
+    monkeypatch.setattr(components, "cut_lineage", watched)
+    groups = simhash.near_duplicates(documents(spark, ["one two", "One two", "three", None]))
+    groups.collect()
+    plans.append(groups._jdf.queryExecution().executedPlan().toString())
+    assert len(plans) > 4
+    assert not any("Broadcast" in p for p in plans)
+
+
 def slow_fingerprint(text):
     found = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(found[k : k + 4]) for k in range(max(1, len(found) - 3))] if found else []
