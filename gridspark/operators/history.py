@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridspark.functions.core import day_start
+from gridspark.functions.core import day_start, nan_to_null
 from gridspark.operators.clean import flag_outliers
 from gridspark.session import ship_package
 
@@ -15,6 +15,25 @@ TREND_HOURS = 84
 SYSTEM = "SYSTEM-TOTAL"
 LEAST_DAYS = 14
 MAX_DELAY = 72
+# Windows sorted at a time.
+BLOCK = 4096
+
+
+def rolling_median(values: np.ndarray, reach: int) -> np.ndarray:
+    """The median of the known values from ``reach`` before each one to ``reach`` after it; NaN if none is known."""
+    edge, out = np.full(reach, np.nan), np.empty(len(values))
+    windows = np.lib.stride_tricks.sliding_window_view(np.concatenate([edge, values, edge]), 2 * reach + 1)
+    for k in range(0, len(values), BLOCK):
+        # Sorting puts NaN last.
+        ordered = np.sort(windows[k:k + BLOCK], axis=1)
+        known, row = (~np.isnan(ordered)).sum(axis=1), np.arange(len(ordered))
+        out[k:k + BLOCK] = 0.5 * ordered[row, np.maximum(known - 1, 0) // 2] + 0.5 * ordered[row, np.minimum(known // 2, 2 * reach)]
+    return out
+
+
+def _trend(rows: pd.DataFrame) -> pd.DataFrame:
+    rows = rows.sort_values("ts")
+    return rows.assign(trend=rolling_median(rows["measured_mw"].to_numpy(float), TREND_HOURS))
 
 
 def repair_demand(demand: DataFrame) -> DataFrame:
@@ -22,12 +41,14 @@ def repair_demand(demand: DataFrame) -> DataFrame:
 
     Expected is the median of the week around an hour plus the usual deviation of its weekday and
     hour.  Measured values far from it are anomalies; quartile bounds on the values themselves would
-    miss a spike at night or flag a cold evening.  ``demand`` has a row for every hour.
+    miss a spike at night or flag a cold evening.  ``demand`` has a row for every hour.  A task holds
+    the hours of one site.
     """
+    ship_package(demand.sparkSession)
     d = demand.select(F.col("series_id").alias("site_id"), "ts", "demand_mw", F.when(~F.col("is_filled"), F.col("demand_mw")).alias("measured_mw"))
-    week = Window.partitionBy("site_id").orderBy("ts").rowsBetween(-TREND_HOURS, TREND_HOURS)
     like = Window.partitionBy("site_id", F.weekday("ts"), F.hour("ts"))
-    d = d.withColumn("trend", F.percentile("measured_mw", 0.5).over(week))
+    d = d.groupBy("site_id").applyInPandas(_trend, "site_id STRING, ts TIMESTAMP_NTZ, demand_mw DOUBLE, measured_mw DOUBLE, trend DOUBLE")
+    d = d.withColumns({c: nan_to_null(c) for c in ("demand_mw", "measured_mw", "trend")})
     d = d.withColumn("expected_mw", F.col("trend") + F.percentile(F.col("measured_mw") - F.col("trend"), 0.5).over(like))
     d = flag_outliers(d.withColumn("off", F.col("measured_mw") - F.col("expected_mw")), ["site_id"], "off")
     status = F.when(F.col("measured_mw").isNull(), "missing").when(F.col("is_outlier"), "anomaly").otherwise("measured")

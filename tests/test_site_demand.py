@@ -213,3 +213,12 @@ def test_expected_demand_finds_a_spike_within_the_daily_range(spark):
     rows[24 * 30 + 18] = ("A", rows[24 * 30 + 18][1], 1200.0, False)
     found = history.repair_demand(spark.createDataFrame(rows, DEMAND)).where(F.col("ts") == rows[24 * 30 + 18][1]).first()
     assert found.status == "anomaly" and found.demand_mw == pytest.approx(750, abs=60) and found.measured_mw == 1200.0
+
+
+def test_rolling_median_leaves_out_missing_values():
+    values = np.random.default_rng(3).normal(size=400)
+    values[[0, 5, *range(100, 130), 399]] = np.nan
+    found = history.rolling_median(values, 10)
+    assert np.isnan(found[110:120]).all()
+    for k in [*range(110), *range(120, 400)]:
+        assert found[k] == pytest.approx(np.nanmedian(values[max(0, k - 10):k + 11]), rel=1e-12)
