@@ -222,3 +222,10 @@ def test_rolling_median_leaves_out_missing_values():
     assert np.isnan(found[110:120]).all()
     for k in [*range(110), *range(120, 400)]:
         assert found[k] == pytest.approx(np.nanmedian(values[max(0, k - 10):k + 11]), rel=1e-12)
+
+
+def test_months_of_many_sites_are_planned_together(spark):
+    rows = spark.range(48).selectExpr("concat('S', id % 2) site_id", "timestamp_ntz'2024-01-01' + make_interval(0, 0, 0, 0, id div 2) ts", "double(id) demand_mw")
+    plan = storage.plan_storage(rows)
+    assert "FlatMapGroups" not in plan._jdf.queryExecution().executedPlan().toString()
+    assert plan.count() == 48
