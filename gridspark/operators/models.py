@@ -231,6 +231,8 @@ def _pooled(stats: tuple, matrix: np.ndarray | None) -> tuple:
 def window_sums(data: DataFrame, model: Forecaster, bounds: np.ndarray) -> dict[int, tuple]:
     """Summed products of the windows whose targets end before the k-th of the sorted weeks ``bounds``, but not before the one below it."""
     ship_package(data.sparkSession)
+    # Every task hands on a matrix per bound, so their number follows the cores and not the input.
+    data = data.coalesce(4 * data.sparkSession.sparkContext.defaultParallelism)
     return {int(k): v for k, v in sum_statistics(data.mapInPandas(_sums(model, bounds), STATS_SCHEMA)).items()}
 
 

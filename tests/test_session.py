@@ -2,7 +2,7 @@ from unittest.mock import MagicMock
 
 import pytest
 
-from gridspark.session import shared_dir
+from gridspark.session import shared_dir, prepare
 
 
 def test_a_cluster_has_to_name_the_shared_folder():
@@ -11,3 +11,12 @@ def test_a_cluster_has_to_name_the_shared_folder():
     spark.sparkContext.master = "spark://host:7077"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_dir(spark)
+
+
+def test_tasks_are_small_unless_the_session_says_otherwise(spark):
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    assert spark.conf.get(key) == "8m"
+    spark.conf.set(key, "32m")
+    prepare(spark)
+    assert spark.conf.get(key) == "32m"
+    spark.conf.set(key, "8m")
