@@ -13,6 +13,13 @@ def test_a_cluster_has_to_name_the_shared_folder():
         shared_dir(spark)
 
 
+def test_wide_rows_reach_python_in_small_batches(spark):
+    rows = spark.range(0, 100, 1, 1).selectExpr("array_repeat(1.0d, 50000) v")
+    sizes = rows.mapInPandas(lambda batches: (b.assign(n=len(b))[["n"]].head(1) for b in batches), "n long").collect()
+    assert sum(r.n for r in sizes) == 100
+    assert max(r.n for r in sizes) < 60
+
+
 def test_tasks_are_small_unless_the_session_says_otherwise(spark):
     key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     assert spark.conf.get(key) == "8m"
