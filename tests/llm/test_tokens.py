@@ -47,6 +47,13 @@ def test_word_encoder_equals_the_tokenizer(name):
     check()
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_plain_words_skip_the_preparation_of_the_library(name, monkeypatch):
+    encoder, text = WordEncoder(definition(name)), "Zwölf große Boxkämpfer jagen Viktor ÀÉÎÕÜ ßÿ naïve word"
+    monkeypatch.setattr(encoder, "_encode", None)
+    assert np.frombuffer(next(iter(encoder.encode([text]))), "<u4").tolist() == direct(name, text)
+
+
 def documents(spark):
     rows = [(None if i == 13 else 50 - i, t, "clash") for i, t in enumerate(TEXTS)]
     return spark.createDataFrame(rows, "doc_id long, text string, start string"), {r[0]: r[1] for r in rows}
