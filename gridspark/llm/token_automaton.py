@@ -10,34 +10,17 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer, pre_tokenizers
 
 from gridspark.llm.arrow import map_columns
-from gridspark.llm.tokens import _OTHER_SPACE, _WORD
+from gridspark.llm.tokens import _OTHER_SPACE, _WORD, Kept, Preparation
 
-# Arcs, and words each of two lists, that a worker keeps at hand.
-KEPT_ARCS = 2_000_000
-KEPT_WORDS = 200_000
-
-
-class _Kept(dict):
-    """Results of ``make`` by argument.  Those not asked for in a while are forgotten."""
-
-    def __init__(self, make: Callable) -> None:
-        self._make, self._older = make, {}
-
-    def __missing__(self, key: str):
-        value = self._older.get(key)
-        if value is None:
-            value = self._make(key)
-        if len(self) >= KEPT_WORDS:
-            self._older = dict(self)
-            self.clear()
-        self[key] = value
-        return value
+# Arcs that a worker keeps at hand, about 150 bytes each.
+KEPT_ARCS = 300_000
 
 
 class TokenAutomaton:
@@ -118,18 +101,31 @@ class TokenAutomaton:
         return path
 
 
+class TokenLabels:
+    """Decodes as the tokenizer of a ``tokenizers`` BPE file does, from the labels of the arcs alone."""
+
+    def __init__(self, definition: str) -> None:
+        """``definition``: the content of a tokenizer file."""
+        spec = json.loads(definition)
+        texts = {**spec["model"]["vocab"], **{t["content"]: t["id"] for t in spec["added_tokens"]}}
+        self._labels, self._decoder = {number: text for text, number in texts.items()}, Tokenizer.from_str(definition).decoder
+
+    def decode(self, ids: bytes) -> str:
+        """The text of ids: the labels of the arcs they stand for, joined as the file says."""
+        labels = [self._labels[i] for i in array("I", ids)]
+        return self._decoder.decode(labels) if self._decoder else " ".join(labels)
+
+
 class AutomatonTokenizer:
-    """Encodes and decodes as the tokenizer of a ``tokenizers`` BPE file does.
+    """Encodes as the tokenizer of a ``tokenizers`` BPE file does.
 
-    The library normalises texts and splits them into words; the automaton turns words into ids and
-    ids into text.  Strings of special tokens in a text become those tokens.
+    The library normalises texts and splits them into words; the automaton turns words into ids.
+    Strings of special tokens in a text become those tokens.
     """
 
     def __init__(self, definition: str) -> None:
         """``definition``: the content of a tokenizer file."""
-        from tokenizers import Tokenizer, pre_tokenizers
-
-        spec, self._library = json.loads(definition), Tokenizer.from_str(definition)
+        spec = json.loads(definition)
         model, added = spec["model"], spec["added_tokens"]
         end = model.get("end_of_word_suffix") or ""
         symbols = pre_tokenizers.ByteLevel.alphabet()
@@ -138,18 +134,19 @@ class AutomatonTokenizer:
             raise ValueError("only plain BPE files with a symbol for every byte are supported")
         if any(t[k] for t in added for k in ("single_word", "lstrip", "rstrip", "normalized")):
             raise ValueError("only added tokens that match their very text are supported")
-        self._automaton = TokenAutomaton(model["vocab"], [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]])
+        automaton = TokenAutomaton(model["vocab"], [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]])
         self._special = {t["content"]: t["id"] for t in added}
-        self._labels = self._automaton.labels | {number: text for text, number in self._special.items()}
         longest_first = sorted(self._special, key=len, reverse=True)
         self._cut = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if added else None
-        self._words = _Kept(lambda word: self._automaton.read(word, end))
-        self._pieces = _Kept(self._encode_piece)
+        self._prepared = Preparation(Tokenizer.from_str(definition))
+        self._read = lambda word: array("I", automaton.read(word, end)).tobytes()
+        # Plain words are kept as pieces; these are the words of all other pieces.
+        self._words = Kept(self._read)
+        self._pieces = Kept(self._encode_piece)
 
     def _encode_piece(self, piece: str) -> bytes:
-        normal = self._library.normalizer.normalize_str(piece) if self._library.normalizer else piece
-        words = self._library.pre_tokenizer.pre_tokenize_str(normal) if self._library.pre_tokenizer else [(normal, None)]
-        return array("I", [token for word, _ in words for token in self._words[word]]).tobytes()
+        word = self._prepared.plain(piece)
+        return b"".join([self._words[w] for w in self._prepared.words(piece)]) if word is None else self._read(word)
 
     def _encode_plain(self, text: str) -> bytes:
         """The ids of a text without special tokens, piece by piece where it can be cut."""
@@ -160,11 +157,6 @@ class AutomatonTokenizer:
         parts = self._cut.split(text) if self._cut else [text]
         return b"".join(array("I", [self._special[part]]).tobytes() if k % 2 else self._encode_plain(part) for k, part in enumerate(parts))
 
-    def decode(self, ids: bytes) -> str:
-        """The text of ids: the labels of the arcs they stand for, joined as the file says."""
-        labels = [self._labels[i] for i in array("I", ids)]
-        return self._library.decoder.decode(labels) if self._library.decoder else " ".join(labels)
-
 
 @lru_cache(maxsize=2)
 def _tokenizer(definition: str) -> AutomatonTokenizer:
@@ -172,6 +164,12 @@ def _tokenizer(definition: str) -> AutomatonTokenizer:
     return AutomatonTokenizer(definition)
 
 
+@lru_cache(maxsize=2)
+def _token_labels(definition: str) -> TokenLabels:
+    """The labels for this worker process, which needs no automaton to decode."""
+    return TokenLabels(definition)
+
+
 def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
     """``doc_id`` and ``ids`` (little-endian unsigned 32-bit integers) of every row of ``docs``.
 
@@ -189,8 +187,8 @@ def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
 def decode_documents(encoded: DataFrame, definition: str) -> DataFrame:
     """``encoded`` (doc_id, ids) with the ``text`` that its ids stand for; null ids give a null text."""
     def decode(batches: Iterator[dict]) -> Iterator[tuple]:
-        tokenizer = _tokenizer(definition)
+        labels = _token_labels(definition)
         for b in batches:
-            yield b["doc_id"], b["ids"], [None if i is None else tokenizer.decode(i) for i in b["ids"]]
+            yield b["doc_id"], b["ids"], [None if i is None else labels.decode(i) for i in b["ids"]]
 
     return map_columns(encoded.select("doc_id", "ids"), decode, f"doc_id {encoded.schema['doc_id'].dataType.simpleString()}, ids binary, text string")

@@ -8,7 +8,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gridspark.llm.token_automaton import AutomatonTokenizer, TokenAutomaton, decode_documents, encode_documents
+from gridspark.llm import token_automaton
+from gridspark.llm.token_automaton import AutomatonTokenizer, TokenAutomaton, TokenLabels, decode_documents, encode_documents
 from gridspark.llm.tokens import read_tokenizer
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
@@ -57,7 +58,7 @@ def test_two_merges_for_one_token_are_refused():
 
 @pytest.mark.parametrize("name", FILES)
 def test_equals_the_library(name):
-    mine, theirs = AutomatonTokenizer(definition(name)), library(name)
+    mine, labels, theirs = AutomatonTokenizer(definition(name)), TokenLabels(definition(name)), library(name)
 
     @settings(max_examples=300, deadline=None)
     @given(st.lists(st.text(st.sampled_from("abeinorstß'Éİ1!́ \n\t\r\x0b\x1c\x85  .") | st.characters(exclude_categories=["Cs"]), max_size=15)
@@ -66,11 +67,17 @@ def test_equals_the_library(name):
         text = "".join(parts)
         ids = theirs.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(mine.encode(text), "<u4").tolist() == ids
-        assert mine.decode(np.array(ids, "<u4").tobytes()) == theirs.decode(ids, skip_special_tokens=False)
+        assert labels.decode(np.array(ids, "<u4").tobytes()) == theirs.decode(ids, skip_special_tokens=False)
 
     check()
 
 
+def test_decoding_needs_no_automaton(monkeypatch):
+    monkeypatch.setattr(token_automaton, "TokenAutomaton", None)
+    labels, ids = TokenLabels(definition(FILES[0])), library(FILES[0]).encode("Some words", add_special_tokens=False).ids
+    assert labels.decode(np.array(ids, "<u4").tobytes()) == library(FILES[0]).decode(ids, skip_special_tokens=False)
+
+
 @pytest.mark.parametrize("name", FILES)
 def test_documents(spark, name):
     texts = ["", None, " ", "Some  text\n\nof TWO lines", "naïve Ünï don't 12,345!", "日本語 テスト", "word " * 30_000, "a" * 50_000, "twice", "twice", "x<|endoftext|>y"]
