@@ -1,6 +1,7 @@
 from unittest.mock import MagicMock
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridspark.session import shared_dir, prepare
 
@@ -27,3 +28,9 @@ def test_tasks_are_small_unless_the_session_says_otherwise(spark):
     prepare(spark)
     assert spark.conf.get(key) == "32m"
     spark.conf.set(key, "8m")
+
+
+def test_tasks_do_not_grow_with_the_input(spark):
+    rows = spark.range(6_000_000).selectExpr("id", "xxhash64(id) a", "xxhash64(id, 1) b").repartition("id")
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.max("id"), F.max("a"), F.max("b")).collect()
+    assert len(tasks) > int(spark.conf.get("spark.sql.shuffle.partitions"))
